@@ -65,6 +65,23 @@ def unfence(text: str) -> str:
     return raw
 
 
+# Line breaks Python's str.splitlines honours.
+_LINE_BREAK = r"\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x{85}\x{2028}\x{2029}]"
+
+
+def unfence_column(text: Column | str) -> Column:
+    """Column form of :func:`unfence`, evaluated in the JVM."""
+    from ticketlens.functions.text import strip_space
+
+    raw = strip_space(F.col(text) if isinstance(text, str) else text)
+    lines = F.split(raw, _LINE_BREAK, -1)
+    last_bare = strip_space(F.element_at(lines, -1)) == F.lit(FENCE)
+    body = F.array_join(
+        F.filter(lines, lambda x, i: (i > 0) & ((i < F.size(lines) - 1) | ~last_bare)), "\n"
+    )
+    return F.when(raw.startswith(FENCE), body).otherwise(raw)
+
+
 def _text(obj: dict, key: str):
     if key not in obj:
         return TEXT_DEFAULTS[key]

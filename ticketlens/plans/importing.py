@@ -124,7 +124,7 @@ def run_import(
     return ingest.file_report(files, log)
 
 
-def _store_for_run(spark: SparkSession, data_dir: str, run_dir: str) -> AppendTable:
+def seeded_store(spark: SparkSession, data_dir: str, run_dir: str) -> AppendTable:
     return AppendTable(spark, os.path.join(run_dir, "store"), TICKETS, base=table_path(data_dir, "tickets"))
 
 
@@ -132,7 +132,7 @@ def import_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every export file in load order into a store seeded with the data set's
     tickets; one report row per file."""
     run_dir = run_folder(spark, "import")
-    store = _store_for_run(spark, data_dir, run_dir)
+    store = seeded_store(spark, data_dir, run_dir)
     report = run_import(spark, store, export_files(spark, data_dir), export_rows(spark, data_dir), run_dir)
     return report
 
@@ -141,7 +141,7 @@ def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the first half of the import batches, as if the job stopped there, then
     rerun over all files; returns the resulting store."""
     run_dir = run_folder(spark, "restart")
-    store = _store_for_run(spark, data_dir, run_dir)
+    store = seeded_store(spark, data_dir, run_dir)
     files, rows = export_files(spark, data_dir), export_rows(spark, data_dir)
     batches = [r[0] for r in files.select("import_batch").distinct().orderBy("import_batch").collect()]
     first_half = batches[: len(batches) // 2]

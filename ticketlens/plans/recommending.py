@@ -324,3 +324,126 @@ def cache_drift(
         (F.size(old) - kept).cast("long").alias("removed"),
         kept.cast("long").alias("kept"),
     )
+
+
+RECOMMENDATION_COLUMNS = [
+    "rank",
+    "pattern_type",
+    "account",
+    "group_key",
+    "source",
+    "cache_key",
+    *RECOMMENDATION_FIELDS,
+    "source_ticket_numbers",
+]
+
+
+def recommend(
+    spark: SparkSession,
+    store: DataFrame,
+    results: "ResultCache",
+    model_fn,
+    run_dir: str,
+    window: Window = STANDARD,
+    model: str = cache.DEFAULT_MODEL,
+    top: int = 20,
+    max_patterns: int = 20,
+    min_tickets: int = 3,
+    force_refresh: bool = False,
+    concurrency: int = 5,
+    sleep=None,
+) -> DataFrame:
+    """A whole recommendation run over ``store``.
+
+    Gate the ranked patterns, reuse cached results, build prompts with history and
+    evidence for the misses, call ``model_fn`` (five at a time by default), send
+    unparseable replies back once for repair, cache every parsed result, and rank
+    cached and fresh recommendations together. Model output is written to
+    ``run_dir`` before anything reads it, so no recomputation repeats a call.
+    """
+    import time as _time
+
+    from ticketlens.operators import evidence as ev
+    from ticketlens.operators import history as hist
+    from ticketlens.operators import inference
+    from ticketlens.plans.evidence import MEMBER_DETAIL, prompts_for
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(run_dir, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    w = in_window(store, window)
+    ranked = write(rank.rank_patterns(detect.detect_patterns(w), top), "ranked")
+    significant = rank.significant(ranked, max_patterns, min_tickets)
+    members = write(detect.pattern_members(w, significant, columns=MEMBER_DETAIL), "members")
+    with_fp = cache.with_fingerprint(significant, cache.member_lists(members), model)
+    looked = write(
+        cache.lookup(with_fp, results.latest(), force_refresh).drop("_r", "ticket_numbers", "members"), "lookup"
+    )
+    misses = looked.where(~F.col("hit")).select(*ranked.columns, F.col("fingerprint").alias("cache_key"))
+    prompts = prompts_for(misses, members, hist.history(store, window)).select(
+        *detect.PATTERN_KEY, "cache_key", "prompt"
+    )
+    pause = sleep or _time.sleep
+    first = write(
+        inference.call_model(prompts, model_fn, ev.SYSTEM_PROMPT, concurrency=concurrency, sleep=pause), "calls"
+    )
+    first = first.withColumn("_d", cache.typed_result("reply"))
+    unparsed = first.where(F.col("reply").isNotNull() & ~F.col("_d.parsed"))
+    repaired = write(
+        inference.call_model(
+            inference.repair_prompts(unparsed.drop("_d", "prompt", "status_code", "attempts", "error")).drop("reply"),
+            model_fn,
+            None,
+            concurrency=concurrency,
+            temperature=inference.REPAIR_TEMPERATURE,
+            sleep=pause,
+        ),
+        "repairs",
+    ).withColumn("_d", cache.typed_result("reply"))
+    keep = [*detect.PATTERN_KEY, "cache_key", "reply", "_d"]
+    parsed = first.where(F.col("_d.parsed")).select(*keep).unionByName(
+        repaired.where(F.col("_d.parsed")).select(*keep)
+    )
+    key_info = significant.select(*detect.PATTERN_KEY, "issue_type")
+    lists = cache.member_lists(members)
+    fresh_rows = parsed.join(key_info, detect.PATTERN_KEY).join(lists, detect.PATTERN_KEY).select(
+        "cache_key",
+        "pattern_type",
+        "account",
+        "issue_type",
+        F.array_sort("members").alias("ticket_numbers"),
+        unfence_reply("reply").alias("result_json"),
+        F.lit(model).alias("model"),
+        F.current_timestamp().alias("created_at"),
+        F.col("cache_key").alias("_order"),
+    )
+    results.append(fresh_rows)
+    order_src = cache.source_order(members)
+    typed = [F.col(f"_d.{f}").alias(f) for f in RECOMMENDATION_FIELDS]
+    fresh_recs = parsed.where(F.col("_d.converted")).select(
+        *detect.PATTERN_KEY, F.lit("model").alias("source"), "cache_key", *typed
+    )
+    hit_rows = looked.where(F.col("hit")).select(*detect.PATTERN_KEY, F.col("fingerprint").alias("cache_key"))
+    cached_recs = (
+        hit_rows.join(results.latest().select("cache_key", "result_json"), "cache_key")
+        .withColumn("_d", cache.typed_result("result_json"))
+        .where(F.col("_d.parsed") & F.col("_d.converted"))
+        .select(*detect.PATTERN_KEY, F.lit("cache").alias("source"), "cache_key", *typed)
+    )
+    recs = cached_recs.unionByName(fresh_recs).join(order_src, detect.PATTERN_KEY, "left")
+    order = [
+        calls.priority_order().asc(),
+        F.col("estimate").desc_nulls_last(),
+        F.col("pattern_type").asc(),
+        F.col("account").asc(),
+        F.col("group_key").asc(),
+    ]
+    return rank_rows(recs, order).select(*RECOMMENDATION_COLUMNS)
+
+
+def unfence_reply(reply: str):
+    from ticketlens.functions.replies import unfence_column
+
+    return unfence_column(reply)
