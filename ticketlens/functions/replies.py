@@ -127,14 +127,22 @@ def decode_reply(text: str | None) -> dict | None:
     return out
 
 
+_FLAGS = ("parsed", "truthy", "converted")
+
+
 @F.pandas_udf(DECODED)
 def _decode_batch(texts: pd.Series) -> pd.DataFrame:
     rows = [decode_reply(t) if isinstance(t, str) else None for t in texts]
-    frame = pd.DataFrame([r or {} for r in rows], columns=DECODED.fieldNames())
-    frame["estimate"] = frame["estimate"].astype("Int64")
-    for flag in ("parsed", "truthy", "converted"):
-        frame[flag] = frame[flag].astype("boolean")
-    return frame
+    columns = {}
+    for name in DECODED.fieldNames():
+        values = [r.get(name) if r else None for r in rows]
+        if name in _FLAGS:
+            columns[name] = pd.array(values, dtype="boolean")
+        elif name == "estimate":
+            columns[name] = pd.array(values, dtype="Int64")
+        else:
+            columns[name] = pd.Series(values, dtype=object).to_numpy()
+    return pd.DataFrame(columns)
 
 
 def decoded(text: Column | str) -> Column:

@@ -125,3 +125,22 @@ def account_noise_coverage(spark: SparkSession, data_dir: str, window: Window =
             (F.coalesce("in_patterns", zero).cast("double") / F.col("tickets").cast("double")).alias("coverage"),
         )
     )
+
+
+def overlapping_pattern_groups(spark: SparkSession, data_dir: str, window: Window = STANDARD) -> DataFrame:
+    """Patterns grouped transitively by shared member tickets, with group sizes."""
+    from ticketlens.operators.components import components
+
+    w = window_tickets(spark, data_dir, window)
+    members = detect.pattern_members(w, detect.detect_patterns(w), columns=())
+    pid = F.concat_ws("|", *detect.PATTERN_KEY)
+    edges = members.select(*detect.PATTERN_KEY, pid.alias("node"), F.col("ticket_number").alias("item"))
+    groups = components(edges.select("node", "item"))
+    labelled = edges.join(groups, "node")
+    sizes = labelled.groupBy("component").agg(
+        F.count_distinct("node").alias("group_patterns"), F.count_distinct("item").alias("group_tickets")
+    )
+    patterns = labelled.select(*detect.PATTERN_KEY, "component").distinct()
+    return patterns.join(sizes, "component").select(
+        *detect.PATTERN_KEY, F.col("component").alias("group_id"), "group_patterns", "group_tickets"
+    )
