@@ -39,9 +39,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_EDGE_CHAR = r"(?U)[\s\x1c-\x1f]"
+
+
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` only drops spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (``trim`` only drops spaces).
+
+    The regular expression only runs when the first or last character is white
+    space, so long texts that need no stripping cost two one-character checks.
+    """
+    c = _col(c)
+    edge = F.substring(c, 1, 1).rlike(_EDGE_CHAR) | F.substring(c, -1, 1).rlike(_EDGE_CHAR)
+    return F.when(edge, F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c)
 
 
 def null_if_missing(c: Column | str) -> Column:
