@@ -27,17 +27,7 @@ def _product_error(a: Column, b: Column, p: Column) -> Column:
     return ((a_hi * b_hi - p) + a_hi * b_lo + a_lo * b_hi) + a_lo * b_lo
 
 
-def round_half_even(x: Column | str, digits: int) -> Column:
-    """Round a double to ``digits`` decimals the way Python's ``round`` does.
-
-    The result is the decimal nearest to the *exact binary value* of ``x``, ties
-    to even: 1/16 gives 0.062 but 1/80 (stored a hair above 0.0125) gives 0.013.
-    Spark's ``bround`` rounds the shortest decimal text of the double instead,
-    which differs exactly when that text ends on a tie digit; those cases are
-    settled here by the sign of the exact product error.
-    """
-    x = F.col(x) if isinstance(x, str) else x
-    x = x.cast("double")
+def _round_bound(x: Column, digits: int) -> Column:
     ax = F.abs(x)
     scale = float(10 ** (digits + 1))
     k = F.rint(ax * F.lit(scale))
@@ -61,6 +51,22 @@ def round_half_even(x: Column | str, digits: int) -> Column:
     )
 
 
+def round_half_even(x: Column | str, digits: int) -> Column:
+    """Round a double to ``digits`` decimals the way Python's ``round`` does.
+
+    The result is the decimal nearest to the *exact binary value* of ``x``, ties
+    to even: 1/16 gives 0.062 but 1/80 (stored a hair above 0.0125) gives 0.013.
+    Spark's ``bround`` rounds the shortest decimal text of the double instead,
+    which differs exactly when that text ends on a tie digit; those cases are
+    settled here by the sign of the exact product error.
+
+    The input is bound once as a lambda variable, so a long input expression is
+    evaluated once instead of being copied into every term of the computation.
+    """
+    x = F.col(x) if isinstance(x, str) else x
+    return F.transform(F.array(x.cast("double")), lambda v: _round_bound(v, digits))[0]
+
+
 def shortest_text(x: Column | str) -> Column:
     """Shortest decimal text that reads back as the same double, with at least
     one fractional digit (``28.0``, ``1.5``, ``21.43``); ``nan`` for null.
