@@ -153,3 +153,46 @@ def test_rerun_reuses_cache(spark, sf_mid, tmp_path):
     assert first and all(r.source == "model" for r in first)
     assert len(second) == len(first) and all(r.source == "cache" for r in second)
     assert spark.read.parquet(str(tmp_path / "run2" / "calls")).count() == 0
+
+
+def _parsed_reply(group):
+    """The reply that parsed for one request (first pass, else repair), or None."""
+    first = _succeeded(group[~group.is_repair])
+    if first.empty:
+        return None
+    row = first.sort_values("attempt").iloc[-1]
+    if decode_reply(row.reply_text)["parsed"]:
+        return row
+    repair = _succeeded(group[group.is_repair])
+    if repair.empty:
+        return None
+    row = repair.sort_values("attempt").iloc[-1]
+    return row if decode_reply(row.reply_text)["parsed"] else None
+
+
+@pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
+def test_cache_upsert(spark, request, where):
+    data_dir = request.getfixturevalue(where)
+    calls = _calls(data_dir)
+    fresh = {}
+    for rid, group in calls.groupby("request_id"):
+        row = _parsed_reply(group)
+        if row is None:
+            continue
+        key = (row.called_at, rid)
+        current = fresh.get(row.cache_key)
+        if current is None or key > current[0]:
+            fresh[row.cache_key] = (key, row.model, row.called_at, decode_reply(row.reply_text)["priority"])
+    cache = pd.read_parquet(os.path.join(data_dir, "recommendation_cache.parquet"))
+    latest = cache.sort_values("run_seq").groupby("cache_key").tail(1)
+    expected = {}
+    for row in latest.itertuples():
+        d = decode_reply(row.result_json)
+        expected[row.cache_key] = ("cached", row.model, row.created_at, d["priority"] if d["parsed"] else None)
+    for key, (_, model, at, priority) in fresh.items():
+        expected[key] = ("fresh", model, at, priority)
+    got = {
+        r.cache_key: (r.source, r.model, pd.Timestamp(r.written_at).tz_localize("UTC"), r.priority)
+        for r in recommending.cache_upsert(spark, data_dir).collect()
+    }
+    assert got == {k: (s, m, pd.Timestamp(a).tz_convert("UTC"), p) for k, (s, m, a, p) in expected.items()}

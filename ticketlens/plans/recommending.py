@@ -248,7 +248,8 @@ def upsert(spark: SparkSession, store: ResultCache, outcomes: DataFrame) -> Data
         F.struct(
             *[F.col(f"result_{f}").alias(f) for f in RECOMMENDATION_FIELDS if f != "estimate"],
             F.col("result_estimate").alias("estimated_monthly_tickets_prevented"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
     rows = fresh.join(known, "cache_key", "left").select(
         "cache_key",
