@@ -196,3 +196,78 @@ def test_cache_upsert(spark, request, where):
         for r in recommending.cache_upsert(spark, data_dir).collect()
     }
     assert got == {k: (s, m, pd.Timestamp(a).tz_convert("UTC"), p) for k, (s, m, a, p) in expected.items()}
+
+
+def _window_members(spark, data_dir):
+    from ticketlens.operators import detect
+    from ticketlens.plans.detection import window_tickets
+
+    w = window_tickets(spark, data_dir, Window())
+    patterns = detect.detect_patterns(w)
+    info = {(r.pattern_type, r.account, r.group_key): (r.issue_type, r.ticket_count) for r in patterns.collect()}
+    members = defaultdict(list)
+    for r in detect.pattern_members(w, patterns, columns=()).collect():
+        members[(r.pattern_type, r.account, r.group_key)].append(r.ticket_number)
+    return info, members
+
+
+def _sha(ptype, account, issue, numbers, model):
+    import hashlib
+
+    text = "|".join([ptype, account, issue, ",".join(sorted(numbers)), model])
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def test_streamed_fingerprints_match(spark, sf_mid):
+    from ticketlens.operators import detect
+    from ticketlens.operators.fingerprint import fingerprints
+    from ticketlens.plans.detection import tickets
+
+    t = tickets(spark, sf_mid)
+    patterns = detect.detect_patterns(t)
+    members = detect.pattern_members(t, patterns, columns=())
+    streamed = {
+        (r.pattern_type, r.account, r.group_key, r.model): r.fingerprint
+        for r in fingerprints(patterns, members, ["m1", "m2"], large=0).collect()
+    }
+    lists = defaultdict(list)
+    for r in members.collect():
+        lists[(r.pattern_type, r.account, r.group_key)].append(r.ticket_number)
+    issue = {(r.pattern_type, r.account, r.group_key): r.issue_type for r in patterns.collect()}
+    expected = {
+        (*key, m): _sha(key[0], key[1], issue[key], numbers, m) for key, numbers in lists.items() for m in ("m1", "m2")
+    }
+    assert streamed == expected
+
+
+@pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
+def test_stale_and_drift(spark, request, where):
+    data_dir = request.getfixturevalue(where)
+    info, members = _window_members(spark, data_dir)
+    cache = pd.read_parquet(os.path.join(data_dir, "recommendation_cache.parquet"))
+    latest = cache.sort_values("run_seq").groupby("cache_key").tail(1)
+    models = set(latest.model)
+    live = {
+        _sha(k[0], k[1], info[k][0], numbers, m) + "|" + m for k, numbers in members.items() for m in models
+    }
+    expected_stale = {r.cache_key for r in latest.itertuples() if r.cache_key + "|" + r.model not in live}
+    got_stale = {r.cache_key for r in recommending.stale_cache_entries(spark, data_dir).collect()}
+    assert got_stale == expected_stale
+
+    model = "assist-large-2025-11"
+    scoped = latest[latest.model == model]
+    keys = set(scoped.cache_key)
+    expected_drift = {}
+    for k, numbers in members.items():
+        issue = info[k][0]
+        entries = scoped[(scoped.pattern_type == k[0]) & (scoped.account == k[1]) & (scoped.issue_type == issue)]
+        if entries.empty or _sha(k[0], k[1], issue, numbers, model) in keys:
+            continue
+        newest = entries.sort_values("run_seq").iloc[-1]
+        old, now = set(newest.ticket_numbers), set(numbers)
+        expected_drift[k] = (newest.cache_key, len(now - old), len(old - now), len(now & old))
+    got_drift = {
+        (r.pattern_type, r.account, r.group_key): (r.cache_key, r.added, r.removed, r.kept)
+        for r in recommending.cache_drift(spark, data_dir).collect()
+    }
+    assert got_drift == expected_drift

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.replies import RECOMMENDATION_FIELDS, decoded
 from ticketlens.operators.calls import priority_order
 from ticketlens.operators.detect import PATTERN_KEY
+from ticketlens.operators.fingerprint import LARGE_PATTERN, fingerprints
 from ticketlens.operators.ordering import rank_rows
 
 DEFAULT_MODEL = "assist-large-2025-11"
@@ -36,22 +37,18 @@ def latest(log: DataFrame) -> DataFrame:
     return picked.select("cache_key", *[F.col(f"_e.{c}").alias(c) for c in others])
 
 
-def fingerprint(pattern_type: Column, account: Column, issue_type: Column, members: Column, model: Column) -> Column:
-    """Lower-case hex SHA-256 of ``type|account|issue|sorted,members|model``."""
-    joined = F.array_join(F.array_sort(members), ",")
-    return F.sha2(F.concat_ws("|", pattern_type, account, issue_type, joined, model), 256)
-
-
 def member_lists(members: DataFrame) -> DataFrame:
-    """Per pattern: its member ticket numbers (unordered array)."""
+    """Per pattern: its member ticket numbers (unordered array). Only for the few
+    patterns whose cache entry must store its members."""
     return members.groupBy(*PATTERN_KEY).agg(F.collect_list("ticket_number").alias("members"))
 
 
-def with_fingerprint(patterns: DataFrame, lists: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Patterns with ``members`` and their ``fingerprint`` for ``model``."""
-    joined = patterns.join(lists, PATTERN_KEY)
-    fp = fingerprint(F.col("pattern_type"), F.col("account"), F.col("issue_type"), F.col("members"), F.lit(model))
-    return joined.withColumn("fingerprint", fp)
+def with_fingerprint(
+    patterns: DataFrame, members: DataFrame, model: str = DEFAULT_MODEL, large: int = LARGE_PATTERN
+) -> DataFrame:
+    """Patterns with their ``fingerprint`` for ``model`` (see :mod:`ticketlens.operators.fingerprint`)."""
+    fps = fingerprints(patterns, members, [model], large).select(*PATTERN_KEY, "fingerprint")
+    return patterns.join(fps, PATTERN_KEY)
 
 
 def typed_result(result_json: Column | str) -> Column:

@@ -39,8 +39,8 @@ def pattern_fingerprint(
     """Each detected pattern's result-cache key for ``model``."""
     w = in_window(tickets(spark, data_dir), window)
     patterns = detect.detect_patterns(w)
-    lists = cache.member_lists(detect.pattern_members(w, patterns, columns=()))
-    return cache.with_fingerprint(patterns, lists, model).select(
+    members = detect.pattern_members(w, patterns, columns=())
+    return cache.with_fingerprint(patterns, members, model).select(
         *detect.PATTERN_KEY, "ticket_count", "fingerprint"
     )
 
@@ -51,9 +51,8 @@ def _gated(spark, data_dir, window, model, max_patterns=20, min_tickets=3, top=2
     w = in_window(tickets(spark, data_dir), window)
     ranked = rank.rank_patterns(detect.detect_patterns(w), top)
     members = detect.pattern_members(w, ranked, columns=("created",))
-    lists = cache.member_lists(members)
-    with_fp = cache.with_fingerprint(ranked, lists, model)
-    significant = with_fp.where((F.col("rank") <= max_patterns) & (F.col("ticket_count") >= min_tickets))
+    gate = (F.col("rank") <= max_patterns) & (F.col("ticket_count") >= min_tickets)
+    significant = cache.with_fingerprint(ranked.where(gate), members, model)
     return ranked, significant, members
 
 
@@ -278,21 +277,24 @@ def upsert(spark: SparkSession, store: ResultCache, outcomes: DataFrame) -> Data
 def stale_cache_entries(spark: SparkSession, data_dir: str, window: Window = STANDARD) -> DataFrame:
     """Current cache entries no detected pattern can hit any more.
 
-    An entry is live when a pattern with its type, account, issue and member list
-    hashes, under the entry's own model, to the entry's key. Joining on the
-    member-list text keeps the join an equi-join with no per-account fan-out.
+    Fingerprints are computed for every pattern under every model name the cache
+    holds (a handful, collected as a list), in one pass per pattern; an entry
+    is live when its key appears among them for its own model.
     """
+    from ticketlens.operators.fingerprint import fingerprints
+
     w = in_window(tickets(spark, data_dir), window)
     patterns = detect.detect_patterns(w)
-    lists = cache.member_lists(detect.pattern_members(w, patterns, columns=()))
-    sig = patterns.join(lists, detect.PATTERN_KEY).select(
-        "pattern_type", "account", "issue_type", F.array_join(F.array_sort("members"), ",").alias("_t")
-    ).distinct()
-    current = cache_latest(spark, data_dir).withColumn("_t", F.array_join(F.array_sort("ticket_numbers"), ","))
-    matched = current.join(sig, ["pattern_type", "account", "issue_type", "_t"], "inner").where(
-        F.sha2(F.concat_ws("|", "pattern_type", "account", "issue_type", "_t", "model"), 256) == F.col("cache_key")
-    ).select("cache_key")
-    stale = current.join(matched, "cache_key", "left_anti")
+    members = detect.pattern_members(w, patterns, columns=())
+    current = cache_latest(spark, data_dir)
+    models = [r[0] for r in current.select("model").distinct().collect()]
+    if not models:
+        return current.select(
+            "cache_key", "pattern_type", "account", "issue_type", "model", "created_at",
+            F.size("ticket_numbers").alias("members"),
+        )
+    live = fingerprints(patterns, members, models).select(F.col("fingerprint").alias("cache_key"), "model")
+    stale = current.join(live, ["cache_key", "model"], "left_anti")
     return stale.select(
         "cache_key", "pattern_type", "account", "issue_type", "model", "created_at",
         F.size("ticket_numbers").alias("members"),
@@ -303,27 +305,43 @@ def cache_drift(
     spark: SparkSession, data_dir: str, window: Window = STANDARD, model: str = cache.DEFAULT_MODEL
 ) -> DataFrame:
     """For patterns whose cache entry no longer matches, how their members changed since
-    the newest entry of the same scope."""
+    the newest entry of the same scope.
+
+    Member overlap is counted by joining member rows with the entry's exploded
+    ticket numbers on (scope, ticket): each member matches at most one entry
+    ticket, so the join never grows beyond the member rows.
+    """
     w = in_window(tickets(spark, data_dir), window)
     patterns = detect.detect_patterns(w)
-    lists = cache.member_lists(detect.pattern_members(w, patterns, columns=()))
-    fp = cache.with_fingerprint(patterns, lists, model)
+    members = detect.pattern_members(w, patterns, columns=())
+    fp = cache.with_fingerprint(patterns, members, model)
     current = cache_latest(spark, data_dir).where(F.col("model") == model)
     scope = ["pattern_type", "account", "issue_type"]
     newest = current.groupBy(*scope).agg(
         F.max_by(F.struct("cache_key", "ticket_numbers"), F.col("run_seq")).alias("_e")
+    ).select(
+        *scope,
+        F.col("_e.cache_key").alias("entry_key"),
+        F.array_distinct(F.col("_e.ticket_numbers")).alias("_old"),
     )
     unmatched = fp.join(current.select(F.col("cache_key").alias("fingerprint")), "fingerprint", "left_anti")
-    joined = unmatched.join(newest, scope)
-    old = F.array_distinct(F.col("_e.ticket_numbers"))
-    now = F.array_distinct(F.col("members"))
-    kept = F.size(F.array_intersect(now, old))
-    return joined.select(
+    drifting = unmatched.join(newest, scope).select(
+        *detect.PATTERN_KEY, "issue_type", "ticket_count", "entry_key", F.size("_old").alias("_old_size")
+    )
+    entry_tickets = newest.select(*scope, F.explode("_old").alias("ticket_number"))
+    kept = (
+        members.join(drifting.select(*detect.PATTERN_KEY, "issue_type"), detect.PATTERN_KEY)
+        .join(entry_tickets, [*scope, "ticket_number"])
+        .groupBy(*detect.PATTERN_KEY)
+        .agg(F.count(F.lit(1)).alias("kept"))
+    )
+    k = F.coalesce(F.col("kept"), F.lit(0).cast("long"))
+    return drifting.join(kept, detect.PATTERN_KEY, "left").select(
         *detect.PATTERN_KEY,
-        F.col("_e.cache_key").alias("cache_key"),
-        (F.size(now) - kept).cast("long").alias("added"),
-        (F.size(old) - kept).cast("long").alias("removed"),
-        kept.cast("long").alias("kept"),
+        F.col("entry_key").alias("cache_key"),
+        (F.col("ticket_count") - k).cast("long").alias("added"),
+        (F.col("_old_size") - k).cast("long").alias("removed"),
+        k.cast("long").alias("kept"),
     )
 
 
@@ -378,7 +396,7 @@ def recommend(
     ranked = write(rank.rank_patterns(detect.detect_patterns(w), top), "ranked")
     significant = rank.significant(ranked, max_patterns, min_tickets)
     members = write(detect.pattern_members(w, significant, columns=MEMBER_DETAIL), "members")
-    with_fp = cache.with_fingerprint(significant, cache.member_lists(members), model)
+    with_fp = cache.with_fingerprint(significant, members, model)
     looked = write(
         cache.lookup(with_fp, results.latest(), force_refresh).drop("_r", "ticket_numbers", "members"), "lookup"
     )
