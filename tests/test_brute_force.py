@@ -152,7 +152,7 @@ def test_rerun_reuses_cache(spark, sf_mid, tmp_path):
     second = recommending.recommend(spark, store, results, model, str(tmp_path / "run2"), sleep=no_wait).collect()
     assert first and all(r.source == "model" for r in first)
     assert len(second) == len(first) and all(r.source == "cache" for r in second)
-    assert spark.read.parquet(str(tmp_path / "run2" / "calls")).count() == 0
+    assert not (tmp_path / "run2" / "calls").exists()
 
 
 def _parsed_reply(group):

@@ -107,25 +107,30 @@ def clean_cells(rows: DataFrame) -> DataFrame:
 
     Missing-value tokens become null; text fields default to ``''`` (account to
     ``Unknown``) and are stripped; ``created`` parses leniently; hours fall back to 0.0.
+    Token nulling is its own projection, so the later steps reference plain
+    columns and the generated code stays small.
     """
-    raw = {c: null_if_missing(F.col(c)) for c in [src for _, src in REQUIRED_HEADERS]}
-    text = {c: strip_space(F.coalesce(raw[c], F.lit(""))) for c in
-            ["title", "description", "resources", "sub_issue_type", "issue_type"]}
+    raw_names = [src for _, src in REQUIRED_HEADERS]
+    keep = [c for c in rows.columns if c not in raw_names and c != "queue"]
+    tokened = rows.select(*keep, *[null_if_missing(F.col(c)).alias(c) for c in raw_names])
+    text = {
+        c: strip_space(F.coalesce(F.col(c), F.lit("")))
+        for c in ["title", "description", "resources", "sub_issue_type", "issue_type"]
+    }
     cleaned = {
-        "ticket_number": raw["ticket_number"],
+        "ticket_number": F.col("ticket_number"),
         "title": text["title"],
         "description": text["description"],
-        "account": strip_space(F.coalesce(raw["account"], F.lit("Unknown"))),
+        "account": strip_space(F.coalesce(F.col("account"), F.lit("Unknown"))),
         "resources": text["resources"],
-        "status": raw["status"],
-        "created": lenient_timestamp(raw["created"]),
-        "total_hours": lenient_double(raw["total_hours_worked"]),
-        "billed_hours": lenient_double(raw["billed_hours"]),
+        "status": F.col("status"),
+        "created": lenient_timestamp(F.col("created")),
+        "total_hours": lenient_double(F.col("total_hours_worked")),
+        "billed_hours": lenient_double(F.col("billed_hours")),
         "sub_issue_type": text["sub_issue_type"],
         "issue_type": text["issue_type"],
     }
-    keep = [c for c in rows.columns if c not in cleaned and c not in ("total_hours_worked", "queue")]
-    return rows.select(*keep, *[expr.alias(name) for name, expr in cleaned.items()])
+    return tokened.select(*keep, *[expr.alias(name) for name, expr in cleaned.items()])
 
 
 def is_noise(

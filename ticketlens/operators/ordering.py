@@ -19,8 +19,15 @@ from ticketlens.session import checkpoint_root
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """``df`` with ``name`` = 1..n in ``order`` (which must be a total order)."""
+def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", bounded: int | None = None) -> DataFrame:
+    """``df`` with ``name`` = 1..n in ``order`` (which must be a total order).
+
+    ``bounded`` is for callers whose input is limited by a parameter (for example
+    at most ``max_patterns`` recommendations); such inputs are numbered with one
+    small window instead of the distributed path.
+    """
+    if bounded is not None:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     checkpoint_root(df.sparkSession)
     ordered = (
         df.orderBy(*order)

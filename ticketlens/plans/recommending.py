@@ -206,11 +206,12 @@ class ResultCache:
         self.clears.append(marker)
         return held
 
-    def append(self, rows: DataFrame) -> str:
-        """Append fresh rows (without run_seq), numbered after every existing entry."""
+    def append(self, rows: DataFrame, bounded: int | None = None) -> str:
+        """Append fresh rows (without run_seq), numbered after every existing entry;
+        ``bounded`` as in :func:`ticketlens.operators.ordering.rank_rows`."""
         base = self.max_run_seq().select("m").scalar()
         order = [F.col("created_at").asc(), F.col("_order").asc()]
-        numbered = rank_rows(rows, order, name="_n").withColumn("run_seq", base + F.col("_n"))
+        numbered = rank_rows(rows, order, name="_n", bounded=bounded).withColumn("run_seq", base + F.col("_n"))
         return self.entries.append(numbered.drop("_n", "_order"))
 
 
@@ -405,22 +406,40 @@ def recommend(
         *detect.PATTERN_KEY, "cache_key", "prompt"
     )
     pause = sleep or _time.sleep
-    first = write(
-        inference.call_model(prompts, model_fn, ev.SYSTEM_PROMPT, concurrency=concurrency, sleep=pause), "calls"
+    from pyspark.sql import types as T
+
+    call_schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in [*detect.PATTERN_KEY, "cache_key", "prompt"]]
+        + inference.CALL_FIELDS
     )
+    # every stage below is skipped when its (already written) input is empty, so a
+    # warm re-run builds no prompts and starts no model tasks
+    if misses.limit(1).count():
+        first = write(
+            inference.call_model(prompts, model_fn, ev.SYSTEM_PROMPT, concurrency=concurrency, sleep=pause),
+            "calls",
+        )
+    else:
+        first = spark.createDataFrame([], call_schema)
     first = first.withColumn("_d", cache.typed_result("reply"))
     unparsed = first.where(F.col("reply").isNotNull() & ~F.col("_d.parsed"))
-    repaired = write(
-        inference.call_model(
-            inference.repair_prompts(unparsed.drop("_d", "prompt", "status_code", "attempts", "error")).drop("reply"),
-            model_fn,
-            None,
-            concurrency=concurrency,
-            temperature=inference.REPAIR_TEMPERATURE,
-            sleep=pause,
-        ),
-        "repairs",
-    ).withColumn("_d", cache.typed_result("reply"))
+    if unparsed.limit(1).count():
+        repaired = write(
+            inference.call_model(
+                inference.repair_prompts(unparsed.drop("_d", "prompt", "status_code", "attempts", "error")).drop(
+                    "reply"
+                ),
+                model_fn,
+                None,
+                concurrency=concurrency,
+                temperature=inference.REPAIR_TEMPERATURE,
+                sleep=pause,
+            ),
+            "repairs",
+        )
+    else:
+        repaired = spark.createDataFrame([], call_schema)
+    repaired = repaired.withColumn("_d", cache.typed_result("reply"))
     keep = [*detect.PATTERN_KEY, "cache_key", "reply", "_d"]
     parsed = first.where(F.col("_d.parsed")).select(*keep).unionByName(
         repaired.where(F.col("_d.parsed")).select(*keep)
@@ -438,7 +457,7 @@ def recommend(
         F.current_timestamp().alias("created_at"),
         F.col("cache_key").alias("_order"),
     )
-    results.append(fresh_rows)
+    results.append(fresh_rows, bounded=max_patterns)
     order_src = cache.source_order(members)
     typed = [F.col(f"_d.{f}").alias(f) for f in RECOMMENDATION_FIELDS]
     fresh_recs = parsed.where(F.col("_d.converted")).select(
@@ -459,7 +478,7 @@ def recommend(
         F.col("account").asc(),
         F.col("group_key").asc(),
     ]
-    return rank_rows(recs, order).select(*RECOMMENDATION_COLUMNS)
+    return rank_rows(recs, order, bounded=max_patterns).select(*RECOMMENDATION_COLUMNS)
 
 
 def unfence_reply(reply: str):
