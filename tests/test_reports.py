@@ -1,6 +1,6 @@
 import pytest
 
-from ticketlens.plans import accounts, recommending, reports_sql, trends
+from ticketlens.plans import accounts, analyze, evidence, recommending, reports_sql, trends
 from tests.rows import assert_same
 
 CASES = [
@@ -16,6 +16,10 @@ CASES = [
     (recommending.cache_latest, reports_sql.CACHE_LATEST_SQL),
     (recommending.store_status, reports_sql.STORE_STATUS_SQL),
     (recommending.pattern_fingerprint, reports_sql.PATTERN_FINGERPRINT_SQL),
+    (evidence.representative_sample, reports_sql.REPRESENTATIVE_SAMPLE_SQL),
+    (evidence.evidence_lines, reports_sql.EVIDENCE_LINES_SQL),
+    (trends.daily_pattern_backtest, reports_sql.DAILY_PATTERN_BACKTEST_SQL),
+    (analyze.analyze_patterns, reports_sql.ANALYZE_PATTERNS_SQL),
 ]
 
 

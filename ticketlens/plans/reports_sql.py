@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for trend, account and cache jobs, over views
 named after the tables."""
 
+from ticketlens.plans.detection_sql import BREAKDOWN as BREAKDOWN_REF
 from ticketlens.plans.detection_sql import CONTACT, MEMBERS, WINDOW, patterns, strip
 
 HISTORY = """
@@ -113,3 +114,79 @@ SELECT coalesce(c.pattern_type, p.pattern_type) AS pattern_type, coalesce(c.acco
   FULL OUTER JOIN (SELECT * FROM {patterns(PREVIOUS)} y WHERE pattern_type <> 'same_day_burst') p
     ON c.pattern_type = p.pattern_type AND c.account = p.account AND c.group_key = p.group_key
 """
+
+MEMBER_DETAIL = f"""
+(SELECT m.*, t.title, t.description
+   FROM {MEMBERS} m JOIN tickets t USING (ticket_number))"""
+
+SAMPLE = f"""
+(SELECT pattern_type, account, group_key, ticket_number, sub_issue_type, title, issue_type, description,
+        is_first, pick
+   FROM (SELECT *, row_number() OVER (PARTITION BY pattern_type, account, group_key
+                                      ORDER BY is_first DESC, length(description) DESC, created IS NULL, created,
+                                               ticket_number)::INTEGER AS pick
+           FROM (SELECT *, row_number() OVER (PARTITION BY pattern_type, account, group_key, sub_issue_type
+                                              ORDER BY length(description) DESC, created IS NULL, created,
+                                                       ticket_number) = 1 AS is_first
+                   FROM {MEMBER_DETAIL} d))
+  WHERE pick <= 15)"""
+
+REPRESENTATIVE_SAMPLE_SQL = f"""
+SELECT pattern_type, account, group_key, pick, ticket_number, sub_issue_type, is_first FROM {SAMPLE} s
+"""
+
+EVIDENCE_LINES_SQL = f"""
+SELECT s.pattern_type, s.account, s.group_key, s.pick, s.ticket_number, s.title, s.issue_type, s.sub_issue_type,
+       replace(substring(s.description, 1, 250), chr(10), ' ') AS excerpt,
+       CAST(count(*) OVER (PARTITION BY s.pattern_type, s.account, s.group_key) AS VARCHAR) || ' of '
+         || CAST(p.ticket_count AS VARCHAR) AS shown
+  FROM {SAMPLE} s JOIN {patterns(WINDOW)} p USING (pattern_type, account, group_key)
+"""
+
+BACKTEST_KEYED = f"""
+(SELECT d.as_of, 'recurring_issue' AS pattern_type, t.account, t.issue_type AS group_key
+   FROM days d JOIN tickets t ON t.created >= d.as_of - INTERVAL 30 DAY AND t.created < d.as_of
+  WHERE t.issue_type <> ''
+ UNION ALL
+ SELECT d.as_of, 'repeat_contact', t.account, {CONTACT.replace('resources', 't.resources')}
+   FROM days d JOIN tickets t ON t.created >= d.as_of - INTERVAL 30 DAY AND t.created < d.as_of
+  WHERE {CONTACT.replace('resources', 't.resources')} <> ''
+ UNION ALL
+ SELECT d.as_of, 'same_day_burst', t.account, strftime(t.created, '%Y-%m-%d')
+   FROM days d JOIN tickets t ON t.created >= d.as_of - INTERVAL 30 DAY AND t.created < d.as_of)"""
+
+DAILY_PATTERN_BACKTEST_SQL = f"""
+WITH days AS (
+  SELECT CAST(unnest(generate_series(TIMESTAMP '2026-06-01', TIMESTAMP '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS as_of),
+groups AS (
+  SELECT as_of, pattern_type, count(*) AS n FROM {BACKTEST_KEYED} k
+   GROUP BY as_of, pattern_type, account, group_key
+  HAVING count(*) >= CASE WHEN pattern_type = 'same_day_burst' THEN 3 ELSE 2 END)
+SELECT d.as_of,
+       (SELECT count(*) FROM tickets t WHERE t.created >= d.as_of - INTERVAL 30 DAY AND t.created < d.as_of)
+         AS window_tickets,
+       (SELECT count(*) FROM groups g WHERE g.as_of = d.as_of AND g.pattern_type = 'recurring_issue') AS recurring,
+       (SELECT count(*) FROM groups g WHERE g.as_of = d.as_of AND g.pattern_type = 'repeat_contact') AS repeat,
+       (SELECT count(*) FROM groups g WHERE g.as_of = d.as_of AND g.pattern_type = 'same_day_burst') AS burst,
+       (SELECT max(n) FROM groups g WHERE g.as_of = d.as_of) AS largest
+  FROM days d
+"""
+
+ANALYZE_PATTERNS_SQL = f"""
+WITH ranked AS (
+  SELECT row_number() OVER (ORDER BY ticket_count DESC, unique_contacts DESC,
+              CASE pattern_type WHEN 'recurring_issue' THEN 0 WHEN 'repeat_contact' THEN 1 ELSE 2 END,
+              account, group_key)::INTEGER AS rank, *
+    FROM {patterns(WINDOW)} p),
+bd AS (
+  SELECT pattern_type, account, group_key, list({{'label': label, 'n': n}} ORDER BY pos) AS breakdown
+    FROM {BREAKDOWN_REF} b GROUP BY ALL),
+nums AS (
+  SELECT pattern_type, account, group_key, list(ticket_number ORDER BY ticket_number) AS ticket_numbers
+    FROM {MEMBERS} m GROUP BY ALL)
+SELECT r.rank, r.pattern_type, r.account, r.group_key, r.issue_type, r.contact, r.burst_date, r.ticket_count,
+       r.unique_contacts, r.cluster_age_days, r.recurrence_rate, r.account_noise_ratio, bd.breakdown,
+       nums.ticket_numbers
+  FROM ranked r JOIN bd USING (pattern_type, account, group_key) JOIN nums USING (pattern_type, account, group_key)
+ WHERE r.rank <= 20
+"""
