@@ -228,3 +228,28 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_first.file_name").alias("first_file"),
         F.col("_last.file_name").alias("last_file"),
     )
+
+
+def import_csv(
+    spark: SparkSession, paths: list[str], store: AppendTable, run_dir: str, import_batch: int = 0
+) -> DataFrame:
+    """Import export CSV files, in argument order, into ``store``; one report row per file.
+
+    A file whose header lacks a required column is reported with the missing
+    names and loads nothing; the other files load.
+    """
+    from ticketlens.sources.csv_exports import read_exports
+
+    files, rows = read_exports(spark, paths, import_batch)
+    return run_import(spark, store, files, rows, run_dir)
+
+
+def merge_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Export CSV files merged into one ticket set, the last copy of each ticket winning."""
+    from ticketlens.sources.csv_exports import read_exports
+
+    files, rows = read_exports(spark, paths)
+    lines = ingest.lines_in_load_order(files, rows).where(
+        F.col("ok") & ~ingest.is_noise() & F.col("ticket_number").isNotNull()
+    )
+    return ingest.last_wins(lines)
