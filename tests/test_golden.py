@@ -110,3 +110,13 @@ def test_fingerprint(spark, golden_dir):
     rows = recommending.pattern_fingerprint(spark, golden_dir, AS_OF, model="m1").collect()
     fp = {(r.pattern_type, r.group_key): r.fingerprint for r in rows}
     assert fp[("recurring_issue", "Printer")] == "7fce209a7ef36ec9e4cb46dd625c8c1e03fe2a7a21e3a051264c8dabf48127a5"
+
+
+def test_empty_window_gives_no_rows(spark, golden_dir, tmp_path):
+    from ticketlens.plans import analyze
+
+    future = Window(as_of=dt.date(2030, 1, 1), days=30)
+    rows = analyze.analyze(spark, detection.tickets(spark, golden_dir).where("created IS NOT NULL"), str(tmp_path), future)
+    assert rows.collect() == []
+    assert spark.read.parquet(str(tmp_path / "overview")).collect()[0].tickets == 0
+    assert detection.top_patterns(spark, golden_dir, future).count() == 0

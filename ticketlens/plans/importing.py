@@ -120,7 +120,10 @@ def run_import(
     log_path = os.path.join(run_dir, "import_log")
     classified.withColumn("imported_at", F.lit(stamp).cast("timestamp")).write.parquet(log_path)
     log = spark.read.parquet(log_path)
-    store.append(log.where(F.col("outcome") == ingest.ADDED).select(*ingest.STORE_COLUMNS))
+    added = log.where(F.col("outcome") == ingest.ADDED).select(*ingest.STORE_COLUMNS)
+    # sorted by creation time inside each file, so Parquet row-group statistics let
+    # the detection window's pushed-down bound skip old row groups
+    store.append(added.sortWithinPartitions("created"))
     return ingest.file_report(files, log)
 
 

@@ -50,7 +50,7 @@ def import_batch(
     if not store.has_part(label):
         written = [p for p in log.parts() if p.rstrip("/").endswith(label)][0]
         added = spark.read.parquet(written).where(F.col("outcome") == ingest.ADDED)
-        store.append(added.select(*ingest.STORE_COLUMNS), label=label)
+        store.append(added.select(*ingest.STORE_COLUMNS).sortWithinPartitions("created"), label=label)
 
 
 def log_table(spark: SparkSession, root: str) -> AppendTable:
