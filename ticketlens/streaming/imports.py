@@ -54,7 +54,7 @@ def import_batch(
 
 
 def log_table(spark: SparkSession, root: str) -> AppendTable:
-    """The per-epoch outcome log of a streaming import (schema taken from its writes)."""
+    """The per-epoch outcome log of a streaming import: every classified line and its outcome."""
     from pyspark.sql import types as T
 
     fields = [
