@@ -89,6 +89,11 @@ def history(tickets: DataFrame, window: Window) -> DataFrame:
     return with_trend(scope_counts(tickets, window), window.length_days)
 
 
+def history_if_windowed(tickets: DataFrame, window: Window) -> DataFrame | None:
+    """Trend context for prompts, or None for an all-time run, which has no prior period."""
+    return history(tickets, window) if window.start is not None else None
+
+
 def scope_issue(pattern_type: str = "pattern_type", issue_type: str = "issue_type"):
     """The history scope a pattern reads: its issue for recurring issues, else the whole account."""
     return F.when(F.col(pattern_type) == RECURRING, F.col(issue_type)).otherwise(F.lit(MULTIPLE))

@@ -402,7 +402,7 @@ def recommend(
         cache.lookup(with_fp, results.latest(), force_refresh).drop("_r", "ticket_numbers", "members"), "lookup"
     )
     misses = looked.where(~F.col("hit")).select(*ranked.columns, F.col("fingerprint").alias("cache_key"))
-    prompts = prompts_for(misses, members, hist.history(store, window)).select(
+    prompts = prompts_for(misses, members, hist.history_if_windowed(store, window)).select(
         *detect.PATTERN_KEY, "cache_key", "prompt"
     )
     pause = sleep or _time.sleep
@@ -478,7 +478,26 @@ def recommend(
         F.col("account").asc(),
         F.col("group_key").asc(),
     ]
-    return rank_rows(recs, order, bounded=max_patterns).select(*RECOMMENDATION_COLUMNS)
+    ranked_recs = write(rank_rows(recs, order, bounded=max_patterns).select(*RECOMMENDATION_COLUMNS), "recommendations")
+    write(_run_accounting(ranked, looked, first, repaired, parsed, max_patterns, min_tickets), "summary")
+    return ranked_recs
+
+
+def _run_accounting(ranked, looked, first, repaired, parsed, max_patterns, min_tickets) -> DataFrame:
+    """One row: patterns gated out, cache hits and misses, model requests, fresh results, failures."""
+    considered = ranked.where(F.col("rank") <= max_patterns)
+    fresh = parsed.select("cache_key").distinct()
+    failed = first.join(fresh, "cache_key", "left_anti")
+    return looked.agg(
+        considered.agg(F.count(F.lit(1))).scalar().alias("considered"),
+        considered.agg(F.count_if(F.col("ticket_count") < min_tickets)).scalar().alias("below_threshold"),
+        F.count_if(F.col("hit")).alias("cache_hits"),
+        F.count_if(~F.col("hit")).alias("misses"),
+        first.agg(F.count(F.lit(1))).scalar().alias("model_requests"),
+        repaired.agg(F.count(F.lit(1))).scalar().alias("repair_requests"),
+        fresh.agg(F.count(F.lit(1))).scalar().alias("fresh_results"),
+        failed.agg(F.count(F.lit(1))).scalar().alias("failed"),
+    )
 
 
 def unfence_reply(reply: str):
