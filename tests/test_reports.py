@@ -20,6 +20,10 @@ CASES = [
     (evidence.evidence_lines, reports_sql.EVIDENCE_LINES_SQL),
     (trends.daily_pattern_backtest, reports_sql.DAILY_PATTERN_BACKTEST_SQL),
     (analyze.analyze_patterns, reports_sql.ANALYZE_PATTERNS_SQL),
+    (trends.rising_patterns, reports_sql.RISING_PATTERNS_SQL),
+    (recommending.stale_cache_entries, reports_sql.STALE_CACHE_ENTRIES_SQL),
+    (recommending.cache_drift, reports_sql.CACHE_DRIFT_SQL),
+    (analyze.import_then_analyze, reports_sql.IMPORT_THEN_ANALYZE_SQL),
 ]
 
 

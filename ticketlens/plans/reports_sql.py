@@ -190,3 +190,85 @@ SELECT r.rank, r.pattern_type, r.account, r.group_key, r.issue_type, r.contact,
   FROM ranked r JOIN bd USING (pattern_type, account, group_key) JOIN nums USING (pattern_type, account, group_key)
  WHERE r.rank <= 20
 """
+
+RISING_PATTERNS_SQL = f"""
+SELECT row_number() OVER (ORDER BY CASE WHEN trend = 'NEW' THEN 0 ELSE 1 END,
+                                   CASE WHEN trend = 'NEW' THEN recent_count ELSE 0 END DESC,
+                                   trend_pct DESC NULLS LAST, pattern_type, account, group_key)::INTEGER AS rank,
+       pattern_type, account, group_key, ticket_count, recent_count, prior_count, trend_pct, trend
+  FROM ({PATTERNS_WITH_HISTORY_SQL}) h
+ WHERE trend IN ('NEW', 'INCREASING')
+"""
+
+_LATEST = f"(SELECT e.* FROM ({CACHE_LATEST_SQL}) e)"
+
+_PATTERN_LISTS = f"""
+(SELECT p.pattern_type, p.account, p.group_key, p.issue_type, p.ticket_count, m.t, m.members
+   FROM {patterns(WINDOW)} p
+   JOIN (SELECT pattern_type, account, group_key, string_agg(ticket_number, ',' ORDER BY ticket_number) AS t,
+                list(ticket_number) AS members
+           FROM {MEMBERS} m GROUP BY ALL) m USING (pattern_type, account, group_key))"""
+
+STALE_CACHE_ENTRIES_SQL = f"""
+SELECT c.cache_key, c.pattern_type, c.account, c.issue_type, c.model, c.created_at,
+       len(c.ticket_numbers)::INTEGER AS members
+  FROM {_LATEST} c
+ WHERE NOT EXISTS (
+   SELECT 1 FROM {_PATTERN_LISTS} p
+    WHERE sha256(p.pattern_type || '|' || p.account || '|' || p.issue_type || '|' || p.t || '|' || c.model)
+          = c.cache_key)
+"""
+
+CACHE_DRIFT_SQL = f"""
+WITH pl AS (
+  SELECT *, sha256(pattern_type || '|' || account || '|' || issue_type || '|' || t || '|assist-large-2025-11') AS fp
+    FROM {_PATTERN_LISTS} p),
+cur AS (SELECT * FROM {_LATEST} c WHERE model = 'assist-large-2025-11'),
+newest AS (
+  SELECT pattern_type, account, issue_type, arg_max(cache_key, run_seq) AS cache_key,
+         arg_max(ticket_numbers, run_seq) AS old
+    FROM cur GROUP BY ALL)
+SELECT pl.pattern_type, pl.account, pl.group_key, n.cache_key,
+       len(list_filter(pl.members, lambda x: NOT list_contains(list_distinct(n.old), x)))::BIGINT AS added,
+       len(list_filter(list_distinct(n.old), lambda x: NOT list_contains(pl.members, x)))::BIGINT AS removed,
+       len(list_filter(pl.members, lambda x: list_contains(n.old, x)))::BIGINT AS kept
+  FROM pl JOIN newest n USING (pattern_type, account, issue_type)
+ WHERE pl.fp NOT IN (SELECT cache_key FROM cur)
+"""
+
+
+def _grown_store() -> str:
+    from ticketlens.plans.importing_sql import CLASSIFIED
+
+    return f"""
+(SELECT ticket_number, account, issue_type, sub_issue_type, resources, created FROM tickets
+ UNION ALL
+ SELECT ticket_number, account, issue_type, sub_issue_type, resources, created
+   FROM {CLASSIFIED} k WHERE outcome = 'added')"""
+
+
+def _import_then_analyze() -> str:
+    from ticketlens.plans import detection_sql as d
+
+    grown = _grown_store()
+    window = f"(SELECT * FROM {grown} g WHERE created >= TIMESTAMP '2026-06-01 00:00:00' OR created IS NULL)"
+    members = f"""
+(SELECT k.pattern_type, k.account, k.group_key, k.ticket_number
+   FROM {d.keyed(window)} k JOIN {d.patterns(window)} p USING (pattern_type, account, group_key))"""
+    return f"""
+WITH ranked AS (
+  SELECT row_number() OVER (ORDER BY ticket_count DESC, unique_contacts DESC,
+              CASE pattern_type WHEN 'recurring_issue' THEN 0 WHEN 'repeat_contact' THEN 1 ELSE 2 END,
+              account, group_key)::INTEGER AS rank, *
+    FROM {d.patterns(window)} p),
+nums AS (
+  SELECT pattern_type, account, group_key, list(ticket_number ORDER BY ticket_number) AS ticket_numbers
+    FROM {members} m GROUP BY ALL)
+SELECT r.rank, r.pattern_type, r.account, r.group_key, r.issue_type, r.ticket_count, r.unique_contacts,
+       r.recurrence_rate, r.account_noise_ratio, nums.ticket_numbers
+  FROM ranked r JOIN nums USING (pattern_type, account, group_key)
+ WHERE r.rank <= 20
+"""
+
+
+IMPORT_THEN_ANALYZE_SQL = _import_then_analyze()
