@@ -4,15 +4,20 @@ accounting, plus cache maintenance (upsert, clear, stale entries, drift)."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ticketlens.functions.replies import RECOMMENDATION_FIELDS
-from ticketlens.operators import cache, calls, detect, rank
+from ticketlens.functions.replies import RECOMMENDATION_FIELDS, unfence_column
+from ticketlens.operators import cache, calls, detect, inference, rank
+from ticketlens.operators import evidence as ev
+from ticketlens.operators import history as hist
+from ticketlens.operators.fingerprint import fingerprints
 from ticketlens.operators.ordering import rank_rows
+from ticketlens.plans.evidence import MEMBER_DETAIL, prompts_for
 from ticketlens.operators.window import Window, in_window
 from ticketlens.plans.detection import STANDARD, tickets
 from ticketlens.session import run_folder
@@ -178,8 +183,6 @@ class ResultCache:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.entries = AppendTable(spark, os.path.join(root, "entries"), RECOMMENDATION_CACHE, base)
-        from pyspark.sql import types as T
-
         self.clears = AppendTable(
             spark,
             os.path.join(root, "clears"),
@@ -282,8 +285,6 @@ def stale_cache_entries(spark: SparkSession, data_dir: str, window: Window = STA
     holds (a handful, collected as a list), in one pass per pattern; an entry
     is live when its key appears among them for its own model.
     """
-    from ticketlens.operators.fingerprint import fingerprints
-
     w = in_window(tickets(spark, data_dir), window)
     patterns = detect.detect_patterns(w)
     members = detect.pattern_members(w, patterns, columns=())
@@ -381,13 +382,6 @@ def recommend(
     cached and fresh recommendations together. Model output is written to
     ``run_dir`` before anything reads it, so no recomputation repeats a call.
     """
-    import time as _time
-
-    from ticketlens.operators import evidence as ev
-    from ticketlens.operators import history as hist
-    from ticketlens.operators import inference
-    from ticketlens.plans.evidence import MEMBER_DETAIL, prompts_for
-
     def write(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(run_dir, name)
         df.write.parquet(path)
@@ -405,9 +399,7 @@ def recommend(
     prompts = prompts_for(misses, members, hist.history_if_windowed(store, window)).select(
         *detect.PATTERN_KEY, "cache_key", "prompt"
     )
-    pause = sleep or _time.sleep
-    from pyspark.sql import types as T
-
+    pause = sleep or time.sleep
     call_schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in [*detect.PATTERN_KEY, "cache_key", "prompt"]]
         + inference.CALL_FIELDS
@@ -452,7 +444,7 @@ def recommend(
         "account",
         "issue_type",
         F.array_sort("members").alias("ticket_numbers"),
-        unfence_reply("reply").alias("result_json"),
+        unfence_column("reply").alias("result_json"),
         F.lit(model).alias("model"),
         F.current_timestamp().alias("created_at"),
         F.col("cache_key").alias("_order"),
@@ -499,8 +491,3 @@ def _run_accounting(ranked, looked, first, repaired, parsed, max_patterns, min_t
         failed.agg(F.count(F.lit(1))).scalar().alias("failed"),
     )
 
-
-def unfence_reply(reply: str):
-    from ticketlens.functions.replies import unfence_column
-
-    return unfence_column(reply)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.operators import calls
-from ticketlens.sources.store import AppendTable
+from ticketlens.sources.store import AppendTable, committed_folders
 from ticketlens.sources.tables import MODEL_CALLS
 
 
@@ -44,8 +44,6 @@ def start_call_outcomes(
 
 def current_outcomes(spark: SparkSession, work_dir: str) -> DataFrame:
     """Per request, the outcome as of the latest processed batch."""
-    from ticketlens.sources.store import committed_folders
-
     parts = committed_folders(spark, os.path.join(work_dir, "updates", "appends"))
     if not parts:
         raise RuntimeError("no batch has been processed yet")

@@ -16,11 +16,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.operators import ingest
 from ticketlens.sources.store import AppendTable
-from ticketlens.sources.tables import EXPORT_ROWS
+from ticketlens.sources.tables import EXPORT_ROWS, TICKETS
 
 IMPORTED_COLUMNS = [
     "ticket_number",
@@ -55,8 +56,6 @@ def import_batch(
 
 def log_table(spark: SparkSession, root: str) -> AppendTable:
     """The per-epoch outcome log of a streaming import: every classified line and its outcome."""
-    from pyspark.sql import types as T
-
     fields = [
         T.StructField("file_name", T.StringType()),
         T.StructField("line_no", T.LongType()),
@@ -71,8 +70,6 @@ def log_table(spark: SparkSession, root: str) -> AppendTable:
 
 
 def _store_fields():
-    from ticketlens.sources.tables import TICKETS
-
     by_name = {f.name: f for f in TICKETS.fields}
     return [by_name[c] for c in ingest.STORE_COLUMNS]
 
