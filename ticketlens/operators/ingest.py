@@ -8,8 +8,8 @@ merged last-wins view all derive from it.
 
 Scale notes: the first copy of a ticket is found by a ``min(struct(load order))``
 aggregate, which combines map-side, so a ticket number repeated across a third of
-all rows still costs one partial row per task; the winner is joined back on the
-unique ``(file_name, line_no)``, never on the repeated key.
+all rows still costs one partial row per task; the store is only probed for the
+keys of the batch being loaded.
 """
 
 from __future__ import annotations
@@ -164,37 +164,38 @@ def classify(
 
     ``stored``: the key is already in ``store``; ``duplicate``: an earlier loaded
     line carries the key; ``added``: the first loaded line of a new key.
+
+    One aggregate gives each loaded key its first line (``min`` of a load-order
+    struct, combined map-side); the store's keys are matched against those keys
+    only; one join back labels every line. A key repeated across a third of all
+    lines is a skewed join on one side only, which AQE splits.
     """
     base = F.when(~F.col("ok"), F.lit(BAD_HEADER)).when(
         is_noise(issue_types, sub_issue_types), F.lit(NOISE)
     ).when(F.col("ticket_number").isNull(), F.lit(NO_KEY))
     staged = lines.withColumn("_pre", base)
-    keyed = staged.where(F.col("_pre").isNull())
-    candidate_keys = keyed.select("ticket_number").distinct()
+    per_key = (
+        staged.where(F.col("_pre").isNull())
+        .groupBy("ticket_number")
+        .agg(F.min(F.struct(*LOAD_ORDER, "file_name")).alias("_w"))
+    )
     stored_keys = (
         store.select("ticket_number")
-        .join(candidate_keys, "ticket_number", "left_semi")
-        .distinct()
+        .join(per_key.select("ticket_number"), "ticket_number", "left_semi")
         .withColumn("_stored", F.lit(True))
     )
-    winners = (
-        keyed.join(stored_keys, "ticket_number", "left_anti")
-        .groupBy("ticket_number")
-        .agg(F.min(F.struct(*LOAD_ORDER, "file_name")).alias("_w"))
-        .select(F.col("_w.file_name").alias("file_name"), F.col("_w.line_no").alias("line_no"))
-        .withColumn("_first", F.lit(True))
-    )
+    keys = per_key.join(stored_keys, "ticket_number", "left")
+    first = (F.col("file_name") == F.col("_w.file_name")) & (F.col("line_no") == F.col("_w.line_no"))
     outcome = (
         F.when(F.col("_pre").isNotNull(), F.col("_pre"))
-        .when(F.col("_stored"), F.lit(STORED))
-        .when(F.col("_first"), F.lit(ADDED))
+        .when(F.coalesce(F.col("_stored"), F.lit(False)), F.lit(STORED))
+        .when(first, F.lit(ADDED))
         .otherwise(F.lit(DUPLICATE))
     )
     return (
-        staged.join(stored_keys, "ticket_number", "left")
-        .join(winners, ["file_name", "line_no"], "left")
+        staged.join(keys, "ticket_number", "left")
         .withColumn("outcome", outcome)
-        .drop("_pre", "_stored", "_first")
+        .drop("_pre", "_stored", "_w")
     )
 
 
