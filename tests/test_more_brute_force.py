@@ -135,3 +135,61 @@ def test_cache_lookup_truthiness(spark, request, where):
         assert r.hit == (r.cache_key in latest and truthy(latest[r.cache_key]))
     forced = recommending.cache_lookup(spark, data_dir, force_refresh=True).collect()
     assert forced and not any(r.hit for r in forced)
+
+
+@pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
+def test_run_summary(spark, request, where):
+    data_dir = request.getfixturevalue(where)
+    cache = pd.read_parquet(os.path.join(data_dir, "recommendation_cache.parquet"))
+    latest = {r.cache_key: r.result_json for r in cache.sort_values("run_seq").groupby("cache_key").tail(1).itertuples()}
+    lookup = recommending.cache_lookup(spark, data_dir).collect()
+    ranked = detection.top_patterns(spark, data_dir).collect()
+    calls = _calls(data_dir)
+    fresh = {}
+    for rid, group in calls.groupby("request_id"):
+        row = _parsed_reply(group)
+        if row is None:
+            continue
+        d = decode_reply(row.reply_text)
+        if not d["converted"]:
+            continue
+        key = (row.called_at, rid)
+        if row.cache_key not in fresh or key > fresh[row.cache_key][0]:
+            fresh[row.cache_key] = (key, d["estimate"])
+    hits = [r for r in lookup if r.hit]
+    misses = [r for r in lookup if not r.hit]
+    fresh_misses = [r for r in misses if r.cache_key in fresh]
+    impact = 0
+    for r in hits:
+        d = decode_reply(latest[r.cache_key])
+        if d["parsed"] and d["converted"]:
+            impact += d["estimate"]
+    impact += sum(fresh[r.cache_key][1] for r in fresh_misses)
+    got = recommending.run_summary(spark, data_dir).collect()[0]
+    assert (got.considered, got.below_threshold, got.hits, got.misses, got.fresh, got.failed, got.total_impact) == (
+        len(ranked),
+        sum(1 for r in ranked if r.ticket_count < 3),
+        len(hits),
+        len(misses),
+        len(fresh_misses),
+        len(misses) - len(fresh_misses),
+        impact,
+    )
+
+
+def test_cache_clear_and_upsert_cycle(spark, sf_mid, tmp_path):
+    from ticketlens.operators import calls as call_ops
+    from ticketlens.sources.tables import table_path
+
+    results = recommending.ResultCache(
+        spark, str(tmp_path / "cache"), base=table_path(sf_mid, "recommendation_cache")
+    )
+    keys = pd.read_parquet(os.path.join(sf_mid, "recommendation_cache.parquet")).cache_key.nunique()
+    assert results.clear() == keys
+    assert results.log().count() == 0 and results.latest().columns[0] == "cache_key"
+    assert results.clear() == 0
+    outcomes = call_ops.request_outcomes(recommending.model_calls(spark, sf_mid))
+    first = recommending.upsert(spark, results, outcomes).collect()
+    second = recommending.upsert(spark, results, outcomes).collect()
+    assert first and all(r.source == "fresh" for r in first)
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
