@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, where, name, sql):
+def test_matches_expected_sql(spark, request, where, name, sql):
     data_dir = request.getfixturevalue(where)
     assert_same(getattr(detection, name)(spark, data_dir), sql, data_dir)

@@ -29,6 +29,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, where, job, sql):
+def test_matches_expected_sql(spark, request, where, job, sql):
     data_dir = request.getfixturevalue(where)
     assert_same(job(spark, data_dir), sql, data_dir)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the detection jobs, over views named after
+"""Expected-result SQL (DuckDB dialect) for the detection jobs, over views named after
 the tables. Tests run each statement and compare it with the Spark job.
 
 Rounding uses ``printf('%.Nf', x)::DOUBLE``, which rounds the exact binary value

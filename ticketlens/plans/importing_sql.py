@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the import jobs, over views named after the tables."""
+"""Expected-result SQL (DuckDB dialect) for the import jobs, over views named after the tables."""
 
 from ticketlens.functions.text import MISSING_TOKENS
 from ticketlens.plans.detection_sql import strip

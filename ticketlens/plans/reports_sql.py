@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for trend, account and cache jobs, over views
+"""Expected-result SQL (DuckDB dialect) for trend, account and cache jobs, over views
 named after the tables."""
 
 from ticketlens.plans.detection_sql import BREAKDOWN as BREAKDOWN_REF
