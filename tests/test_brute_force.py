@@ -65,7 +65,7 @@ def test_decode_replies(spark, request, where):
     assert got == expected
 
 
-def _reference_sample(members, k):
+def _python_sample(members, k):
     ordered = sorted(
         members,
         key=lambda m: (-len(m["description"]), m["created"] is None, m["created"] or 0, m["ticket_number"]),
@@ -95,7 +95,7 @@ def test_representative_sample_all_time(spark, sf_mid):
         got[(r.pattern_type, r.account, r.group_key)].append((r.pick, r.ticket_number))
     assert any(len(v) > 15 for v in groups.values())
     for key, rows in groups.items():
-        assert [t for _, t in sorted(got[key])] == _reference_sample(rows, 15)
+        assert [t for _, t in sorted(got[key])] == _python_sample(rows, 15)
 
 
 def test_overlap_groups(spark, sf_mid):
