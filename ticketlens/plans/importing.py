@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,8 +109,10 @@ def run_import(
 ) -> DataFrame:
     """Import the export files (optionally only some import batches) into ``store``.
 
-    Writes the classified lines to ``run_dir/import_log`` and the added tickets as
-    one committed append, then returns the per-file report read from the log.
+    The classification is computed once (kept on disk; it is deterministic, so a
+    lost block is recomputed to the same rows), the added tickets are appended as
+    one committed write, and a narrow outcome log (line, raw key, outcome) is
+    written to ``run_dir/import_log``; the per-file report is read from that log.
     Rerunning over the grown store adds nothing; a run that dies before its
     commit leaves the store as it was.
     """
@@ -117,15 +120,24 @@ def run_import(
         files = files.where(F.col("import_batch").isin(list(batches)))
     rows = rows.join(files.select("file_name"), "file_name", "left_semi")
     stamp = run_time or dt.datetime.now(dt.timezone.utc)
-    classified = ingest.classify(ingest.lines_in_load_order(files, rows), store.read())
-    log_path = os.path.join(run_dir, "import_log")
-    classified.withColumn("imported_at", F.lit(stamp).cast("timestamp")).write.parquet(log_path)
-    log = spark.read.parquet(log_path)
-    added = log.where(F.col("outcome") == ingest.ADDED).select(*ingest.STORE_COLUMNS)
-    # sorted by creation time inside each file, so Parquet row-group statistics let
-    # the detection window's pushed-down bound skip old row groups
-    store.append(added.sortWithinPartitions("created"))
-    return ingest.file_report(files, log)
+    classified = (
+        ingest.classify(ingest.lines_in_load_order(files, rows), store.read())
+        .withColumn("imported_at", F.lit(stamp).cast("timestamp"))
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    try:
+        added = classified.where(F.col("outcome") == ingest.ADDED).select(*ingest.STORE_COLUMNS)
+        # sorted by creation time inside each file, so Parquet row-group statistics let
+        # the detection window's pushed-down bound skip old row groups
+        store.append(added.sortWithinPartitions("created"))
+        log_path = os.path.join(run_dir, "import_log")
+        classified.select(*LOG_COLUMNS).write.parquet(log_path)
+    finally:
+        classified.unpersist()
+    return ingest.file_report(files, spark.read.parquet(log_path))
+
+
+LOG_COLUMNS = ["file_name", "line_no", "_raw_key", "ticket_number", "outcome", "imported_at"]
 
 
 def seeded_store(spark: SparkSession, data_dir: str, run_dir: str) -> AppendTable:
