@@ -28,6 +28,15 @@ def top_counts(df: DataFrame, key: str, limit: int = 10, count_name: str = "tick
     return _number(cut, order).select("rank", key, count_name)
 
 
+def top_totals(counts: DataFrame, key: str, weight: str, limit: int = 10, count_name: str = "tickets") -> DataFrame:
+    """As :func:`top_counts`, over pre-aggregated rows carrying a ``weight`` count."""
+    if limit <= 0:
+        raise ValueError("limit must be positive")
+    totals = counts.groupBy(key).agg(F.sum(weight).cast("long").alias(count_name))
+    order = [F.col(count_name).desc(), F.col(key).asc()]
+    return _number(totals.orderBy(*order).limit(limit), order).select("rank", key, count_name)
+
+
 def pattern_order() -> list[Column]:
     """Size, then contact spread, both descending; then detector order, account, group key."""
     return [

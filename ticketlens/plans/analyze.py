@@ -45,16 +45,23 @@ def analyze(
     spark: SparkSession, store: DataFrame, out_dir: str, window: Window = STANDARD, top: int = 20
 ) -> DataFrame:
     """Run a model-free analysis of ``store`` and write its tables under ``out_dir``:
-    ``overview``, ``top_accounts``, ``top_issue_types``, ``patterns``, ``members``
-    and ``report``. Returns the ranked top patterns with breakdown and members.
+    ``window_counts`` (tickets per account and issue type), ``overview``,
+    ``top_accounts``, ``top_issue_types``, ``patterns``, ``members`` and ``report``. Returns the ranked top patterns with breakdown and members.
     An empty window gives empty tables and zero rows."""
     w = in_window(store, window)
+    # one scan of the window feeds all three summaries through a small count table
+    cells = _write(
+        w.groupBy("account", "issue_type").agg(F.count(F.lit(1)).alias("n")), os.path.join(out_dir, "window_counts")
+    )
     _write(
-        w.agg(F.count(F.lit(1)).alias("tickets"), F.count_distinct("account").alias("accounts")),
+        cells.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("tickets"),
+            F.count_distinct("account").alias("accounts"),
+        ),
         os.path.join(out_dir, "overview"),
     )
-    _write(rank.top_counts(w, "account", 10), os.path.join(out_dir, "top_accounts"))
-    _write(rank.top_counts(w, "issue_type", 10), os.path.join(out_dir, "top_issue_types"))
+    _write(rank.top_totals(cells, "account", "n", 10), os.path.join(out_dir, "top_accounts"))
+    _write(rank.top_totals(cells, "issue_type", "n", 10), os.path.join(out_dir, "top_issue_types"))
     patterns = _write(detect.detect_patterns(w).select(*detect.PATTERN_COLUMNS), os.path.join(out_dir, "patterns"))
     members = _write(detect.pattern_members(w, patterns), os.path.join(out_dir, "members"))
     ranked = rank.rank_patterns(patterns, top)
