@@ -193,3 +193,24 @@ def test_cache_clear_and_upsert_cycle(spark, sf_mid, tmp_path):
     second = recommending.upsert(spark, results, outcomes).collect()
     assert first and all(r.source == "fresh" for r in first)
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+
+
+def test_account_merged_patterns(spark, sf_mid):
+    """Folding only merges spellings: a pattern's size is the sum over its spellings' members."""
+    from ticketlens.operators import detect
+    from ticketlens.plans.accounts import _normal_name
+
+    window = detection.detection_window(spark, sf_mid).toPandas()
+    folded = window.account.map(lambda a: a if _normal_name(a) in ("", "unknown") else _normal_name(a))
+    window = window.assign(folded=folded)
+    expected = {}
+    for (acct, issue), group in window[window.issue_type != ""].groupby(["folded", "issue_type"]):
+        if len(group) >= 2:
+            expected[(acct, issue)] = (len(group), group.account.nunique())
+    got = {
+        (r.account, r.group_key): (r.ticket_count, r.variants)
+        for r in accounts.account_merged_patterns(spark, sf_mid).collect()
+        if r.pattern_type == detect.RECURRING
+    }
+    assert got == expected
+    assert any(v > 1 for _, v in got.values())

@@ -143,3 +143,30 @@ def overlapping_pattern_groups(spark: SparkSession, data_dir: str, window: Windo
     return patterns.join(sizes, "component").select(
         *detect.PATTERN_KEY, F.col("component").alias("group_id"), "group_patterns", "group_tickets"
     )
+
+
+def account_merged_patterns(spark: SparkSession, data_dir: str, window: Window = STANDARD) -> DataFrame:
+    """The three detectors over the window with account names folded as
+    :func:`account_variants` folds them, so one customer typed several ways forms
+    one cluster. ``account`` is the folded name; ``variants`` counts the spellings
+    merged into the pattern. Blank and ``unknown`` names keep their own spelling.
+
+    Only the distinct account names pass through the Python folding; the mapping
+    is joined back to the window (AQE broadcasts it when it is small).
+    """
+    w = window_tickets(spark, data_dir, window)
+    names = w.select("account").distinct().withColumn("_norm", normal_account("account"))
+    mapping = names.select(
+        "account",
+        F.when(F.col("_norm").isin("", "unknown"), F.col("account")).otherwise(F.col("_norm")).alias("_folded"),
+    )
+    folded = w.join(mapping, "account").withColumnRenamed("account", "_spelling").withColumnRenamed(
+        "_folded", "account"
+    )
+    patterns = detect.detect_patterns(folded)
+    spellings = (
+        detect.keyed_members(folded, extra=["_spelling"])
+        .groupBy(*detect.PATTERN_KEY)
+        .agg(F.count_distinct("_spelling").alias("variants"))
+    )
+    return patterns.join(spellings, detect.PATTERN_KEY).select(*detect.PATTERN_COLUMNS, "variants")
