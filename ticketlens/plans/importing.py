@@ -254,13 +254,13 @@ def import_csv(
     A file whose header lacks a required column is reported with the missing
     names and loads nothing; the other files load.
     """
-    files, rows = read_exports(spark, paths, import_batch)
+    files, rows = read_exports(spark, paths, run_dir, import_batch)
     return run_import(spark, store, files, rows, run_dir)
 
 
-def merge_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+def merge_csv(spark: SparkSession, paths: list[str], run_dir: str | None = None) -> DataFrame:
     """Export CSV files merged into one ticket set, the last copy of each ticket winning."""
-    files, rows = read_exports(spark, paths)
+    files, rows = read_exports(spark, paths, run_dir or run_folder(spark, "merge"))
     lines = ingest.lines_in_load_order(files, rows).where(
         F.col("ok") & ~ingest.is_noise() & F.col("ticket_number").isNotNull()
     )
