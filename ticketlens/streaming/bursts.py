@@ -42,11 +42,21 @@ def _advance(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     count, alerted_at = (state.get if state.exists else (0, None))
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["imported_at", "ticket_number"])
-    for stamp in rows["imported_at"]:
-        count += 1
-        if count == BURST_SIZE:
-            alerted_at = stamp
+    need = max(0, BURST_SIZE - count)
+    earliest = None
+    added = 0
+    for batch in batches:
+        added += len(batch)
+        if need:
+            # only the earliest arrivals up to the burst size can be the alerting ticket,
+            # so memory stays at one Arrow batch however large the day is
+            head = batch.sort_values(["imported_at", "ticket_number"]).head(need)
+            earliest = head if earliest is None else pd.concat([earliest, head]).sort_values(
+                ["imported_at", "ticket_number"]
+            ).head(need)
+    if need and count + added >= BURST_SIZE:
+        alerted_at = earliest["imported_at"].iloc[need - 1]
+    count += added
     state.update((count, alerted_at))
     if count >= BURST_SIZE:
         yield pd.DataFrame(
