@@ -7,6 +7,10 @@ exponential back-off. The result must be written out before anything else
 reads it (see :func:`ticketlens.plans.recommending.recommend`): Spark may
 recompute a lineage, and a recomputation would call the model again.
 
+If an executor is lost mid-task, Spark retries that task and its prompts are sent
+again: calls are at-least-once, and the cache write that follows is idempotent by
+key, so a retry costs calls but never duplicates results.
+
 ``model_fn(system, prompt, temperature, max_tokens) -> str`` returns the reply
 text, or raises :class:`ModelCallError` carrying an HTTP status (``None`` for a
 transport failure).
