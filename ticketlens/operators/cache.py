@@ -59,12 +59,9 @@ def typed_result(result_json: Column | str) -> Column:
 def lookup(candidates: DataFrame, current: DataFrame, force_refresh: bool = False) -> DataFrame:
     """Candidates (with ``fingerprint``) marked ``hit`` when the current cache holds a
     truthy result under that key; with ``force_refresh`` everything misses."""
-    entries = current.select(
-        F.col("cache_key").alias("fingerprint"),
-        typed_result("result_json").alias("_r"),
-        "ticket_numbers",
-    )
-    joined = candidates.join(entries, "fingerprint", "left")
+    entries = current.select(F.col("cache_key").alias("fingerprint"), "result_json", "ticket_numbers")
+    # decode after the join: only the few entries the candidates point at are parsed
+    joined = candidates.join(entries, "fingerprint", "left").withColumn("_r", typed_result("result_json"))
     hit = F.coalesce(F.col("_r.truthy"), F.lit(False))
     if force_refresh:
         hit = F.lit(False)

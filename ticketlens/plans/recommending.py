@@ -392,8 +392,11 @@ def recommend(
     significant = rank.significant(ranked, max_patterns, min_tickets)
     members = write(detect.pattern_members(w, significant, columns=MEMBER_DETAIL), "members")
     with_fp = cache.with_fingerprint(significant, members, model)
+    # the cache as it stands before this run appends anything, read once
+    current = write(results.latest(), "cache_before")
     looked = write(
-        cache.lookup(with_fp, results.latest(), force_refresh).drop("_r", "ticket_numbers", "members"), "lookup"
+        cache.lookup(with_fp, current, force_refresh).drop("_r", "ticket_numbers", "members", "result_json"),
+        "lookup",
     )
     misses = looked.where(~F.col("hit")).select(*ranked.columns, F.col("fingerprint").alias("cache_key"))
     prompts = prompts_for(misses, members, hist.history_if_windowed(store, window)).select(
@@ -457,7 +460,7 @@ def recommend(
     )
     hit_rows = looked.where(F.col("hit")).select(*detect.PATTERN_KEY, F.col("fingerprint").alias("cache_key"))
     cached_recs = (
-        hit_rows.join(results.latest().select("cache_key", "result_json"), "cache_key")
+        hit_rows.join(current.select("cache_key", "result_json"), "cache_key")
         .withColumn("_d", cache.typed_result("result_json"))
         .where(F.col("_d.parsed") & F.col("_d.converted"))
         .select(*detect.PATTERN_KEY, F.lit("cache").alias("source"), "cache_key", *typed)
