@@ -214,3 +214,49 @@ def test_account_merged_patterns(spark, sf_mid):
     }
     assert got == expected
     assert any(v > 1 for _, v in got.values())
+
+
+def test_cached_recommendations_with_hits(spark, sf_mid, tmp_path):
+    """A cache holding results for some current patterns: hits are typed from the cache."""
+    import datetime as dt
+    import shutil
+
+    from ticketlens.operators.cache import DEFAULT_MODEL
+    from ticketlens.sources.tables import RECOMMENDATION_CACHE
+
+    data_dir = str(tmp_path)
+    for name in ("tickets", "model_calls"):
+        source = os.path.join(sf_mid, f"{name}.parquet")
+        target = os.path.join(data_dir, f"{name}.parquet")
+        (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, target)
+    significant = {(r.pattern_type, r.account, r.group_key): r.rank for r in detection.significant_patterns(spark, data_dir).collect()}
+    fps = {
+        (r.pattern_type, r.account, r.group_key): r.fingerprint
+        for r in recommending.pattern_fingerprint(spark, data_dir, model=DEFAULT_MODEL).collect()
+        if (r.pattern_type, r.account, r.group_key) in significant
+    }
+    keys = sorted(fps, key=lambda k: significant[k])[:4]
+    # made-up cached model results covering the typing rules
+    results = [
+        json.dumps({"priority": "high", "estimated_monthly_tickets_prevented": "6", "recommendation_type": "automation"}),
+        json.dumps({"priority": None, "estimated_monthly_tickets_prevented": 3.7}),
+        json.dumps({"estimated_monthly_tickets_prevented": "~6"}),
+        json.dumps(["not", "an", "object"]),
+    ]
+    at = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (fps[k], k[0], k[1], "x", [], text, DEFAULT_MODEL, at, i + 1) for i, (k, text) in enumerate(zip(keys, results))
+    ]
+    spark.createDataFrame(rows, RECOMMENDATION_CACHE).write.parquet(os.path.join(data_dir, "recommendation_cache.parquet"))
+    got = {
+        (r.pattern_type, r.account, r.group_key): (r.priority, r.recommendation_type, r.estimate, r.converted)
+        for r in recommending.cached_recommendations(spark, data_dir).collect()
+    }
+    assert got == {
+        keys[0]: ("high", "automation", 6, True),
+        keys[1]: (None, "process_change", 3, True),
+        keys[2]: ("medium", "process_change", None, False),
+        keys[3]: (None, None, None, False),
+    }
+    summary = recommending.run_summary(spark, data_dir).collect()[0]
+    assert summary.hits == 4 and summary.total_impact >= 9
