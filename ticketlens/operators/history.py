@@ -89,9 +89,21 @@ def history(tickets: DataFrame, window: Window) -> DataFrame:
     return with_trend(scope_counts(tickets, window), window.length_days)
 
 
-def history_if_windowed(tickets: DataFrame, window: Window) -> DataFrame | None:
-    """Trend context for prompts, or None for an all-time run, which has no prior period."""
-    return history(tickets, window) if window.start is not None else None
+def history_if_windowed(
+    tickets: DataFrame, window: Window, accounts: DataFrame | None = None
+) -> DataFrame | None:
+    """Trend context for prompts, or None for an all-time run, which has no prior period.
+
+    ``accounts`` (a small DataFrame with an ``account`` column, such as the few
+    patterns a run prompts for) limits the history to those accounts' tickets, so
+    a run aggregates a handful of scopes instead of the whole store. Pass it only
+    when its size is bounded: it is broadcast.
+    """
+    if window.start is None:
+        return None
+    if accounts is not None:
+        tickets = tickets.join(F.broadcast(accounts.select("account").distinct()), "account", "left_semi")
+    return history(tickets, window)
 
 
 def scope_issue(pattern_type: str = "pattern_type", issue_type: str = "issue_type"):

@@ -69,5 +69,5 @@ def prompt_table(
     with_fp = cache.with_fingerprint(significant, members, model)
     misses = cache.lookup(with_fp, cache_latest(spark, data_dir), force_refresh).where(~F.col("hit"))
     misses = misses.select(*ranked.columns, F.col("fingerprint").alias("cache_key"))
-    built = prompts_for(misses, members, history.history_if_windowed(t, window))
+    built = prompts_for(misses, members, history.history_if_windowed(t, window, misses))
     return built.select("rank", *detect.PATTERN_KEY, "cache_key", "prompt")

@@ -399,7 +399,8 @@ def recommend(
         "lookup",
     )
     misses = looked.where(~F.col("hit")).select(*ranked.columns, F.col("fingerprint").alias("cache_key"))
-    prompts = prompts_for(misses, members, hist.history_if_windowed(store, window)).select(
+    # at most max_patterns accounts: history is aggregated for those scopes only
+    prompts = prompts_for(misses, members, hist.history_if_windowed(store, window, misses)).select(
         *detect.PATTERN_KEY, "cache_key", "prompt"
     )
     pause = sleep or time.sleep
