@@ -170,16 +170,20 @@ def pattern_members(
     patterns: DataFrame,
     columns: Iterable[str] = ("created", "sub_issue_type", "issue_type"),
     detectors: Iterable[str] = DETECTORS,
+    bounded: bool = False,
 ) -> DataFrame:
     """Member tickets of each pattern: the pattern key, ``ticket_number`` and ``columns``.
 
     A semi-join on the pattern key; AQE splits a hot key's partition on the big side.
+    ``bounded`` is for callers whose patterns are cut by a parameter (the ranked
+    top N): that side is broadcast, so the exploded window is never shuffled.
     """
     columns = [c for c in columns if c not in ("ticket_number",)]
     keyed = keyed_members(window_tickets, detectors, extra=columns)
-    return keyed.join(patterns.select(*PATTERN_KEY), PATTERN_KEY, "left_semi").select(
-        *PATTERN_KEY, "ticket_number", *columns
-    )
+    keys = patterns.select(*PATTERN_KEY)
+    if bounded:
+        keys = F.broadcast(keys)
+    return keyed.join(keys, PATTERN_KEY, "left_semi").select(*PATTERN_KEY, "ticket_number", *columns)
 
 
 def pattern_breakdown(members: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def analyze(
     ranked = rank.rank_patterns(patterns, top)
     ranked = _write(ranked, os.path.join(out_dir, "ranked"))
     _write(report_rows(ranked), os.path.join(out_dir, "report"))
-    top_members = members.join(ranked.select(*detect.PATTERN_KEY), detect.PATTERN_KEY, "left_semi")
+    # the ranked side holds at most ``top`` rows, so it is broadcast
+    top_members = members.join(F.broadcast(ranked.select(*detect.PATTERN_KEY)), detect.PATTERN_KEY, "left_semi")
     breakdown = detect.breakdown_arrays(detect.pattern_breakdown(top_members))
     numbers = top_members.groupBy(*detect.PATTERN_KEY).agg(
         F.array_sort(F.collect_list("ticket_number")).alias("ticket_numbers")

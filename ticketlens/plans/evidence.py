@@ -65,7 +65,7 @@ def prompt_table(
     w = in_window(t, window)
     ranked = rank.rank_patterns(detect.detect_patterns(w), 20)
     significant = rank.significant(ranked)
-    members = detect.pattern_members(w, significant, columns=MEMBER_DETAIL)
+    members = detect.pattern_members(w, significant, columns=MEMBER_DETAIL, bounded=True)
     with_fp = cache.with_fingerprint(significant, members, model)
     misses = cache.lookup(with_fp, cache_latest(spark, data_dir), force_refresh).where(~F.col("hit"))
     misses = misses.select(*ranked.columns, F.col("fingerprint").alias("cache_key"))

@@ -55,7 +55,7 @@ def _gated(spark, data_dir, window, model, max_patterns=20, min_tickets=3, top=2
     fingerprints and member order for source tickets."""
     w = in_window(tickets(spark, data_dir), window)
     ranked = rank.rank_patterns(detect.detect_patterns(w), top)
-    members = detect.pattern_members(w, ranked, columns=("created",))
+    members = detect.pattern_members(w, ranked, columns=("created",), bounded=True)
     gate = (F.col("rank") <= max_patterns) & (F.col("ticket_count") >= min_tickets)
     significant = cache.with_fingerprint(ranked.where(gate), members, model)
     return ranked, significant, members
@@ -390,7 +390,7 @@ def recommend(
     w = in_window(store, window)
     ranked = write(rank.rank_patterns(detect.detect_patterns(w), top), "ranked")
     significant = rank.significant(ranked, max_patterns, min_tickets)
-    members = write(detect.pattern_members(w, significant, columns=MEMBER_DETAIL), "members")
+    members = write(detect.pattern_members(w, significant, columns=MEMBER_DETAIL, bounded=True), "members")
     with_fp = cache.with_fingerprint(significant, members, model)
     # the cache as it stands before this run appends anything, read once
     current = write(results.latest(), "cache_before")
