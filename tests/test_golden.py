@@ -120,3 +120,16 @@ def test_empty_window_gives_no_rows(spark, golden_dir, tmp_path):
     assert rows.collect() == []
     assert spark.read.parquet(str(tmp_path / "overview")).collect()[0].tickets == 0
     assert detection.top_patterns(spark, golden_dir, future).count() == 0
+
+
+def test_window_parameters(spark, golden_dir):
+    same = Window.starting(dt.date(2026, 4, 1), as_of=dt.date(2026, 5, 1))
+    assert same.start == AS_OF.start and same.length_days == 30
+    ranks = [r.rank for r in detection.top_patterns(spark, golden_dir, same).collect()]
+    assert sorted(ranks) == [1, 2, 3, 4, 5]
+    with pytest.raises(ValueError):
+        Window(days=30, since=dt.date(2026, 4, 1))
+    with pytest.raises(ValueError):
+        Window(days=0)
+    with pytest.raises(ValueError):
+        detection.top_patterns(spark, golden_dir, AS_OF, top=0)

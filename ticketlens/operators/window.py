@@ -46,6 +46,11 @@ class Window:
     def all_time(cls, as_of: date = DEFAULT_AS_OF) -> "Window":
         return cls(as_of=as_of, days=None, since=None)
 
+    @classmethod
+    def starting(cls, since: date, as_of: date = DEFAULT_AS_OF) -> "Window":
+        """A window from an explicit start date; history compares ``as_of - since`` days."""
+        return cls(as_of=as_of, days=None, since=since)
+
     @property
     def start(self) -> date | None:
         if self.since is not None:
