@@ -109,12 +109,12 @@ def run_import(
 ) -> DataFrame:
     """Import the export files (optionally only some import batches) into ``store``.
 
-    The classification is computed once (kept on disk; it is deterministic, so a
-    lost block is recomputed to the same rows), the added tickets are appended as
-    one committed write, and a narrow outcome log (line, raw key, outcome) is
-    written to ``run_dir/import_log``; the per-file report is read from that log.
-    Rerunning over the grown store adds nothing; a run that dies before its
-    commit leaves the store as it was.
+    The classification is computed once and kept (in memory, spilling to disk;
+    it is deterministic, so a lost block is recomputed to the same rows), the
+    added tickets are appended as one committed write, and a narrow outcome log
+    (line, raw key, outcome) is written to ``run_dir/import_log``; the per-file
+    report is read from that log. Rerunning over the grown store adds nothing; a
+    run that dies before its commit leaves the store as it was.
     """
     if batches is not None:
         files = files.where(F.col("import_batch").isin(list(batches)))
@@ -123,7 +123,7 @@ def run_import(
     classified = (
         ingest.classify(ingest.lines_in_load_order(files, rows), store.read())
         .withColumn("imported_at", F.lit(stamp).cast("timestamp"))
-        .persist(StorageLevel.DISK_ONLY)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
         added = classified.where(F.col("outcome") == ingest.ADDED).select(*ingest.STORE_COLUMNS)
