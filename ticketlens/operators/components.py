@@ -2,7 +2,9 @@
 
 Min-label propagation over the bipartite pattern-ticket graph: each round a
 ticket takes the smallest label of its patterns (at most one per detector), then
-each pattern takes the smallest label of its tickets. Both steps are
+each pattern takes the smallest label of its tickets and, by pointer jumping, the
+label of that label, so a long chain of overlapping patterns settles in a
+logarithmic number of rounds. Both steps are
 ``groupBy``/``min`` aggregates, so a pattern holding a third of all tickets
 still combines map-side; no pairwise edges are ever emitted. Labels are
 checkpointed each round to keep lineage short, and the loop stops when no
@@ -28,12 +30,16 @@ def components(edges: DataFrame, node: str = "node", item: str = "item") -> Data
     for _ in range(MAX_ROUNDS):
         item_label = links.join(labels, "node").groupBy("item").agg(F.min("label").alias("label"))
         proposed = links.join(item_label, "item").groupBy("node").agg(F.min("label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"), "label")
-            .toDF("node", "label", "previous")
-            .checkpoint()
+        stepped = labels.join(proposed, "node", "left").select(
+            "node", F.least("label", F.coalesce("proposed", "label")).alias("label"), F.col("label").alias("previous")
         )
+        # pointer jumping: also take the label of one's label, which halves chains each round
+        jumped = stepped.join(
+            stepped.select(F.col("node").alias("label"), F.col("label").alias("_of_label")), "label", "left"
+        )
+        updated = jumped.select(
+            "node", F.least("label", F.coalesce("_of_label", "label")).alias("label"), "previous"
+        ).checkpoint()
         changed = updated.where(F.col("label") != F.col("previous")).limit(1).count()
         labels = updated.select("node", "label")
         if not changed:
