@@ -71,3 +71,16 @@ def test_merge_keeps_last_copy(spark, tmp_path):
     b = _write(folder, "export_b.csv", EXPORT_B)
     merged = {r.ticket_number: r.title for r in importing.merge_csv(spark, [a, b]).collect()}
     assert len(merged) == 5 and merged["C01"] == "Third copy"
+
+
+def test_rerun_on_grown_store_adds_nothing(spark, sf_mid, tmp_path):
+    from ticketlens.sources.tables import table_path
+
+    store = AppendTable(spark, str(tmp_path / "store"), TICKETS, base=table_path(sf_mid, "tickets"))
+    files, rows = importing.export_files(spark, sf_mid), importing.export_rows(spark, sf_mid)
+    first = importing.run_import(spark, store, files, rows, str(tmp_path / "run1")).collect()
+    again = importing.run_import(spark, store, files, rows, str(tmp_path / "run2")).collect()
+    assert sum(r.new_tickets for r in first) > 0
+    assert all(r.new_tickets == 0 for r in again)
+    stored = store.read()
+    assert stored.count() == stored.select("ticket_number").distinct().count()
