@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import licenses, line_dedup, mixing, outliers, pu_quality, simhash
+from ticketlens.llm import licenses, line_dedup, mixing, outliers, pseudonyms, pu_quality, simhash, templates
 from ticketlens.llm.common import table
 
 
@@ -39,3 +39,14 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document with a classifier learned from the trusted ones."""
     judged = pu_quality.classify(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     return judged.select("doc_id", "held_out", "score", "predicted")
+
+
+def find_benchmark_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of documents and the benchmark items they hold, re-parameterised copies included."""
+    return templates.find_questions(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def pseudonymise(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
+    """All documents with personal data replaced by linked pseudonyms of the same format."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, key)
