@@ -24,7 +24,7 @@ DIGITS = "0123456789"
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 PHONE = r"(?<![0-9])(?:\+1[ .-]?)?\(?[2-9][0-9]{2}\)?[ .-]?[2-9][0-9]{2}[ .-]?[0-9]{4}(?![0-9])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
@@ -169,14 +169,14 @@ def _pseudonym(value: Column, permute: Permutation) -> Column:
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     return (
         F.when(F.contains(value, F.lit("@")), F.concat(permute.characters("email", name, LOWER, UPPER, DIGITS), F.lit("@"), host))
-        .when(whole(ACCESS_KEY), F.concat(F.lit("AKIA"), permute.characters("access", value.substr(5, 16), UPPER + DIGITS)))
+        .when(whole(ACCESS_KEY), F.concat(F.lit("AKIA"), permute.characters("access", value.substr(5, 16), UPPER, DIGITS)))
         .when(whole(ADDRESS), _address(value, permute))
         .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(value, "yyyy-MM-dd", permute))
         .when(value.rlike("^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$"), _date(value, "dd.MM.yyyy", permute))
         .when(value.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _date(value, "MM/dd/yyyy", permute))
         .when(whole(CARD), _card(value, permute))
         .when(whole(PHONE), _phone(value, permute))
-        .otherwise(permute.characters("secret", value, DIGITS + "abcdef"))
+        .otherwise(permute.characters("secret", value, DIGITS, "abcdef"))
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import licenses, line_dedup, mixing, outliers, pseudonyms, pu_quality, simhash, templates
+from ticketlens.llm import html_text, licenses, line_dedup, mixing, outliers, pseudonyms, pu_quality, simhash, templates, warc
 from ticketlens.llm.common import table
+from ticketlens.session import run_folder
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +51,22 @@ def pseudonymise(spark: SparkSession, data_dir: str, key: str = "change-me") ->
     """All documents with personal data replaced by linked pseudonyms of the same format."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, key)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives in the shared work folder and report the records read back."""
+    folder = run_folder(spark, "archives")
+    pages = table(spark, data_dir, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    warc.write_archives(pages, folder, revisit_from=0)
+    return warc.read_archives(spark, folder).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
