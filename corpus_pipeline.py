@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import line_dedup, mixing, pu_quality, simhash
+from ticketlens.llm import line_dedup, mixing, pu_quality, simhash, templates
 from ticketlens.llm.common import table
 from ticketlens.session import run_folder as new_folder
 
@@ -37,6 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return docs.join(firsts, "doc_id", "left_semi")
 
 
+def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark question."""
+    leaks = templates.find_questions(docs, table(spark, data_dir, "benchmark"))
+    return docs.join(leaks, "doc_id", "left_anti")
+
+
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents repeated so that every source meets its target weight."""
     return mixing.repeat_documents(docs, mixing.mix_sources(docs))
@@ -46,6 +52,7 @@ STAGES = [
     ("quality classifier", keep_good),
     ("line dedup", drop_repeated_lines),
     ("near-duplicate removal", drop_near_copies),
+    ("benchmark decontamination", drop_leaks),
     ("source mixing", mix),
 ]
 
