@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm import line_dedup, mixing, pu_quality, simhash, templates
-from ticketlens.llm.common import table
+from ticketlens.llm.common import table, written
 from ticketlens.session import run_folder as new_folder
 
 
@@ -34,13 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """One document, that with the smallest id, of each group of near copies."""
     groups = simhash.near_duplicates(docs, shingle=3, radius=3)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    return docs.join(firsts.hint("merge"), "doc_id", "left_semi")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
     leaks = templates.find_questions(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti")
+    return docs.join(written(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
