@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -59,3 +61,34 @@ def assert_same(df, sql: str, data_dir: str):
             f"{sum(got.values())} rows vs {sum(want.values())} expected; "
             f"unexpected {extra}; missing {missing}"
         )
+
+
+def read_reply(text):
+    """What a reply text says, read independently of the library: fields, or ``parsed`` False."""
+    body = (text or "").strip()
+    if body.startswith("```"):
+        fenced = re.fullmatch(r"```[^\n]*(?:\n(.*?))?(?:\n[^\S\n]*```)?", body, re.S)
+        body = fenced.group(1) or ""
+    try:
+        reply = json.loads(body)
+    except ValueError:
+        reply = None
+    if not isinstance(reply, dict):
+        return {"parsed": False, "truthy": bool(reply), "converted": False}
+    estimate = reply.get("estimated_monthly_tickets_prevented", 0)
+    try:
+        estimate = int(estimate)
+    except (TypeError, ValueError):
+        estimate = None
+    plain = lambda v: v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return {
+        "parsed": True,
+        "truthy": bool(reply),
+        "converted": estimate is not None,
+        "estimate": estimate,
+        "pattern_summary": plain(reply.get("pattern_summary", "")),
+        "root_cause": plain(reply.get("root_cause", "")),
+        "recommendation_type": plain(reply.get("recommendation_type", "process_change")),
+        "recommended_action": plain(reply.get("recommended_action", "")),
+        "priority": plain(reply.get("priority", "medium")),
+    }

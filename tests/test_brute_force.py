@@ -6,13 +6,13 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from ticketlens.functions.replies import decode_reply
+from tests.rows import read_reply
 from ticketlens.operators.window import Window
 from ticketlens.plans import accounts, evidence, recommending
 
 
 def _succeeded(calls):
-    return calls[(calls.status_code >= 200) & (calls.status_code <= 299) & calls.reply_text.notna()]
+    return calls[(calls.status_code >= 200) & (calls.status_code <= 299)]
 
 
 def _calls(data_dir):
@@ -31,14 +31,14 @@ def test_request_outcomes(spark, request, where):
         if good.empty:
             outcome = "call_failed"
         else:
-            d = decode_reply(good.sort_values("attempt").iloc[-1].reply_text)
+            d = read_reply(good.sort_values("attempt").iloc[-1].reply_text)
             if d["parsed"]:
                 outcome = "parsed" if d["converted"] else "bad_estimate"
             else:
                 rep = _succeeded(group[group.is_repair])
                 outcome = "unparseable"
                 if not rep.empty:
-                    r = decode_reply(rep.sort_values("attempt").iloc[-1].reply_text)
+                    r = read_reply(rep.sort_values("attempt").iloc[-1].reply_text)
                     if r["parsed"]:
                         outcome = "repaired" if r["converted"] else "bad_estimate"
         expected[rid] = (len(first), None if pd.isna(last) else int(last), outcome)
@@ -56,7 +56,7 @@ def test_decode_replies(spark, request, where):
     ok = calls[(calls.status_code >= 200) & (calls.status_code <= 299) & calls.reply_text.notna()]
     expected = {}
     for row in ok.itertuples():
-        d = decode_reply(row.reply_text)
+        d = read_reply(row.reply_text)
         expected[row.call_id] = (d["parsed"], d.get("priority"), d.get("estimate"), bool(d["parsed"] and d["converted"]))
     got = {
         r.call_id: (r.parsed, r.priority, r.estimate, r.converted)
@@ -161,13 +161,13 @@ def _parsed_reply(group):
     if first.empty:
         return None
     row = first.sort_values("attempt").iloc[-1]
-    if decode_reply(row.reply_text)["parsed"]:
+    if read_reply(row.reply_text)["parsed"]:
         return row
     repair = _succeeded(group[group.is_repair])
     if repair.empty:
         return None
     row = repair.sort_values("attempt").iloc[-1]
-    return row if decode_reply(row.reply_text)["parsed"] else None
+    return row if read_reply(row.reply_text)["parsed"] else None
 
 
 @pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
@@ -182,12 +182,12 @@ def test_cache_upsert(spark, request, where):
         key = (row.called_at, rid)
         current = fresh.get(row.cache_key)
         if current is None or key > current[0]:
-            fresh[row.cache_key] = (key, row.model, row.called_at, decode_reply(row.reply_text)["priority"])
+            fresh[row.cache_key] = (key, row.model, row.called_at, read_reply(row.reply_text)["priority"])
     cache = pd.read_parquet(os.path.join(data_dir, "recommendation_cache.parquet"))
     latest = cache.sort_values("run_seq").groupby("cache_key").tail(1)
     expected = {}
     for row in latest.itertuples():
-        d = decode_reply(row.result_json)
+        d = read_reply(row.result_json)
         expected[row.cache_key] = ("cached", row.model, row.created_at, d["priority"] if d["parsed"] else None)
     for key, (_, model, at, priority) in fresh.items():
         expected[key] = ("fresh", model, at, priority)
@@ -228,7 +228,7 @@ def test_streamed_fingerprints_match(spark, sf_mid):
     members = detect.pattern_members(t, patterns, columns=())
     streamed = {
         (r.pattern_type, r.account, r.group_key, r.model): r.fingerprint
-        for r in fingerprints(patterns, members, ["m1", "m2"], large=0).collect()
+        for r in fingerprints(patterns, members, ["m1", "m2"]).collect()
     }
     lists = defaultdict(list)
     for r in members.collect():

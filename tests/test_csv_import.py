@@ -84,3 +84,33 @@ def test_rerun_on_grown_store_adds_nothing(spark, sf_mid, tmp_path):
     assert all(r.new_tickets == 0 for r in again)
     stored = store.read()
     assert stored.count() == stored.select("ticket_number").distinct().count()
+
+
+HEADER = "Ticket Number,Title,Description,Account,Resources,Status,Created,Total Hours Worked,Billed Hours,Sub-Issue Type,Issue Type"
+
+
+def test_odd_headers_and_file_names(spark, tmp_path):
+    quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
+    with_comma = '"Contact, Name",' + HEADER
+    line = "{},Jam,{},Acme,Lee,Complete,2026-04-05 10:00:00,0,0,Jam,Printer\n"
+    for folder in ("m1", "m2"):
+        os.makedirs(tmp_path / folder)
+    paths = [
+        _write(tmp_path, "a+b 100%.csv", f"{quoted}\n" + line.format("D01", "one")),
+        _write(tmp_path, "comma.csv", f"{with_comma}\nKim," + line.format("D02", "two")),
+        _write(tmp_path / "m1", "export.csv", f"{HEADER}\n" + line.format("D03", "three")),
+        _write(tmp_path / "m2", "export.csv", f"{HEADER}\n" + line.format("D04", "four")),
+    ]
+    store = AppendTable(spark, str(tmp_path / "store"), TICKETS)
+    report = importing.import_csv(spark, [*paths, paths[0]], store, str(tmp_path / "run")).collect()
+    assert [(r.status, r.new_tickets) for r in report] == [("ok", 1)] * 4
+    stored = sorted((r.ticket_number, r.description, r.account) for r in store.read().collect())
+    assert stored == [("D01", "one", "Acme"), ("D02", "two", "Acme"), ("D03", "three", "Acme"), ("D04", "four", "Acme")]
+
+
+def test_append_after_an_attempt_that_broke_off(spark, tmp_path):
+    store = AppendTable(spark, str(tmp_path), TICKETS)
+    os.makedirs(tmp_path / "appends" / "epoch-1-dead")
+    store.append(spark.createDataFrame([], TICKETS), label="epoch-1")
+    assert store.has_part("epoch-1") and not store.has_part("epoch-2")
+    assert store.read().count() == 0

@@ -6,10 +6,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ticketlens.functions.numeric import lenient_double, round_half_even, shortest_text
-from ticketlens.functions.replies import decode_reply, decoded, unfence, unfence_column
+from ticketlens.functions.replies import decode_reply, decoded, unfence_column
 from ticketlens.functions.text import null_if_missing, primary_contact, strip_space
 from ticketlens.functions.timeparse import lenient_timestamp
-from ticketlens.operators.inference import ModelCallError, call_with_retries
+from ticketlens.operators.inference import call_model, ModelCallError, call_with_retries
 
 
 @settings(max_examples=30, deadline=None)
@@ -63,8 +63,6 @@ def test_reply_decoding_rules():
     # made-up model replies
     bare = json.dumps({"priority": "high", "estimated_monthly_tickets_prevented": 4})
     assert decode_reply(bare)["estimate"] == 4
-    assert decode_reply("```json\n" + bare + "\n```")["parsed"]
-    assert decode_reply("```\n" + bare)["parsed"]
     assert not decode_reply("Sure:\n" + bare)["parsed"]
     assert not decode_reply("```" + bare + "```")["parsed"]
     assert not decode_reply(bare + " trailing")["parsed"]
@@ -81,12 +79,36 @@ def test_reply_decoding_rules():
     assert decode_reply(json.dumps({"priority": 1}))["priority"] == "1"
 
 
-def test_unfence_column_matches_python(spark):
+def test_odd_replies_keep_the_others_going(spark):
+    # made-up model replies: half a surrogate pair, endless integers, constants that JSON lacks
+    key = "estimated_monthly_tickets_prevented"
+    texts = [
+        '{"root_cause": "x\\ud800y"}', '{"%s": "%s"}' % (key, "9" * 5000), '{"%s": %s}' % (key, "9" * 5000),
+        '{"%s": NaN}' % key, '{"%s": 5}' % key, None,
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", decoded("t").alias("d")).orderBy("n")
+    got = [(r.d.parsed, r.d.converted, r.d.estimate) for r in df.collect()]
+    assert got == [(True, True, 0), (True, False, None), (True, False, None), (False, False, None), (True, True, 5), (None, None, None)]
+    assert df.first().d.root_cause == "x\ufffdy"
+
+
+def test_fences_come_off(spark):
     texts = ["  ```json\n{\"a\": 1}\n```  ", "```\n{}", "```{}```", "plain", "```\r\nx\r\n```"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in df.select(unfence_column("t")).collect()] == [unfence(t) for t in texts]
-    flags = [r[0] for r in df.select(decoded("t")["parsed"]).collect()]
-    assert flags == [True, True, False, False, False]
+    assert [r[0] for r in df.select(unfence_column("t")).collect()] == ['{"a": 1}', "{}", "", "plain", "x"]
+    assert [r[0] for r in df.select(decoded("t")["parsed"]).collect()] == [True, True, False, False, False]
+    assert [r[0] for r in df.select(decoded("t", fenced=False)["parsed"]).collect()] == [False] * 5
+
+
+def test_a_fault_of_the_model_function_costs_one_prompt(spark):
+    def model(system, prompt, temperature, max_tokens):
+        return {"good": "fine"}[prompt]
+
+    prompts = spark.createDataFrame([("good",), ("bad",)], "prompt string")
+    rows = {r.prompt: r for r in call_model(prompts, model, None, concurrency=1).collect()}
+    assert rows["good"].reply == "fine"
+    assert (rows["bad"].reply, rows["bad"].attempts) == (None, 1)
+    assert "KeyError" in rows["bad"].error
 
 
 def test_retry_rules():

@@ -8,8 +8,8 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from ticketlens.functions.replies import decode_reply
 from ticketlens.plans import accounts, approx, detection, recommending
+from tests.rows import read_reply
 from tests.test_brute_force import _calls, _parsed_reply, _succeeded
 
 
@@ -70,7 +70,7 @@ def _typed_results(data_dir):
         row = _parsed_reply(group)
         if row is None:
             continue
-        d = decode_reply(row.reply_text)
+        d = read_reply(row.reply_text)
         if d["converted"]:
             out[rid] = (d["priority"], d["recommendation_type"], d["estimate"], row.cache_key)
     return out
@@ -97,7 +97,7 @@ def test_recommendation_report(spark, request, where):
     latest = cache.sort_values("run_seq").groupby("cache_key").tail(1)
     rows = []
     for r in latest.itertuples():
-        d = decode_reply(r.result_json)
+        d = read_reply(r.result_json)
         if d["parsed"] and d["converted"]:
             rows.append((r.cache_key, d["priority"], d["recommendation_type"], d["estimate"], list(r.ticket_numbers)))
     rows.sort(key=lambda x: ({"high": 0, "low": 2}.get(x[1], 1), -x[3], x[0]))
@@ -150,7 +150,7 @@ def test_run_summary(spark, request, where):
         row = _parsed_reply(group)
         if row is None:
             continue
-        d = decode_reply(row.reply_text)
+        d = read_reply(row.reply_text)
         if not d["converted"]:
             continue
         key = (row.called_at, rid)
@@ -161,7 +161,7 @@ def test_run_summary(spark, request, where):
     fresh_misses = [r for r in misses if r.cache_key in fresh]
     impact = 0
     for r in hits:
-        d = decode_reply(latest[r.cache_key])
+        d = read_reply(latest[r.cache_key])
         if d["parsed"] and d["converted"]:
             impact += d["estimate"]
     impact += sum(fresh[r.cache_key][1] for r in fresh_misses)

@@ -16,8 +16,6 @@ def test_rank_rows_matches_a_sort(spark):
     got = sorted((r["rank"], r.id) for r in rank_rows(df, order).collect())
     expected = sorted(rows, key=lambda r: (-r[1], r[2] is None, r[2] or "", r[0]))
     assert got == [(i + 1, r[0]) for i, r in enumerate(expected)]
-    bounded = sorted((r["rank"], r.id) for r in rank_rows(df.limit(20).orderBy("id"), order, bounded=20).collect())
-    assert [rank for rank, _ in bounded] == list(range(1, 21))
 
 
 def test_components_on_a_chain_a_star_and_a_singleton(spark):

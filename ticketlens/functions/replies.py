@@ -31,6 +31,7 @@ TEXT_DEFAULTS = {
 ESTIMATE_KEY = "estimated_monthly_tickets_prevented"
 FENCE = "```"
 _INTEGER_TEXT = re.compile(r"\s*[+-]?[0-9]+\s*")
+LONGEST_INTEGER = 1000
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 DECODED = T.StructType(
@@ -57,22 +58,12 @@ RECOMMENDATION_FIELDS = [
 ]
 
 
-def unfence(text: str) -> str:
-    """Strip white space, then drop a leading Markdown fence line and a bare closing fence."""
-    raw = text.strip()
-    if raw.startswith(FENCE):
-        lines = raw.splitlines()
-        keep = lines[1:-1] if lines and lines[-1].strip() == FENCE else lines[1:]
-        raw = "\n".join(keep)
-    return raw
-
-
 # Line breaks Python's str.splitlines honours.
 _LINE_BREAK = r"\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x{85}\x{2028}\x{2029}]"
 
 
 def unfence_column(text: Column | str) -> Column:
-    """Column form of :func:`unfence`, evaluated in the JVM."""
+    """The text without outer white space, a leading Markdown fence line and a bare closing fence."""
     raw = strip_space(F.col(text) if isinstance(text, str) else text)
     lines = F.split(raw, _LINE_BREAK, -1)
     last_bare = strip_space(F.element_at(lines, -1)) == F.lit(FENCE)
@@ -86,9 +77,20 @@ def _text(obj: dict, key: str):
     if key not in obj:
         return TEXT_DEFAULTS[key]
     value = obj[key]
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    # half of a surrogate pair has no UTF-8 form
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _integer(digits: str) -> int | float:
+    """A JSON integer; one too long for any estimate counts as infinite."""
+    return int(digits) if len(digits) <= LONGEST_INTEGER else math.inf
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
 
 
 def _estimate(obj: dict) -> int | None:
@@ -104,7 +106,7 @@ def _estimate(obj: dict) -> int | None:
         if not math.isfinite(value):
             return None
         number = int(value)
-    elif isinstance(value, str) and _INTEGER_TEXT.fullmatch(value):
+    elif isinstance(value, str) and len(value) <= LONGEST_INTEGER and _INTEGER_TEXT.fullmatch(value):
         number = int(value.strip())
     else:
         return None
@@ -112,11 +114,11 @@ def _estimate(obj: dict) -> int | None:
 
 
 def decode_reply(text: str | None) -> dict | None:
-    """Decode one reply text; None for a null text."""
+    """Decode one JSON text; None for a null text."""
     if text is None:
         return None
     try:
-        value = json.loads(unfence(text))
+        value = json.loads(text, parse_int=_integer, parse_constant=_no_constant)
     except (ValueError, RecursionError):
         return {"parsed": False, "truthy": False, "converted": False}
     if not isinstance(value, dict):
@@ -145,10 +147,12 @@ def _decode_batch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(columns)
 
 
-def decoded(text: Column | str) -> Column:
+def decoded(text: Column | str, fenced: bool = True) -> Column:
     """Struct of ``parsed``, ``truthy``, the six recommendation fields and ``converted``.
 
     Fields are null when the text is not a JSON object; ``estimate`` is null and
     ``converted`` false when the estimate cannot be read as an integer.
+    With ``fenced`` a Markdown fence around the object is taken off first.
     """
-    return _decode_batch(F.col(text) if isinstance(text, str) else text)
+    text = F.col(text) if isinstance(text, str) else text
+    return _decode_batch(unfence_column(text) if fenced else text)

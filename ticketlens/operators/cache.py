@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.replies import RECOMMENDATION_FIELDS, decoded
 from ticketlens.operators.calls import priority_order
 from ticketlens.operators.detect import PATTERN_KEY
-from ticketlens.operators.fingerprint import LARGE_PATTERN, fingerprints
+from ticketlens.operators.fingerprint import fingerprints
 from ticketlens.operators.ordering import rank_rows
 
 DEFAULT_MODEL = "assist-large-2025-11"
@@ -44,16 +44,16 @@ def member_lists(members: DataFrame) -> DataFrame:
 
 
 def with_fingerprint(
-    patterns: DataFrame, members: DataFrame, model: str = DEFAULT_MODEL, large: int = LARGE_PATTERN
+    patterns: DataFrame, members: DataFrame, model: str = DEFAULT_MODEL
 ) -> DataFrame:
     """Patterns with their ``fingerprint`` for ``model`` (see :mod:`ticketlens.operators.fingerprint`)."""
-    fps = fingerprints(patterns, members, [model], large).select(*PATTERN_KEY, "fingerprint")
+    fps = fingerprints(patterns, members, [model]).select(*PATTERN_KEY, "fingerprint")
     return patterns.join(fps, PATTERN_KEY)
 
 
 def typed_result(result_json: Column | str) -> Column:
     """Decoded cache result (struct, see :func:`ticketlens.functions.replies.decoded`)."""
-    return decoded(result_json)
+    return decoded(result_json, fenced=False)
 
 
 def lookup(candidates: DataFrame, current: DataFrame, force_refresh: bool = False) -> DataFrame:

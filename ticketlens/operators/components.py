@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from ticketlens.session import checkpoint_root
 
-MAX_ROUNDS = 1000
-
 
 def components(edges: DataFrame, node: str = "node", item: str = "item") -> DataFrame:
     """``(node, component)`` for every node of ``edges(node, item)``; the component
@@ -27,7 +25,7 @@ def components(edges: DataFrame, node: str = "node", item: str = "item") -> Data
     checkpoint_root(edges.sparkSession)
     links = edges.select(F.col(node).alias("node"), F.col(item).alias("item")).distinct().checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:  # labels only ever decrease
         item_label = links.join(labels, "node").groupBy("item").agg(F.min("label").alias("label"))
         proposed = links.join(item_label, "item").groupBy("node").agg(F.min("label").alias("proposed"))
         stepped = labels.join(proposed, "node", "left").select(
@@ -44,4 +42,3 @@ def components(edges: DataFrame, node: str = "node", item: str = "item") -> Data
         labels = updated.select("node", "label")
         if not changed:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("component labels did not settle")

@@ -119,7 +119,9 @@ def _min_size_ok(min_size: Mapping[str, int]) -> Column:
 
 
 def cluster_statistics(keyed: DataFrame, totals: DataFrame, min_size: Mapping[str, int]) -> DataFrame:
-    """Size, contact spread, age, weekly rate and account share of every kept cluster."""
+    """Size, contact spread, age, weekly rate and account share of every kept cluster.
+
+    A cluster without any dated ticket has neither an age nor a rate."""
     grouped = keyed.groupBy(*PATTERN_KEY).agg(
         F.count(F.lit(1)).alias("ticket_count"),
         F.count_distinct("resources").alias("unique_contacts"),
@@ -144,7 +146,9 @@ def cluster_statistics(keyed: DataFrame, totals: DataFrame, min_size: Mapping[st
             "ticket_count",
             "unique_contacts",
             "cluster_age_days",
-            round_half_even(F.col("ticket_count").cast("double") / weeks, 2).alias("recurrence_rate"),
+            F.when(
+                F.col("cluster_age_days").isNotNull(), round_half_even(F.col("ticket_count").cast("double") / weeks, 2)
+            ).alias("recurrence_rate"),
             round_half_even(share, 3).alias("account_noise_ratio"),
         )
     )
@@ -170,20 +174,13 @@ def pattern_members(
     patterns: DataFrame,
     columns: Iterable[str] = ("created", "sub_issue_type", "issue_type"),
     detectors: Iterable[str] = DETECTORS,
-    bounded: bool = False,
 ) -> DataFrame:
     """Member tickets of each pattern: the pattern key, ``ticket_number`` and ``columns``.
 
-    A semi-join on the pattern key; AQE splits a hot key's partition on the big side.
-    ``bounded`` is for callers whose patterns are cut by a parameter (the ranked
-    top N): that side is broadcast, so the exploded window is never shuffled.
-    """
+    A semi-join on the pattern key; AQE splits a hot key's partition on the big side.    """
     columns = [c for c in columns if c not in ("ticket_number",)]
     keyed = keyed_members(window_tickets, detectors, extra=columns)
-    keys = patterns.select(*PATTERN_KEY)
-    if bounded:
-        keys = F.broadcast(keys)
-    return keyed.join(keys, PATTERN_KEY, "left_semi").select(*PATTERN_KEY, "ticket_number", *columns)
+    return keyed.join(patterns.select(*PATTERN_KEY), PATTERN_KEY, "left_semi").select(*PATTERN_KEY, "ticket_number", *columns)
 
 
 def pattern_breakdown(members: DataFrame) -> DataFrame:

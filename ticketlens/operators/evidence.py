@@ -13,6 +13,8 @@ ordered. That is exact: at most ``s`` of the top ``k`` are firsts, so the top
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,77 +84,38 @@ def evidence_lines(sample: DataFrame, members: DataFrame, patterns: DataFrame) -
     )
 
 
+#: What a reply holds: the choices of a field, or its kind.
+REPLY_FIELDS = {
+    "pattern_summary": "text",
+    "root_cause": "text",
+    "recommendation_type": ["automation", "training", "process_change", "sales_opportunity"],
+    "recommended_action": "text",
+    "estimated_monthly_tickets_prevented": "integer",
+    "priority": ["high", "medium", "low"],
+}
 SYSTEM_PROMPT = (
-    "You review clusters of IT support tickets for a managed service provider and propose one "
-    "proactive change that would stop the cluster from recurring: an automation, user training, "
-    "a process change, or a sales opportunity. Name concrete ticket numbers and symptoms. Hour "
-    "logs are unreliable, so estimate avoided tickets, not saved hours."
-)
-
-REPLY_SCHEMA = (
-    "Answer with one JSON object and nothing else, using these keys:\n"
-    '  "pattern_summary": one or two sentences describing the pattern,\n'
-    '  "root_cause": what drives these tickets,\n'
-    '  "recommendation_type": one of automation, training, process_change, sales_opportunity,\n'
-    '  "recommended_action": the concrete next step,\n'
-    '  "estimated_monthly_tickets_prevented": an integer,\n'
-    '  "priority": one of high, medium, low'
+    "The user sends facts about a group of support tickets as JSON. Say how to prevent such tickets. "
+    f"Reply with JSON in this form, lists being choices: {json.dumps(REPLY_FIELDS)}"
 )
 
 
 def evidence_block(lines: DataFrame) -> DataFrame:
-    """Per pattern: the sampled evidence lines as one text block, in pick order."""
-    line = F.concat(
-        F.lit("  ["), F.col("ticket_number"), F.lit("] "), F.col("title"), F.lit(" | "),
-        F.col("issue_type"), F.lit(" / "), F.col("sub_issue_type"), F.lit(" | "), F.col("excerpt"),
-    )
+    """Per pattern: its sampled tickets as one array, in pick order."""
+    ticket = F.struct("pick", "ticket_number", "title", "issue_type", "sub_issue_type", "excerpt")
     return lines.groupBy(*PATTERN_KEY).agg(
         F.first("shown").alias("shown"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("pick", line.alias("line")))), lambda s: s["line"]),
-            "\n",
-        ).alias("evidence"),
+        F.transform(F.array_sort(F.collect_list(ticket)), lambda t: t.dropFields("pick")).alias("evidence"),
     )
 
 
 def prompt_text(rows: DataFrame) -> Column:
-    """The user prompt for one pattern row carrying statistics, ``breakdown``,
-    optional history columns and the ``evidence`` block; absent sections are skipped."""
-    share = shortest_text(round_half_even(F.col("account_noise_ratio") * F.lit(100.0), 1))
-    breakdown = F.to_json(
-        F.map_from_entries(F.transform("breakdown", lambda b: F.struct(b["label"], b["n"])))
-    )
-    cols = set(rows.columns)
-    history = None
-    if "trend_label" in cols:
-        history = F.when(
-            F.col("all_time_count").isNotNull(),
-            F.concat(
-                F.lit("Store history:\n  tickets ever: "), F.col("all_time_count").cast("string"),
-                F.lit("\n  first seen: "), F.coalesce(F.col("first_seen").cast("string"), F.lit("unknown")),
-                F.lit("\n  trend: "), F.col("trend_label"),
-            ),
-        )
-    sections = [
-        F.lit("Recommend one preventive action for this cluster of support tickets."),
-        F.concat(F.lit("Pattern type: "), F.col("pattern_type")),
-        F.concat(F.lit("Account: "), F.col("account")),
-        F.concat(F.lit("Issue type: "), F.col("issue_type")),
-        F.concat(
-            F.lit("Tickets in the window: "), F.col("ticket_count").cast("string"),
-            F.lit(" ("), share, F.lit("% of the account's tickets)"),
-        ),
-        F.concat(F.lit("Distinct resource lists: "), F.col("unique_contacts").cast("string")),
-        F.concat(F.lit("Rate: about "), shortest_text("recurrence_rate"), F.lit(" tickets per week")),
-        F.concat(F.lit("Breakdown: "), breakdown),
-        F.when(F.col("contact").isNotNull(), F.concat(F.lit("Primary technician: "), F.col("contact"))),
-        F.when(
-            F.col("cluster_age_days") > 0,
-            F.concat(F.lit("Span: "), F.col("cluster_age_days").cast("string"), F.lit(" days from first to last ticket")),
-        ),
-        F.when(F.col("burst_date").isNotNull(), F.concat(F.lit("Burst day: "), F.col("burst_date").cast("string"))),
-        history,
-        F.concat(F.lit("Sample ("), F.col("shown"), F.lit(" tickets):\n"), F.col("evidence")),
-        F.lit(REPLY_SCHEMA),
-    ]
-    return F.concat_ws("\n", *[s for s in sections if s is not None])
+    """A pattern's facts as one JSON document; facts that a pattern lacks are left out."""
+    facts = {
+        "pattern": ["pattern_type", "account", "issue_type", "contact", "burst_date"],
+        "size": ["ticket_count", "account_noise_ratio", "unique_contacts", "recurrence_rate", "cluster_age_days"],
+        "history": ["all_time_count", "first_seen", "trend_label"],
+        "sample": ["shown", "evidence"],
+    }
+    groups = [F.struct(*[c for c in names if c in rows.columns]).alias(name) for name, names in facts.items() if set(names) & set(rows.columns)]
+    breakdown = F.map_from_entries(F.transform("breakdown", lambda b: F.struct(b["label"], b["n"])))
+    return F.to_json(F.struct(*groups, breakdown.alias("breakdown")))

@@ -1,18 +1,11 @@
 """Content fingerprints of patterns: SHA-256 of ``type|account|issue|T|model`` where
 ``T`` is the members' ticket numbers sorted by code point and joined by ``,``.
 
-SHA-256 is sequential, so a pattern's whole sorted member list has to pass
-through one hasher. Two paths give identical digests:
-
-* patterns up to ``large`` members collect their ticket numbers into one array
-  and hash it with the built-in ``sha2`` (fast, in the JVM);
-* larger patterns never materialise the list: their members are
-  range-partitioned by pattern, sorted within the partition by ticket number,
-  and streamed through an incremental hasher in ``mapInPandas``, so memory stays
-  at one Arrow batch however large a cluster grows.
-
-Digests for several model names come from one pass: the hasher state before the
-``|model`` suffix is copied once per model.
+SHA-256 is sequential, so a pattern's sorted members pass through one hasher. They are
+dealt out by pattern, sorted within the partition and streamed: per Arrow batch, each
+pattern's ticket numbers are joined and fed to its hasher at once, so memory stays at
+one batch however large a pattern grows. Digests for several model names come from one
+pass: the hasher before the ``|model`` suffix is copied once per model.
 """
 
 from __future__ import annotations
@@ -22,13 +15,10 @@ from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.operators.detect import PATTERN_KEY
 
-LARGE_PATTERN = 50_000
-
 OUTPUT = T.StructType(
     [
         T.StructField("pattern_type", T.StringType()),
@@ -40,24 +30,6 @@ OUTPUT = T.StructType(
 )
 
 
-def _collected(sized: DataFrame, models: list[str]) -> DataFrame:
-    grouped = sized.groupBy(*PATTERN_KEY, "issue_type").agg(
-        F.array_join(F.array_sort(F.collect_list("ticket_number")), ",").alias("_t")
-    )
-    per_model = F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("model"),
-                F.sha2(F.concat_ws("|", "pattern_type", "account", "issue_type", "_t", F.lit(m)), 256).alias("fp"),
-            )
-            for m in models
-        ]
-    )
-    return grouped.select(*PATTERN_KEY, F.explode(per_model).alias("_m")).select(
-        *PATTERN_KEY, F.col("_m.model").alias("model"), F.col("_m.fp").alias("fingerprint")
-    )
-
-
 def _hash_stream(models: list[str]):
     suffixes = [(m, ("|" + m).encode("utf-8")) for m in models]
 
@@ -70,53 +42,38 @@ def _hash_stream(models: list[str]):
         return rows
 
     def run(batches):
-        current, hasher, first = None, None, True
+        current, hasher = None, None
         for pdf in batches:
             done = []
-            for ptype, account, group, issue, number in zip(
-                pdf["pattern_type"], pdf["account"], pdf["group_key"], pdf["issue_type"], pdf["ticket_number"]
-            ):
-                key = (ptype, account, group)
-                if key != current:
-                    if current is not None:
-                        done.extend(digests(current, hasher))
-                    current, first = key, True
-                    hasher = hashlib.sha256(f"{ptype}|{account}|{issue}|".encode("utf-8"))
-                if not first:
-                    hasher.update(b",")
-                hasher.update(number.encode("utf-8"))
-                first = False
-            if done:
-                yield pd.DataFrame(done, columns=OUTPUT.fieldNames())
+            for key, rows in pdf.groupby([*PATTERN_KEY, "issue_type"], sort=False):
+                numbers = ",".join(rows["ticket_number"]).encode("utf-8")
+                if key == current:
+                    hasher.update(b"," + numbers)
+                    continue
+                if current is not None:
+                    done.extend(digests(current[:3], hasher))
+                ptype, account, _, issue = current = key
+                hasher = hashlib.sha256(f"{ptype}|{account}|{issue}|".encode("utf-8") + numbers)
+            yield pd.DataFrame(done, columns=OUTPUT.fieldNames())
         if current is not None:
-            yield pd.DataFrame(digests(current, hasher), columns=OUTPUT.fieldNames())
+            yield pd.DataFrame(digests(current[:3], hasher), columns=OUTPUT.fieldNames())
 
     return run
 
 
-def _streamed(sized: DataFrame, models: list[str]) -> DataFrame:
-    ordered = (
-        sized.select(*PATTERN_KEY, "issue_type", "ticket_number")
-        .repartition(*PATTERN_KEY)
-        .sortWithinPartitions(*PATTERN_KEY, "ticket_number")
-    )
-    return ordered.mapInPandas(_hash_stream(models), OUTPUT)
-
-
-def fingerprints(
-    patterns: DataFrame, members: DataFrame, models: Iterable[str], large: int = LARGE_PATTERN
-) -> DataFrame:
+def fingerprints(patterns: DataFrame, members: DataFrame, models: Iterable[str]) -> DataFrame:
     """``(pattern key, model, fingerprint)`` for every pattern and model.
 
-    ``patterns`` needs the pattern key, ``issue_type`` and ``ticket_count``;
-    ``members`` the pattern key and ``ticket_number``.
+    ``patterns`` needs the pattern key and ``issue_type``; ``members`` the pattern key
+    and ``ticket_number``.
     """
     models = list(dict.fromkeys(models))
     if not models:
         raise ValueError("at least one model name is needed")
-    sized = members.select(*PATTERN_KEY, "ticket_number").join(
-        patterns.select(*PATTERN_KEY, "issue_type", "ticket_count"), PATTERN_KEY
+    ordered = (
+        members.select(*PATTERN_KEY, "ticket_number")
+        .join(patterns.select(*PATTERN_KEY, "issue_type"), PATTERN_KEY)
+        .repartition(*PATTERN_KEY)
+        .sortWithinPartitions(*PATTERN_KEY, "ticket_number")
     )
-    small = _collected(sized.where(F.col("ticket_count") <= large), models)
-    big = _streamed(sized.where(F.col("ticket_count") > large), models)
-    return small.unionByName(big)
+    return ordered.mapInPandas(_hash_stream(models), OUTPUT)

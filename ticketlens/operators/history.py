@@ -96,13 +96,12 @@ def history_if_windowed(
 
     ``accounts`` (a small DataFrame with an ``account`` column, such as the few
     patterns a run prompts for) limits the history to those accounts' tickets, so
-    a run aggregates a handful of scopes instead of the whole store. Pass it only
-    when its size is bounded: it is broadcast.
+    a run aggregates a handful of scopes instead of the whole store.
     """
     if window.start is None:
         return None
     if accounts is not None:
-        tickets = tickets.join(F.broadcast(accounts.select("account").distinct()), "account", "left_semi")
+        tickets = tickets.join(accounts.select("account").distinct(), "account", "left_semi")
     return history(tickets, window)
 
 

@@ -48,8 +48,8 @@ class ModelCallError(Exception):
 
 
 def backoff_seconds(attempt: int) -> float:
-    """Sleep after failed attempt ``attempt`` (1-based): 2, 4, 8 ... seconds."""
-    return float(2**attempt)
+    """Sleep after failed attempt ``attempt`` (1-based): 1, 2, 4 ... seconds."""
+    return float(2 ** (attempt - 1))
 
 
 CALL_FIELDS = [
@@ -81,6 +81,8 @@ def call_with_retries(
                 return None, exc.status, attempt, last_error
         except (OSError, TimeoutError) as exc:
             last_status, last_error = None, str(exc) or type(exc).__name__
+        except Exception as exc:  # a fault of the model function costs its own prompt only
+            return None, None, attempt, f"{type(exc).__name__}: {exc}"
         if attempt < max_attempts:
             sleep(backoff(attempt))
     return None, last_status, max_attempts, last_error

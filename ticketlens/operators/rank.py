@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.operators.detect import detector_order
+from ticketlens.operators.ordering import rank_rows
 
 
 def _number(rows: DataFrame, order: list[Column]) -> DataFrame:
@@ -48,16 +49,19 @@ def pattern_order() -> list[Column]:
     ]
 
 
-def rank_patterns(patterns: DataFrame, top: int = 20) -> DataFrame:
+def rank_patterns(patterns: DataFrame, top: int | None = 20) -> DataFrame:
     """The first ``top`` patterns by size, then contact spread; ties go by detector
-    order (recurring, repeat, burst), account and group key."""
+    order (recurring, repeat, burst), account and group key. ``None`` ranks them all."""
+    if top is None:
+        return rank_rows(patterns, pattern_order())
     if top <= 0:
         raise ValueError("top must be positive")
     cut = patterns.orderBy(*pattern_order()).limit(top)
     return _number(cut, pattern_order())
 
 
-def significant(ranked: DataFrame, max_patterns: int = 20, min_tickets: int = 3) -> DataFrame:
+def significant(ranked: DataFrame, max_patterns: int | None = 20, min_tickets: int = 3) -> DataFrame:
     """Of the ranked patterns, those within the first ``max_patterns`` with at least
     ``min_tickets`` tickets; ranks keep their gaps."""
-    return ranked.where((F.col("rank") <= max_patterns) & (F.col("ticket_count") >= min_tickets))
+    large = ranked.where(F.col("ticket_count") >= min_tickets)
+    return large if max_patterns is None else large.where(F.col("rank") <= max_patterns)

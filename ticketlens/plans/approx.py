@@ -2,8 +2,7 @@
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1% target
 standard error, so the state per group is a few kilobytes however many rows it
-sees; groups the sketch finds small are recounted exactly (see
-:func:`approx_unique_contacts`). Heavy-hitter shares need no sketch: the number of accounts or issue types
+sees. Heavy-hitter shares need no sketch: the number of accounts or issue types
 is tiny next to the row count, and a ``groupBy`` with map-side partial
 aggregation yields exact shares for the price of one small shuffle, so the
 reported estimate carries zero error and the 1%-3% band is cut at 2%.
@@ -19,6 +18,7 @@ from ticketlens.operators.window import Window
 from ticketlens.plans.detection import STANDARD, tickets, window_tickets
 
 RELATIVE_SD = 0.01
+SKETCH_BITS = 14
 REPORT_SHARE = 0.02
 
 
@@ -51,43 +51,21 @@ def approx_top_issue_types(
     return _heavy(window_tickets(spark, data_dir, window), "issue_type", min_share)
 
 
-EXACT_BELOW = 1_000
+def approx_unique_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time patterns with an estimate of distinct resource lists, at most their size.
 
-
-def approx_unique_contacts(spark: SparkSession, data_dir: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """All-time patterns with an estimate of distinct resource lists, capped by size.
-
-    The sketch's error is relative to the true count, but tiny sets can lose a
-    value to a register collision (one in four is 25%). So groups whose sketch
-    estimate is below ``exact_below`` are recounted exactly, which is cheap
-    precisely because they hold few distinct values: a two-level distinct
-    aggregate over just those groups that combines map-side even for hot keys.
-    Larger groups keep the sketch, whose 1% standard error sits far inside 5%.
+    One sketch serves every pattern: it lists small sets exactly and turns into
+    registers as a set grows, with a standard error under 1%.
     """
-    t = tickets(spark, data_dir)
-    keyed = detect.keyed_members(t)
+    keyed = detect.keyed_members(tickets(spark, data_dir))
+    named = F.concat(F.lit("="), "resources")  # the sketch passes over empty strings
     grouped = keyed.groupBy(*detect.PATTERN_KEY).agg(
         F.count(F.lit(1)).alias("ticket_count"),
-        F.approx_count_distinct("resources", RELATIVE_SD).alias("_est"),
-    )
-    sizes = detect.MIN_SIZE
-    kept = grouped.where(
-        F.when(F.col("pattern_type") == detect.BURST, F.col("ticket_count") >= sizes[detect.BURST])
-        .when(F.col("pattern_type") == detect.REPEAT, F.col("ticket_count") >= sizes[detect.REPEAT])
-        .otherwise(F.col("ticket_count") >= sizes[detect.RECURRING])
-    )
-    small = kept.where(F.col("_est") < exact_below).select(*detect.PATTERN_KEY)
-    exact = (
-        keyed.join(small, detect.PATTERN_KEY, "left_semi")
-        .select(*detect.PATTERN_KEY, "resources")
-        .distinct()
-        .groupBy(*detect.PATTERN_KEY)
-        .agg(F.count(F.lit(1)).alias("_exact"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(named, SKETCH_BITS)).alias("_estimate"),
     )
-    return kept.join(exact, detect.PATTERN_KEY, "left").select(
+    sizes = F.create_map(*[F.lit(x) for pair in detect.MIN_SIZE.items() for x in pair])
+    return grouped.where(F.col("ticket_count") >= sizes[F.col("pattern_type")]).select(
         *detect.PATTERN_KEY,
         "ticket_count",
-        F.least(F.coalesce(F.col("_exact"), F.col("_est")), F.col("ticket_count")).cast("double").alias(
-            "contacts_estimate"
-        ),
+        F.least("_estimate", "ticket_count").cast("double").alias("contacts_estimate"),
     )

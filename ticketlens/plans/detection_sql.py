@@ -62,8 +62,9 @@ def patterns(source: str) -> str:
             CASE WHEN g.pattern_type = 'repeat_contact' THEN g.group_key END AS contact,
             CASE WHEN g.pattern_type = 'same_day_burst' THEN CAST(g.group_key AS DATE) END AS burst_date,
             g.ticket_count, g.unique_contacts, g.age AS cluster_age_days,
-            printf('%.2f', g.ticket_count::DOUBLE / (greatest(g.age, 1)::DOUBLE / 7::DOUBLE))::DOUBLE
-              AS recurrence_rate,
+            CASE WHEN g.age IS NOT NULL
+                 THEN printf('%.2f', g.ticket_count::DOUBLE / (greatest(g.age, 1)::DOUBLE / 7::DOUBLE))::DOUBLE
+            END AS recurrence_rate,
             printf('%.3f', g.ticket_count::DOUBLE / greatest(t.n, 1)::DOUBLE)::DOUBLE AS account_noise_ratio
        FROM (SELECT pattern_type, account, group_key, count(*) AS ticket_count,
                     count(DISTINCT resources) AS unique_contacts,

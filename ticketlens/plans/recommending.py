@@ -55,7 +55,7 @@ def _gated(spark, data_dir, window, model, max_patterns=20, min_tickets=3, top=2
     fingerprints and member order for source tickets."""
     w = in_window(tickets(spark, data_dir), window)
     ranked = rank.rank_patterns(detect.detect_patterns(w), top)
-    members = detect.pattern_members(w, ranked, columns=("created",), bounded=True)
+    members = detect.pattern_members(w, ranked, columns=("created",))
     gate = (F.col("rank") <= max_patterns) & (F.col("ticket_count") >= min_tickets)
     significant = cache.with_fingerprint(ranked.where(gate), members, model)
     return ranked, significant, members
@@ -209,12 +209,11 @@ class ResultCache:
         self.clears.append(marker)
         return held
 
-    def append(self, rows: DataFrame, bounded: int | None = None) -> str:
-        """Append fresh rows (without run_seq), numbered after every existing entry;
-        ``bounded`` as in :func:`ticketlens.operators.ordering.rank_rows`."""
+    def append(self, rows: DataFrame) -> str:
+        """Append fresh rows (without run_seq), numbered after every existing entry."""
         base = self.max_run_seq().select("m").scalar()
         order = [F.col("created_at").asc(), F.col("_order").asc()]
-        numbered = rank_rows(rows, order, name="_n", bounded=bounded).withColumn("run_seq", base + F.col("_n"))
+        numbered = rank_rows(rows, order, name="_n").withColumn("run_seq", base + F.col("_n"))
         return self.entries.append(numbered.drop("_n", "_order"))
 
 
@@ -247,20 +246,12 @@ def upsert(spark: SparkSession, store: ResultCache, outcomes: DataFrame) -> Data
     fresh = fresh_results(outcomes)
     current = store.latest()
     known = current.select("cache_key", "pattern_type", "account", "issue_type", "ticket_numbers")
-    result = F.to_json(
-        F.struct(
-            *[F.col(f"result_{f}").alias(f) for f in RECOMMENDATION_FIELDS if f != "estimate"],
-            F.col("result_estimate").alias("estimated_monthly_tickets_prevented"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
     rows = fresh.join(known, "cache_key", "left").select(
         "cache_key",
-        "pattern_type",
-        "account",
-        "issue_type",
-        "ticket_numbers",
-        result.alias("result_json"),
+        # a key new to the cache has no scope on record
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("pattern_type", "account", "issue_type")],
+        F.coalesce("ticket_numbers", F.array().cast("array<string>")).alias("ticket_numbers"),
+        F.col("result_json"),
         "model",
         F.col("result_called_at").alias("created_at"),
         F.col("request_id").alias("_order"),
@@ -390,7 +381,7 @@ def recommend(
     w = in_window(store, window)
     ranked = write(rank.rank_patterns(detect.detect_patterns(w), top), "ranked")
     significant = rank.significant(ranked, max_patterns, min_tickets)
-    members = write(detect.pattern_members(w, significant, columns=MEMBER_DETAIL, bounded=True), "members")
+    members = write(detect.pattern_members(w, significant, columns=MEMBER_DETAIL), "members")
     with_fp = cache.with_fingerprint(significant, members, model)
     # the cache as it stands before this run appends anything, read once
     current = write(results.latest(), "cache_before")
@@ -453,7 +444,7 @@ def recommend(
         F.current_timestamp().alias("created_at"),
         F.col("cache_key").alias("_order"),
     )
-    results.append(fresh_rows, bounded=max_patterns)
+    results.append(fresh_rows)
     order_src = cache.source_order(members)
     typed = [F.col(f"_d.{f}").alias(f) for f in RECOMMENDATION_FIELDS]
     fresh_recs = parsed.where(F.col("_d.converted")).select(
@@ -474,7 +465,7 @@ def recommend(
         F.col("account").asc(),
         F.col("group_key").asc(),
     ]
-    ranked_recs = write(rank_rows(recs, order, bounded=max_patterns).select(*RECOMMENDATION_COLUMNS), "recommendations")
+    ranked_recs = write(rank_rows(recs, order).select(*RECOMMENDATION_COLUMNS), "recommendations")
     write(_run_accounting(ranked, looked, first, repaired, parsed, max_patterns, min_tickets), "summary")
     return ranked_recs
 

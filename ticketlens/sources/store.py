@@ -56,17 +56,25 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as of now: base plus every committed append."""
-        frames = ([self._read(self.base)] if self.base else []) + [self._read(p) for p in self.parts()]
+        frames = [self._read(self.base)] if self.base else []
+        if parts := self.parts():
+            frames.append(self.spark.read.schema(self.schema).parquet(*parts))
         if not frames:
             return self.spark.createDataFrame([], self.schema)
         return reduce(lambda a, b: a.unionByName(b), frames)
 
     def append(self, rows: DataFrame, label: str | None = None) -> str:
-        """Write ``rows`` as one new committed append; returns its folder."""
-        name = label or f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        """Write ``rows`` as one new committed append; returns its folder.
+
+        Every attempt has a folder of its own, so one that broke off stands in no way."""
+        name = f"{label or time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         path = os.path.join(self.root, "appends", name)
         rows.select([rows[f.name].cast(f.dataType) for f in self.schema.fields]).write.parquet(path)
         return path
 
+    def part(self, label: str) -> str | None:
+        """The committed append written under ``label``."""
+        return next((p for p in self.parts() if p.rstrip("/").rpartition("/")[2].rpartition("-")[0] == label), None)
+
     def has_part(self, label: str) -> bool:
-        return any(p.rstrip("/").endswith("/" + label) for p in self.parts())
+        return self.part(label) is not None

@@ -13,6 +13,7 @@ which makes the streamed store equal to one batch import.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +41,20 @@ def _epoch_label(epoch_id: int) -> str:
 
 
 def import_batch(
-    spark: SparkSession, batch: DataFrame, epoch_id: int, files: DataFrame, store: AppendTable, log: AppendTable
+    spark: SparkSession, batch: DataFrame, epoch_id: int, files: DataFrame | Callable[[], DataFrame], store: AppendTable, log: AppendTable
 ) -> None:
     """Classify one micro-batch and append its new tickets; idempotent per epoch."""
     label = _epoch_label(epoch_id)
     if not log.has_part(label):
+        files = files() if callable(files) else files
+        unknown = batch.join(files, "file_name", "left_anti").select("file_name").first()
+        if unknown:
+            raise ValueError(f"export file {unknown[0]} is not listed yet; restart the import once it is")
         lines = ingest.lines_in_load_order(files, batch)
         classified = ingest.classify(lines, store.read())
         log.append(classified.withColumn("imported_at", F.current_timestamp()), label=label)
     if not store.has_part(label):
-        written = [p for p in log.parts() if p.rstrip("/").endswith(label)][0]
-        added = spark.read.parquet(written).where(F.col("outcome") == ingest.ADDED)
+        added = spark.read.parquet(log.part(label)).where(F.col("outcome") == ingest.ADDED)
         store.append(added.select(*ingest.STORE_COLUMNS).sortWithinPartitions("created"), label=label)
 
 
@@ -77,13 +81,15 @@ def _store_fields():
 def start_import_stream(
     spark: SparkSession,
     source_dir: str,
-    files: DataFrame,
+    files: DataFrame | Callable[[], DataFrame],
     store: AppendTable,
     work_dir: str,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start importing export-row Parquet files as they land in ``source_dir``.
 
+    ``files`` may be a function that reads the file list; it is then read anew for each
+    batch. A row whose file is not listed stops the batch before anything is written.
     Progress lives in ``work_dir/checkpoint``; restarting with the same folders
     resumes where the last committed batch ended.
     """
