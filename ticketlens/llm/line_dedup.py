@@ -182,7 +182,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, id_column: str = "doc_id")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), F.col("_dropped"))
     joined = (
-        docs.join(dropped.withColumnRenamed("id", "_id"), F.col(id_column) == F.col("_id"), "left")
+        docs.join(dropped.withColumnRenamed("id", "_id").hint("merge"), F.col(id_column) == F.col("_id"), "left")
         .withColumn("_lines", lines)
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
