@@ -114,7 +114,7 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id")
     """``docs`` with each document as often as ``mix`` says; ``copy`` counts from 0."""
     chosen = mix.where("repeats > 0").select(F.col(id_column).alias("_id"), F.col("repeats").cast("int").alias("_repeats"))
     return (
-        docs.join(chosen, F.col(id_column) == F.col("_id"))
+        docs.join(chosen.hint("merge"), F.col(id_column) == F.col("_id"))
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_repeats") - 1)))
         .drop("_id", "_repeats")
     )
