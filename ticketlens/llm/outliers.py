@@ -31,7 +31,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 #: Share of a group's texts that the estimate is built on.
-SUPPORT = 0.75
+SUPPORT = 0.5
 STEPS = 4
 #: Smallest standard deviation of a transformed statistic that counts as spread.
 LEAST_SPREAD = 0.1

@@ -149,7 +149,7 @@ def learn(docs: DataFrame, positives: DataFrame, id_column: str = "doc_id", samp
         return first.withColumn("trusted", F.lit(trusted))
 
     rows = chosen(positives, True).unionByName(chosen(docs, False))  # at most two samples of ids
-    described = docs.join(F.broadcast(rows), F.col(id_column) == F.col("_id")).select("_id", "trusted", _described(F.col("text")).alias("x"))
+    described = docs.select(id_column, "text").join(F.broadcast(rows), F.col(id_column) == F.col("_id")).select("_id", "trusted", _described(F.col("text")).alias("x"))
     got = described.toPandas().sort_values(["trusted", "_id"])
     of = lambda trusted: np.array(got["x"][got["trusted"] == trusted].tolist())
     return train(of(True), of(False))

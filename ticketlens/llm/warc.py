@@ -44,6 +44,7 @@ def write_archives(
     pages: DataFrame, folder: str, revisit_from: int = 0, records_per_file: int = 1000, compression: str = "gzip"
 ) -> None:
     """Writes ``pages(id, url, payload)``, ids being unique numbers, as archives under ``folder``."""
+    pages = pages.select("id", "url", "payload")
     payload = F.coalesce("payload", F.lit(""))
     digests = written(
         pages.select("id", payload_digest(payload).alias("digest"), F.octet_length(payload).alias("size")).where(
