@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 #: Most positives, and most unlabelled texts, that training sees.
 SAMPLE = 10_000
+#: Words over which variety is measured, so that long texts don't seem repetitive for their length.
+STRETCH = 1000
 HIDDEN = 16
 EPOCHS = 80
 BATCH = 512
@@ -50,7 +52,7 @@ def describe(text: str | None) -> np.ndarray:
             kinds[0] / max(1.0, kinds[0] + kinds[1]),
             *(kinds[2:] / max(1, len(raw))),
             again / n,
-            len(set(words[:1000])) / min(n, 1000),
+            sum(len(set(words[i : i + STRETCH])) for i in range(0, len(words), STRETCH)) / n,
             np.log1p(raw.count(b"\n") / n),
         ]
     )
