@@ -110,7 +110,8 @@ def account_totals(tickets: DataFrame) -> DataFrame:
     return tickets.groupBy("account").agg(F.count(F.lit(1)).alias("account_tickets"))
 
 
-def _min_size_ok(min_size: Mapping[str, int]) -> Column:
+def large_enough(min_size: Mapping[str, int]) -> Column:
+    """Whether a cluster has the least size of its detector; detectors not named never do."""
     cond = None
     for ptype, n in min_size.items():
         term = (F.col("pattern_type") == ptype) & (F.col("ticket_count") >= n)
@@ -128,7 +129,7 @@ def cluster_statistics(keyed: DataFrame, totals: DataFrame, min_size: Mapping[st
         F.min("created").alias("_first"),
         F.max("created").alias("_last"),
     )
-    kept = grouped.where(_min_size_ok(min_size))
+    kept = grouped.where(large_enough(min_size))
     age = F.timestamp_diff("DAY", F.col("_first"), F.col("_last"))
     weeks = F.greatest(F.col("cluster_age_days"), F.lit(1)).cast("double") / F.lit(7.0)
     share = F.col("ticket_count").cast("double") / F.greatest(F.col("account_tickets"), F.lit(1)).cast("double")

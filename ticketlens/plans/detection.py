@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.numeric import round_half_even, shortest_text
 from ticketlens.functions.text import primary_contact
-from ticketlens.operators import detect, rank
+from ticketlens.operators import detect, keywords, rank
 from ticketlens.operators.window import Window, in_window
 from ticketlens.sources.tables import read_table
 
@@ -106,6 +106,12 @@ def pattern_breakdown(spark: SparkSession, data_dir: str, window: Window = STAND
     return detect.pattern_breakdown(members).select(*detect.PATTERN_KEY, "label", "n", "pos")
 
 
+def pattern_keywords(spark: SparkSession, data_dir: str, window: Window = STANDARD, top: int = 10) -> DataFrame:
+    """The words that set each pattern's tickets apart from the rest of the window."""
+    w = window_tickets(spark, data_dir, window)
+    return keywords.pattern_keywords(w, detect.detect_patterns(w), top)
+
+
 def ranked_patterns(spark: SparkSession, data_dir: str, window: Window = STANDARD, top: int = 20) -> DataFrame:
     """The first ``top`` patterns with every statistic and their ``rank``."""
     return rank.rank_patterns(all_patterns(spark, data_dir, window), top)

@@ -98,9 +98,9 @@ def daily_pattern_backtest(
     """Replay detection for each day D in ``[first_day, last_day]`` over
     ``D - window_days <= created < D`` and count each detector's patterns.
 
-    One job for all days: every dated ticket is fanned out to the (at most
-    ``window_days``) replay days whose window holds it, and detection groups by
-    ``as_of`` as an extra key; no per-day loop on the driver.
+    One job for all days: tickets are counted per pattern key and day of creation, and
+    only those counts are spread over the (at most ``window_days``) replay days whose
+    window holds them.
     """
     t = tickets(spark, data_dir)
     lo = first_day - timedelta(days=window_days)
@@ -109,24 +109,22 @@ def daily_pattern_backtest(
     ).select("ticket_number", "account", "issue_type", "resources", "created")
     day = F.to_date("created")
     days = F.sequence(
-        F.greatest(F.date_add(day, 1), F.lit(first_day)),
-        F.least(F.date_add(day, window_days), F.lit(last_day)),
+        F.greatest(F.date_add("day", 1), F.lit(first_day)),
+        F.least(F.date_add("day", window_days), F.lit(last_day)),
     )
-    fanned = relevant.withColumn("as_of", F.explode(days))
-    keyed = detect.keyed_members(fanned, extra=["as_of"])
-    grouped = keyed.groupBy("as_of", *detect.PATTERN_KEY).agg(F.count(F.lit(1)).alias("ticket_count"))
-    size_ok = (
-        ((F.col("pattern_type") == detect.BURST) & (F.col("ticket_count") >= detect.MIN_SIZE[detect.BURST]))
-        | ((F.col("pattern_type") == detect.RECURRING) & (F.col("ticket_count") >= detect.MIN_SIZE[detect.RECURRING]))
-        | ((F.col("pattern_type") == detect.REPEAT) & (F.col("ticket_count") >= detect.MIN_SIZE[detect.REPEAT]))
-    )
-    per_day = grouped.where(size_ok).groupBy("as_of").agg(
+
+    def replayed(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        daily = rows.groupBy(*keys, day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+        return daily.withColumn("as_of", F.explode(days)).groupBy("as_of", *keys).agg(F.sum("n").alias(name))
+
+    grouped = replayed(detect.keyed_members(relevant), detect.PATTERN_KEY, "ticket_count")
+    per_day = grouped.where(detect.large_enough(detect.MIN_SIZE)).groupBy("as_of").agg(
         F.count_if(F.col("pattern_type") == detect.RECURRING).alias("recurring"),
         F.count_if(F.col("pattern_type") == detect.REPEAT).alias("repeat"),
         F.count_if(F.col("pattern_type") == detect.BURST).alias("burst"),
         F.max("ticket_count").alias("largest"),
     )
-    sizes = fanned.groupBy("as_of").agg(F.count(F.lit(1)).alias("window_tickets"))
+    sizes = replayed(relevant, [], "window_tickets")
     calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("as_of"))
     zero = F.lit(0).cast("long")
     return (

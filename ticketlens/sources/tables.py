@@ -90,7 +90,25 @@ MODEL_CALLS = T.StructType(
     ]
 )
 
+RUN_PATTERNS = T.StructType(
+    [
+        T.StructField("log_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("ran_at", T.TimestampType()),
+        T.StructField("window_start", T.DateType()),
+        T.StructField("force_refresh", T.BooleanType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("pattern_type", T.StringType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("issue_type", T.StringType()),
+        T.StructField("ticket_count", T.LongType()),
+        T.StructField("cache_key", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
+    "run_patterns": RUN_PATTERNS,
     "tickets": TICKETS,
     "export_rows": EXPORT_ROWS,
     "export_files": EXPORT_FILES,
