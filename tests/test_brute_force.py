@@ -84,7 +84,8 @@ def test_representative_sample_all_time(spark, sf_mid):
 
     t = tickets(spark, sf_mid)
     patterns = detect.detect_patterns(t)
-    members = detect.pattern_members(t, patterns, columns=("created", "sub_issue_type", "description"))
+    measured = t.withColumn("description_length", F.length("description"))
+    members = detect.pattern_members(measured, patterns, columns=("created", "sub_issue_type", "description", "description_length"))
     groups = defaultdict(list)
     for r in members.collect():
         groups[(r.pattern_type, r.account, r.group_key)].append(r.asDict())

@@ -28,7 +28,7 @@ SAMPLE_SIZE = 15
 def _preference() -> Column:
     """Ascending order of preference: longest description, earliest created (undated last), number."""
     return F.struct(
-        (-F.length("description")).alias("neg_len"),
+        (-F.col("description_length")).alias("neg_len"),
         F.col("created").isNull().alias("undated"),
         F.col("created").alias("created"),
         F.col("ticket_number").alias("ticket_number"),
@@ -38,7 +38,7 @@ def _preference() -> Column:
 def representative_sample(members: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame:
     """Up to ``k`` picks per pattern: ``pick``, ``ticket_number``, ``sub_issue_type``, ``is_first``.
 
-    ``members`` needs the pattern key, ticket_number, created, sub_issue_type, description.
+    ``members`` needs the pattern key, ticket_number, created, sub_issue_type and description_length.
     """
     if k <= 0:
         raise ValueError("k must be positive")
@@ -63,12 +63,14 @@ def representative_sample(members: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame
     )
 
 
-def evidence_lines(sample: DataFrame, members: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The sample with title, categories, a one-line description excerpt and ``p of n``."""
-    details = members.select(*PATTERN_KEY, "ticket_number", "title", "issue_type", "description")
+def evidence_lines(sample: DataFrame, tickets: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The sample with title, categories, a one-line description excerpt and ``p of n``.
+
+    Texts come from ``tickets`` for the sampled ones alone."""
+    details = tickets.select("ticket_number", "title", "issue_type", one_line_excerpt("description").alias("excerpt"))
     sizes = sample.groupBy(*PATTERN_KEY).agg(F.count(F.lit(1)).alias("_p"))
     joined = (
-        sample.join(details, [*PATTERN_KEY, "ticket_number"])
+        sample.join(details, "ticket_number")
         .join(sizes, PATTERN_KEY)
         .join(patterns.select(*PATTERN_KEY, "ticket_count"), PATTERN_KEY)
     )
@@ -79,7 +81,7 @@ def evidence_lines(sample: DataFrame, members: DataFrame, patterns: DataFrame) -
         "title",
         "issue_type",
         "sub_issue_type",
-        one_line_excerpt("description").alias("excerpt"),
+        "excerpt",
         F.concat(F.col("_p").cast("string"), F.lit(" of "), F.col("ticket_count").cast("string")).alias("shown"),
     )
 

@@ -95,13 +95,6 @@ def files_with_order(export_files: DataFrame) -> DataFrame:
     return export_files.select("file_name", "import_batch", "arg_position").join(checked, "file_name")
 
 
-def distinct_lines(export_rows: DataFrame) -> DataFrame:
-    """Export lines as stored. ``(file_name, line_no)`` identifies a line and the
-    table holds no line twice, so no de-duplication pass (a full shuffle carrying
-    every description) is spent here."""
-    return export_rows
-
-
 def clean_cells(rows: DataFrame) -> DataFrame:
     """Typed, cleaned ticket columns from raw export cells (other columns kept).
 
@@ -147,9 +140,11 @@ def is_noise(
 
 
 def lines_in_load_order(export_files: DataFrame, export_rows: DataFrame) -> DataFrame:
-    """Every distinct export line with its file's load order and header verdict, cleaned."""
+    """Every export line with its file's load order and header verdict, cleaned.
+
+    ``(file_name, line_no)`` identifies a line, and ``export_rows`` holds no line twice."""
     files = files_with_order(export_files).select("file_name", "import_batch", "arg_position", "ok")
-    lines = distinct_lines(export_rows).withColumnRenamed("ticket_number", "_raw_key")
+    lines = export_rows.withColumnRenamed("ticket_number", "_raw_key")
     lines = lines.withColumn("ticket_number", F.col("_raw_key"))
     return clean_cells(lines.join(files, "file_name"))
 
@@ -168,12 +163,14 @@ def classify(
     One aggregate gives each loaded key its first line (``min`` of a load-order
     struct, combined map-side); the store's keys are matched against those keys
     only; one join back labels every line. A key repeated across a third of all
-    lines is a skewed join on one side only, which AQE splits.
+    lines is a skewed join on one side only, which AQE splits. Lines that are labelled
+    beforehand match nothing and are spread evenly, whatever their key.
     """
     base = F.when(~F.col("ok"), F.lit(BAD_HEADER)).when(
         is_noise(issue_types, sub_issue_types), F.lit(NOISE)
     ).when(F.col("ticket_number").isNull(), F.lit(NO_KEY))
-    staged = lines.withColumn("_pre", base)
+    spread = F.when(F.col("_pre").isNotNull(), F.xxhash64("file_name", "line_no").bitwiseOR(F.lit(1))).otherwise(F.lit(0))
+    staged = lines.withColumn("_pre", base).withColumn("_spread", spread)
     per_key = (
         staged.where(F.col("_pre").isNull())
         .groupBy("ticket_number")
@@ -184,7 +181,7 @@ def classify(
         .join(per_key.select("ticket_number"), "ticket_number", "left_semi")
         .withColumn("_stored", F.lit(True))
     )
-    keys = per_key.join(stored_keys, "ticket_number", "left")
+    keys = per_key.join(stored_keys, "ticket_number", "left").withColumn("_spread", F.lit(0).cast("long"))
     first = (F.col("file_name") == F.col("_w.file_name")) & (F.col("line_no") == F.col("_w.line_no"))
     outcome = (
         F.when(F.col("_pre").isNotNull(), F.col("_pre"))
@@ -193,9 +190,9 @@ def classify(
         .otherwise(F.lit(DUPLICATE))
     )
     return (
-        staged.join(keys, "ticket_number", "left")
+        staged.join(keys, ["ticket_number", "_spread"], "left")
         .withColumn("outcome", outcome)
-        .drop("_pre", "_stored", "_w")
+        .drop("_pre", "_stored", "_w", "_spread")
     )
 
 

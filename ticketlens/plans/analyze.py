@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ticketlens.operators import detect, rank
 from ticketlens.operators.window import Window, in_window
 from ticketlens.plans.detection import STANDARD, report_rows, tickets
-from ticketlens.plans.importing import export_files, export_rows, run_import, seeded_store
+from ticketlens.plans.importing import export_files, export_rows, import_csv, run_import, seeded_store
 from ticketlens.session import run_folder
+from ticketlens.sources.store import AppendTable
 
 RESULT_COLUMNS = [
     "rank",
@@ -90,6 +91,18 @@ def import_then_analyze(spark: SparkSession, data_dir: str, window: Window = STA
     run_dir = run_folder(spark, "import-analyze")
     store = seeded_store(spark, data_dir, run_dir)
     report = run_import(spark, store, export_files(spark, data_dir), export_rows(spark, data_dir), run_dir)
+    return _analyze_import(spark, store, report, run_dir, window, top)
+
+
+def import_csv_then_analyze(
+    spark: SparkSession, paths: list[str], store: AppendTable, run_dir: str, window: Window = STANDARD, top: int = 20
+) -> DataFrame:
+    """Import export CSV files, in argument order, into ``store``, then analyse the grown store."""
+    report = import_csv(spark, paths, store, run_dir)
+    return _analyze_import(spark, store, report, run_dir, window, top)
+
+
+def _analyze_import(spark, store: AppendTable, report: DataFrame, run_dir: str, window: Window, top: int) -> DataFrame:
     _write(report, os.path.join(run_dir, "import_report"))
     result = analyze(spark, store.read(), os.path.join(run_dir, "analysis"), window, top)
     return result.select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.numeric import DECIMAL_TEXT
 from ticketlens.functions.text import null_if_missing
-from ticketlens.operators import ingest
+from ticketlens.operators import detect, ingest
+from ticketlens.operators.window import Window, in_window
 from ticketlens.session import run_folder
 from ticketlens.sources.csv_exports import read_exports
 from ticketlens.sources.store import AppendTable
@@ -104,10 +106,11 @@ def run_import(
     files: DataFrame,
     rows: DataFrame,
     run_dir: str,
-    batches: list[int] | None = None,
     run_time: dt.datetime | None = None,
+    issue_types: Iterable[str] = ingest.EXCLUDED_ISSUE_TYPES,
+    sub_issue_types: Iterable[str] = ingest.EXCLUDED_SUB_ISSUE_TYPES,
 ) -> DataFrame:
-    """Import the export files (optionally only some import batches) into ``store``.
+    """Import the export files into ``store``, without lines of the listed issue and sub-issue types.
 
     The classification is computed once and kept (in memory, spilling to disk;
     it is deterministic, so a lost block is recomputed to the same rows), the
@@ -116,12 +119,10 @@ def run_import(
     report is read from that log. Rerunning over the grown store adds nothing; a
     run that dies before its commit leaves the store as it was.
     """
-    if batches is not None:
-        files = files.where(F.col("import_batch").isin(list(batches)))
     rows = rows.join(files.select("file_name"), "file_name", "left_semi")
     stamp = run_time or dt.datetime.now(dt.timezone.utc)
     classified = (
-        ingest.classify(ingest.lines_in_load_order(files, rows), store.read())
+        ingest.classify(ingest.lines_in_load_order(files, rows), store.read(), issue_types, sub_issue_types)
         .withColumn("imported_at", F.lit(stamp).cast("timestamp"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -159,9 +160,9 @@ def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = run_folder(spark, "restart")
     store = seeded_store(spark, data_dir, run_dir)
     files, rows = export_files(spark, data_dir), export_rows(spark, data_dir)
-    batches = [r[0] for r in files.select("import_batch").distinct().orderBy("import_batch").collect()]
-    first_half = batches[: len(batches) // 2]
-    run_import(spark, store, files, rows, os.path.join(run_dir, "first"), batches=first_half).collect()
+    batches = files.select("import_batch").distinct()
+    first_half = files.join(batches.orderBy("import_batch").limit(batches.count() // 2), "import_batch", "left_semi")
+    run_import(spark, store, first_half, rows, os.path.join(run_dir, "first")).collect()
     run_import(spark, store, files, rows, os.path.join(run_dir, "again")).collect()
     return store.read().select("ticket_number", "title", "account", "issue_type", "created", "sub_issue_type")
 
@@ -179,7 +180,7 @@ def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file, the dirty cells and rows an import would meet."""
     files = export_files(spark, data_dir)
     checked = ingest.header_check(files)
-    raw = ingest.distinct_lines(export_rows(spark, data_dir))
+    raw = export_rows(spark, data_dir)
     cleaned = ingest.clean_cells(raw.withColumn("_created_raw", null_if_missing("created")).withColumn(
         "_hours_raw", null_if_missing("total_hours_worked")
     ).withColumn("_hours_ok", F.col("total_hours_worked").rlike(DECIMAL_TEXT)))
@@ -246,8 +247,57 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store brought up to date: stored tickets take the values of newer exported copies, unseen ones are added.
+
+    The refreshed store is written to the run folder, each ticket once, with how it
+    changed; a ticket's ``imported_at`` becomes the export time of the copy it took.
+    """
+    exported = export_files(spark, data_dir).select("file_name", "exported_at")
+    copies = _lines(spark, data_dir).where(F.col("ok") & ~ingest.is_noise() & F.col("ticket_number").isNotNull())
+    newest = copies.join(exported, "file_name").groupBy("ticket_number").agg(
+        F.max(F.struct("exported_at", *ingest.LOAD_ORDER, *VERSION_COLUMNS)).alias("_new")
+    )
+    stored = read_table(spark, data_dir, "tickets").withColumn("_stored", F.lit(True))
+    unseen = F.col("_stored").isNull()
+    taken = unseen | (F.col("_new.exported_at") > F.col("imported_at"))
+    differs = ~F.struct(*VERSION_COLUMNS).eqNullSafe(F.struct(*[F.col(f"_new.{c}").alias(c) for c in VERSION_COLUMNS]))
+    refreshed = stored.join(newest, "ticket_number", "full_outer").select(
+        "ticket_number",
+        F.when(unseen, F.lit("new")).when(taken & differs, F.lit("updated")).otherwise(F.lit("unchanged")).alias("change"),
+        *[F.when(taken, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in VERSION_COLUMNS],
+        F.when(taken, F.col("_new.exported_at")).otherwise(F.col("imported_at")).alias("imported_at"),
+    )
+    path = os.path.join(run_folder(spark, "refresh"), "store")
+    refreshed.write.parquet(path)
+    return spark.read.parquet(path).drop("imported_at")
+
+
+def noise_exclusion_effect(spark: SparkSession, data_dir: str, window: Window = Window()) -> DataFrame:
+    """Patterns whose size depends on whether an import leaves out noise."""
+    files, rows = export_files(spark, data_dir), export_rows(spark, data_dir)
+
+    def patterns(size: str, **lists) -> DataFrame:
+        run_dir = run_folder(spark, "noise")
+        store = seeded_store(spark, data_dir, run_dir)
+        run_import(spark, store, files, rows, run_dir, **lists)
+        found = detect.detect_patterns(in_window(store.read(), window))
+        return found.select(*detect.PATTERN_KEY, F.col("ticket_count").alias(size))
+
+    both = patterns("excluded_count").join(
+        patterns("full_count", issue_types=(), sub_issue_types=()), detect.PATTERN_KEY, "full_outer"
+    )
+    return both.na.fill(0, ["excluded_count", "full_count"]).where("excluded_count <> full_count")
+
+
 def import_csv(
-    spark: SparkSession, paths: list[str], store: AppendTable, run_dir: str, import_batch: int = 0
+    spark: SparkSession,
+    paths: list[str],
+    store: AppendTable,
+    run_dir: str,
+    import_batch: int = 0,
+    issue_types: Iterable[str] = ingest.EXCLUDED_ISSUE_TYPES,
+    sub_issue_types: Iterable[str] = ingest.EXCLUDED_SUB_ISSUE_TYPES,
 ) -> DataFrame:
     """Import export CSV files, in argument order, into ``store``; one report row per file.
 
@@ -255,13 +305,19 @@ def import_csv(
     names and loads nothing; the other files load.
     """
     files, rows = read_exports(spark, paths, run_dir, import_batch)
-    return run_import(spark, store, files, rows, run_dir)
+    return run_import(spark, store, files, rows, run_dir, issue_types=issue_types, sub_issue_types=sub_issue_types)
 
 
-def merge_csv(spark: SparkSession, paths: list[str], run_dir: str | None = None) -> DataFrame:
+def merge_csv(
+    spark: SparkSession,
+    paths: list[str],
+    run_dir: str | None = None,
+    issue_types: Iterable[str] = ingest.EXCLUDED_ISSUE_TYPES,
+    sub_issue_types: Iterable[str] = ingest.EXCLUDED_SUB_ISSUE_TYPES,
+) -> DataFrame:
     """Export CSV files merged into one ticket set, the last copy of each ticket winning."""
     files, rows = read_exports(spark, paths, run_dir or run_folder(spark, "merge"))
     lines = ingest.lines_in_load_order(files, rows).where(
-        F.col("ok") & ~ingest.is_noise() & F.col("ticket_number").isNotNull()
+        F.col("ok") & ~ingest.is_noise(issue_types, sub_issue_types) & F.col("ticket_number").isNotNull()
     )
     return ingest.last_wins(lines)

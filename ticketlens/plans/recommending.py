@@ -19,7 +19,7 @@ from ticketlens.operators.fingerprint import fingerprints
 from ticketlens.operators.ordering import rank_rows
 from ticketlens.operators.window import Window, in_window
 from ticketlens.plans.detection import STANDARD, tickets
-from ticketlens.plans.evidence import MEMBER_DETAIL, prompts_for
+from ticketlens.plans.evidence import detailed_members, prompts_for
 from ticketlens.session import run_folder
 from ticketlens.sources.store import AppendTable
 from ticketlens.sources.tables import RECOMMENDATION_CACHE, read_table, table_path
@@ -353,13 +353,13 @@ RECOMMENDATION_COLUMNS = [
 def recommend(
     spark: SparkSession,
     store: DataFrame,
-    results: "ResultCache",
+    results: "ResultCache | None",
     model_fn,
     run_dir: str,
     window: Window = STANDARD,
     model: str = cache.DEFAULT_MODEL,
-    top: int = 20,
-    max_patterns: int = 20,
+    top: int | None = 20,
+    max_patterns: int | None = 20,
     min_tickets: int = 3,
     force_refresh: bool = False,
     concurrency: int = 5,
@@ -371,7 +371,11 @@ def recommend(
     evidence for the misses, call ``model_fn`` (five at a time by default), send
     unparseable replies back once for repair, cache every parsed result, and rank
     cached and fresh recommendations together. Model output is written to
-    ``run_dir`` before anything reads it, so no recomputation repeats a call.
+    ``run_dir`` before anything reads it, so no recomputation repeats a call. Patterns
+    without an answer are listed with the reason in ``failures``.
+
+    Without ``results`` no cache is read or written and every pattern is sent; ``top`` and
+    ``max_patterns`` of None lift those limits.
     """
     def write(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(run_dir, name)
@@ -381,17 +385,22 @@ def recommend(
     w = in_window(store, window)
     ranked = write(rank.rank_patterns(detect.detect_patterns(w), top), "ranked")
     significant = rank.significant(ranked, max_patterns, min_tickets)
-    members = write(detect.pattern_members(w, significant, columns=MEMBER_DETAIL), "members")
-    with_fp = cache.with_fingerprint(significant, members, model)
-    # the cache as it stands before this run appends anything, read once
-    current = write(results.latest(), "cache_before")
-    looked = write(
-        cache.lookup(with_fp, current, force_refresh).drop("_r", "ticket_numbers", "members", "result_json"),
-        "lookup",
-    )
+    members = write(detailed_members(w, significant), "members")
+    if results is None:
+        name = F.sha2(F.to_json(F.struct(*detect.PATTERN_KEY)), 256)
+        looked = write(significant.withColumns({"fingerprint": name, "hit": F.lit(False)}), "lookup")
+    else:
+        with_fp = write(cache.with_fingerprint(significant, members, model), "fingerprints")
+        wanted = results.log().join(with_fp.select(F.col("fingerprint").alias("cache_key")), "cache_key", "left_semi")
+        # this run's entries as they stand before it appends anything, read once
+        current = write(cache.latest(wanted), "cache_before")
+        looked = write(
+            cache.lookup(with_fp, current, force_refresh).drop("_r", "ticket_numbers", "members", "result_json"),
+            "lookup",
+        )
     misses = looked.where(~F.col("hit")).select(*ranked.columns, F.col("fingerprint").alias("cache_key"))
     # at most max_patterns accounts: history is aggregated for those scopes only
-    prompts = prompts_for(misses, members, hist.history_if_windowed(store, window, misses)).select(
+    prompts = prompts_for(misses, members, w, hist.history_if_windowed(store, window, misses)).select(
         *detect.PATTERN_KEY, "cache_key", "prompt"
     )
     pause = sleep or time.sleep
@@ -431,33 +440,35 @@ def recommend(
     parsed = first.where(F.col("_d.parsed")).select(*keep).unionByName(
         repaired.where(F.col("_d.parsed")).select(*keep)
     )
-    key_info = significant.select(*detect.PATTERN_KEY, "issue_type")
-    lists = cache.member_lists(members)
-    fresh_rows = parsed.join(key_info, detect.PATTERN_KEY).join(lists, detect.PATTERN_KEY).select(
-        "cache_key",
-        "pattern_type",
-        "account",
-        "issue_type",
-        F.array_sort("members").alias("ticket_numbers"),
-        unfence_column("reply").alias("result_json"),
-        F.lit(model).alias("model"),
-        F.current_timestamp().alias("created_at"),
-        F.col("cache_key").alias("_order"),
-    )
-    results.append(fresh_rows)
-    order_src = cache.source_order(members)
     typed = [F.col(f"_d.{f}").alias(f) for f in RECOMMENDATION_FIELDS]
-    fresh_recs = parsed.where(F.col("_d.converted")).select(
+    recs = parsed.where(F.col("_d.converted")).select(
         *detect.PATTERN_KEY, F.lit("model").alias("source"), "cache_key", *typed
     )
-    hit_rows = looked.where(F.col("hit")).select(*detect.PATTERN_KEY, F.col("fingerprint").alias("cache_key"))
-    cached_recs = (
-        hit_rows.join(current.select("cache_key", "result_json"), "cache_key")
-        .withColumn("_d", cache.typed_result("result_json"))
-        .where(F.col("_d.parsed") & F.col("_d.converted"))
-        .select(*detect.PATTERN_KEY, F.lit("cache").alias("source"), "cache_key", *typed)
-    )
-    recs = cached_recs.unionByName(fresh_recs).join(order_src, detect.PATTERN_KEY, "left")
+    write(_failures(first, repaired, recs), "failures")
+    if results is not None:
+        key_info = significant.select(*detect.PATTERN_KEY, "issue_type")
+        lists = cache.member_lists(members)
+        fresh_rows = parsed.join(key_info, detect.PATTERN_KEY).join(lists, detect.PATTERN_KEY).select(
+            "cache_key",
+            "pattern_type",
+            "account",
+            "issue_type",
+            F.array_sort("members").alias("ticket_numbers"),
+            unfence_column("reply").alias("result_json"),
+            F.lit(model).alias("model"),
+            F.current_timestamp().alias("created_at"),
+            F.col("cache_key").alias("_order"),
+        )
+        results.append(fresh_rows)
+        hit_rows = looked.where(F.col("hit")).select(*detect.PATTERN_KEY, F.col("fingerprint").alias("cache_key"))
+        cached_recs = (
+            hit_rows.join(current.select("cache_key", "result_json"), "cache_key")
+            .withColumn("_d", cache.typed_result("result_json"))
+            .where(F.col("_d.parsed") & F.col("_d.converted"))
+            .select(*detect.PATTERN_KEY, F.lit("cache").alias("source"), "cache_key", *typed)
+        )
+        recs = cached_recs.unionByName(recs)
+    recs = recs.join(cache.source_order(members), detect.PATTERN_KEY, "left")
     order = [
         calls.priority_order().asc(),
         F.col("estimate").desc_nulls_last(),
@@ -470,9 +481,16 @@ def recommend(
     return ranked_recs
 
 
+def _failures(first: DataFrame, repaired: DataFrame, answered: DataFrame) -> DataFrame:
+    """Patterns sent to the model that got no recommendation, and why."""
+    calls_made = first.select(*detect.PATTERN_KEY, "error").unionByName(repaired.select(*detect.PATTERN_KEY, "error"))
+    reasons = calls_made.join(answered, detect.PATTERN_KEY, "left_anti").groupBy(*detect.PATTERN_KEY)
+    return reasons.agg(F.coalesce(F.max("error"), F.lit("the reply could not be read")).alias("reason"))
+
+
 def _run_accounting(ranked, looked, first, repaired, parsed, max_patterns, min_tickets) -> DataFrame:
     """One row: patterns gated out, cache hits and misses, model requests, fresh results, failures."""
-    considered = ranked.where(F.col("rank") <= max_patterns)
+    considered = ranked if max_patterns is None else ranked.where(F.col("rank") <= max_patterns)
     fresh = parsed.select("cache_key").distinct()
     failed = first.join(fresh, "cache_key", "left_anti")
     return looked.agg(
