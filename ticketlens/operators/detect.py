@@ -159,15 +159,17 @@ def detect_patterns(
     window_tickets: DataFrame,
     detectors: Iterable[str] = DETECTORS,
     min_size: Mapping[str, int] | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """All patterns of the chosen detectors over the given (already windowed) tickets.
 
     Account shares use every input ticket of the account, so pass the whole window.
+    ``totals(account, account_tickets)`` saves counting them again.
     """
     detectors = tuple(detectors)
     sizes = {d: (min_size or MIN_SIZE).get(d, MIN_SIZE[d]) for d in detectors}
     keyed = keyed_members(window_tickets, detectors)
-    return cluster_statistics(keyed, account_totals(window_tickets), sizes)
+    return cluster_statistics(keyed, account_totals(window_tickets) if totals is None else totals, sizes)
 
 
 def pattern_members(

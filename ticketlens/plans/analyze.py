@@ -63,7 +63,8 @@ def analyze(
     )
     _write(rank.top_totals(cells, "account", "n", 10), os.path.join(out_dir, "top_accounts"))
     _write(rank.top_totals(cells, "issue_type", "n", 10), os.path.join(out_dir, "top_issue_types"))
-    patterns = _write(detect.detect_patterns(w).select(*detect.PATTERN_COLUMNS), os.path.join(out_dir, "patterns"))
+    totals = cells.groupBy("account").agg(F.sum("n").alias("account_tickets"))
+    patterns = _write(detect.detect_patterns(w, totals=totals).select(*detect.PATTERN_COLUMNS), os.path.join(out_dir, "patterns"))
     members = _write(detect.pattern_members(w, patterns), os.path.join(out_dir, "members"))
     ranked = rank.rank_patterns(patterns, top)
     ranked = _write(ranked, os.path.join(out_dir, "ranked"))

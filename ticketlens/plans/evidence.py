@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticketlens.operators import cache, detect, evidence, history, rank
 from ticketlens.operators.window import Window, in_window
 from ticketlens.plans.detection import STANDARD, tickets
+from ticketlens.session import kept
 
 MEMBER_DETAIL = ("created", "sub_issue_type", "issue_type", "description_length")
 
@@ -70,7 +71,7 @@ def prompt_table(
 
     t = tickets(spark, data_dir)
     w = in_window(t, window)
-    ranked = rank.rank_patterns(detect.detect_patterns(w), 20)
+    ranked = kept(rank.rank_patterns(detect.detect_patterns(w), 20), "ranked")
     significant = rank.significant(ranked)
     members = detailed_members(w, significant)
     with_fp = cache.with_fingerprint(significant, members, model)

@@ -20,7 +20,7 @@ from ticketlens.operators.ordering import rank_rows
 from ticketlens.operators.window import Window, in_window
 from ticketlens.plans.detection import STANDARD, tickets
 from ticketlens.plans.evidence import detailed_members, prompts_for
-from ticketlens.session import run_folder
+from ticketlens.session import kept, run_folder
 from ticketlens.sources.store import AppendTable
 from ticketlens.sources.tables import RECOMMENDATION_CACHE, read_table, table_path
 
@@ -54,7 +54,7 @@ def _gated(spark, data_dir, window, model, max_patterns=20, min_tickets=3, top=2
     """Ranked patterns (first ``top``), the significant ones flagged, with members,
     fingerprints and member order for source tickets."""
     w = in_window(tickets(spark, data_dir), window)
-    ranked = rank.rank_patterns(detect.detect_patterns(w), top)
+    ranked = kept(rank.rank_patterns(detect.detect_patterns(w), top), "ranked")
     members = detect.pattern_members(w, ranked, columns=("created",))
     gate = (F.col("rank") <= max_patterns) & (F.col("ticket_count") >= min_tickets)
     significant = cache.with_fingerprint(ranked.where(gate), members, model)
@@ -272,14 +272,15 @@ def upsert(spark: SparkSession, store: ResultCache, outcomes: DataFrame) -> Data
 def stale_cache_entries(spark: SparkSession, data_dir: str, window: Window = STANDARD) -> DataFrame:
     """Current cache entries no detected pattern can hit any more.
 
-    Fingerprints are computed for every pattern under every model name the cache
-    holds (a handful, collected as a list), in one pass per pattern; an entry
-    is live when its key appears among them for its own model.
+    Fingerprints are computed for the patterns that the cache has entries of, under the
+    model names it holds (a handful, collected as a list), in one pass per pattern; an
+    entry is live when its key appears among them for its own model.
     """
     w = in_window(tickets(spark, data_dir), window)
-    patterns = detect.detect_patterns(w)
-    members = detect.pattern_members(w, patterns, columns=())
     current = cache_latest(spark, data_dir)
+    scope = ["pattern_type", "account", "issue_type"]
+    patterns = detect.detect_patterns(w).join(current.select(*scope), scope, "left_semi")
+    members = detect.pattern_members(w, patterns, columns=())
     models = [r[0] for r in current.select("model").distinct().collect()]
     if not models:
         return current.select(
