@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept and returns documents of the
 same columns; the last one may repeat documents. Stages are written as Parquet in the shared work
 folder, so a lost executor or a restart costs one stage at most.
+
+Documents may lack ids, texts or sources, repeat, and have columns of any names: operators see
+id and text alone, the rest travels with them. Empty tables pass all stages.
 """
 
 from __future__ import annotations
@@ -17,35 +20,53 @@ from ticketlens.llm.common import table, written
 from ticketlens.session import run_folder as new_folder
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id and text in one, so that operators' columns clash with none."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def unpacked(df: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """The original columns of a packed frame, with its present text, and those ``added`` since."""
+    return df.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in columns], *added)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    judged = pu_quality.classify(docs, table(spark, data_dir, "labels"))
-    return judged.where("predicted = 1").select(docs.columns)
+    judged = pu_quality.classify(packed(docs), table(spark, data_dir, "labels"))
+    return unpacked(judged.where("predicted = 1"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that earlier documents hold; a document left without text goes."""
-    kept = line_dedup.dedup_lines(docs)
-    emptied = (F.col("n_dropped") > 0) & (F.length("text") == 0)
-    return kept.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = line_dedup.dedup_lines(packed(docs))
+    shortened = F.col("n_dropped") > 0
+    n_chars = F.when(shortened, F.length("text").cast("long")).otherwise(F.col("rest.n_chars"))
+    kept = kept.where(~shortened | (F.length("text") > 0)).withColumn("rest", F.col("rest").withField("n_chars", n_chars))
+    return unpacked(kept, docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
+    """One document, that with the smallest id, of each group of near copies.
+
+    Rows that share an id are one document. Those without an id stay, as no group can name them.
+    """
     groups = simhash.near_duplicates(docs, shingle=3, radius=3)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts.hint("merge"), "doc_id", "left_semi")
+    known = docs.where("doc_id is not null").join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
-    leaks = templates.find_questions(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(written(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    keyed = docs.select(mixing.row_key("doc_id").alias("key"), "text")
+    leaks = templates.find_questions(keyed, table(spark, data_dir, "benchmark"), id_column="key")
+    return docs.join(written(leaks.select("key").distinct(), "leaks").alias("leaks"), mixing.row_key("doc_id") == F.col("leaks.key"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents repeated so that every source meets its target weight."""
-    return mixing.repeat_documents(docs, mixing.mix_sources(docs))
+    repeated = mixing.repeat_documents(packed(docs), mixing.mix_sources(docs))
+    return unpacked(repeated, [c for c in docs.columns if c != "copy"], "copy")
 
 
 STAGES = [

@@ -11,13 +11,15 @@ layouts with and without semantic tags: the words are random, the role of every
 block is known. Training is seeded, so reruns agree.
 
 Null, empty and tag-free input works: text outside any tag is a block like others.
-A page without article text gives an empty string.
+A page without article text gives an empty string. Broken markup is read as browsers read
+it: a comment that never closes hides the rest, and a tag that never closes is no text.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -39,6 +41,9 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 #: Elements whose text is never shown as part of the page.
 SILENT_TAGS = frozenset("script style template noscript title textarea iframe object svg".split())
 
+_COMMENT_END = re.compile("--!?>")
+_TAG_START = re.compile("<[A-Za-z/!?]")
+
 
 @lru_cache(maxsize=100_000)
 def _number(feature: str) -> int:
@@ -52,6 +57,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, list[int]]] = []
         self.open: list[tuple[str, frozenset[int]]] = [("", frozenset())]
+        self.depth: Counter[str] = Counter()  # open elements by tag
         self.parts: list[str] = []
         self.linked = self.links = self.silent = 0
 
@@ -70,9 +76,17 @@ class _Blocks(HTMLParser):
             if name in ("class", "id", "role") and value:
                 names += [f"name {word}" for word in re.findall("[a-z]+", value.lower())]
         self.open.append((tag, self.open[-1][1].union(map(_number, names)) if names else self.open[-1][1]))
+        self.depth[tag] += 1
         self.links += tag == "a"
         self.silent += tag in SILENT_TAGS
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = _COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
@@ -82,9 +96,10 @@ class _Blocks(HTMLParser):
         self._leave(tag)
 
     def _leave(self, tag: str) -> None:
-        if any(name == tag for name, _ in self.open):
+        if self.depth[tag]:
             while True:
                 name, _ = self.open.pop()
+                self.depth[name] -= 1
                 self.links -= name == "a"
                 self.silent -= name in SILENT_TAGS
                 if name == tag:
@@ -112,7 +127,8 @@ class _Blocks(HTMLParser):
 def leaf_blocks(html: str | None) -> list[tuple[str, list[int]]]:
     """Texts of a page's blocks in page order, with the numbers of their features."""
     parser = _Blocks()
-    parser.feed(html or "")
+    closed = (html or "").rfind(">") + 1
+    parser.feed((html or "")[:closed] + _TAG_START.split((html or "")[closed:], maxsplit=1)[0])
     parser.close()
     parser.flush()
     return parser.found

@@ -12,7 +12,8 @@ fingerprint tells a line that was never indexed from one that was. Shards that v
 common lines make busy are served by several tasks, each with a copy of the arrays.
 
 Null and empty texts are one empty line and stay as they are. Repeats within the
-keeping document stay. An empty table gives an empty result.
+keeping document stay. Rows that share an id count as one document. Rows without an id
+keep their lines and take none from others. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,16 +23,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.common import written
+from ticketlens.llm.common import let, written
 
 #: Mean number of repeated keys in a shard, and of lines that one task looks up in it.
 SHARD_KEYS = 1 << 16
 SHARD_LINES = 1 << 21
 
-_KEYS = "id long, line int, high long, low long, fresh int"
+_KEYS = "id long, line long, high long, low long, fresh int"
 _ARRAYS = "shard long, levels array<binary>, fingerprints binary, counts binary, firsts binary"
 
 
@@ -83,14 +84,14 @@ def _line_keys(min_chars: int):
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             ids, lines, hashes, fresh = [], [], [], []
-            for doc, text in zip(docs["id"], docs["text"]):
+            for doc, text, start in zip(docs["id"], docs["text"], docs["start"]):
                 seen = set()
                 for i, line in enumerate((text or "").encode("utf-8", "replace").lower().split(b"\n")):
                     line = line.strip()
                     if len(line) < min_chars or (len(line) < 4 * min_chars and len(line.decode()) < min_chars):
                         continue
                     key = xxhash.xxh3_128_digest(line)
-                    ids.append(doc), lines.append(i), hashes.append(key), fresh.append(key not in seen)
+                    ids.append(doc), lines.append(start + i), hashes.append(key), fresh.append(key not in seen)
                     seen.add(key)
             halves = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
             yield pd.DataFrame(
@@ -137,9 +138,15 @@ def _look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield lines.loc[drop, ["id", "line"]]
 
 
+def first_line(text: Column) -> Column:
+    """The number of a text's first line, set apart by text so that rows of one id don't mix up their lines."""
+    return F.shiftleft(F.crc32(F.coalesce(text, F.lit("")).cast("binary")), 31)
+
+
 def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """``(id, line)`` of every line of ``docs(id, text)`` that an earlier document holds; lines count from 0."""
-    keys = written(docs.select("id", "text").mapInPandas(_line_keys(min_chars), _KEYS), "line-keys")
+    """``(id, line)`` of every line of ``docs(id, text)`` that an earlier document holds; lines count from ``first_line``."""
+    known = docs.where("id is not null").select(F.col("id").cast("long"), "text", first_line(F.col("text")).alias("start"))
+    keys = written(known.mapInPandas(_line_keys(min_chars), _KEYS), "line-keys")
     repeated = written(
         keys.groupBy("high", "low").agg(F.sum("fresh").alias("docs"), F.min("id").alias("first")).where("docs > 1"),
         "repeated-keys",
@@ -157,7 +164,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         index.join(busy, "shard")
         .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
         .select(
-            cell.alias("cell"), F.lit(0).cast("long").alias("id"), F.lit(-1).alias("line"), F.lit(0).cast("long").alias("high"),
+            cell.alias("cell"), F.lit(0).cast("long").alias("id"), F.lit(-1).cast("long").alias("line"), F.lit(0).cast("long").alias("high"),
             F.lit(0).cast("long").alias("low"), "levels", "fingerprints", "counts", "firsts",
         )
     )
@@ -171,7 +178,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         lookups.unionByName(arrays, allowMissingColumns=True)
         .repartition("cell")
         .sortWithinPartitions("cell", "line")
-        .mapInPandas(_look_up, "id long, line int")
+        .mapInPandas(_look_up, "id long, line long")
     )
 
 
@@ -180,12 +187,16 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, id_column: str = "doc_id")
     found = repeated_lines(docs.select(F.col(id_column).alias("id"), "text"), min_chars)
     dropped = written(found.groupBy("id").agg(F.collect_list("line").alias("_dropped")), "dropped-lines")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), F.col("_dropped"))
+    start = first_line(F.col("text"))
+    kept = F.array_except(let(start, lambda s: F.sequence(s, s + F.size("_lines") - 1)), F.col("_dropped"))
     joined = (
         docs.join(dropped.withColumnRenamed("id", "_id").hint("merge"), F.col(id_column) == F.col("_id"), "left")
         .withColumn("_lines", lines)
         .withColumn("n_lines", F.size("_lines").cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
+        .withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
+        .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long"))
+    )
+    rest = let(start, lambda s: F.array_join(F.transform("_kept", lambda i: F.get("_lines", (i - s).cast("int"))), "\n"))
+    return joined.withColumn("text", F.when(F.col("n_dropped") == 0, F.col("text")).otherwise(rest)).drop(
+        "_id", "_dropped", "_lines", "_kept"
     )
-    rest = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    return joined.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest)).drop("_id", "_dropped", "_lines")

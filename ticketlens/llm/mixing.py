@@ -12,7 +12,8 @@ of the one bucket in which a source's rest runs out are put in order, so a sourc
 may hold any share of the corpus. The last document is taken if that brings the sum nearer.
 
 Null and empty texts have size 0 and add nothing. A null source is a source of its
-own and comes last. An empty table gives an empty mix.
+own and comes last. Rows are told apart by id and text, so null and repeated ids do no
+harm; rows equal in both are repeated alike. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(NOT_SPACE_CLASS + "+")), F.lit(0)).cast("long")
 
 
+def row_key(id_column: str) -> Column:
+    """A number for a row's id and text, never null."""
+    return F.xxhash64(id_column, "text")
+
+
 def water_fill(sources: DataFrame, total_share: float, max_epochs: float, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Adds ``target`` to ``sources(source, source_size)``, one row per source.
 
@@ -69,10 +75,10 @@ def mix_sources(
     id_column: str = "doc_id",
 ) -> DataFrame:
     """Per document of ``docs(id, text, source)``: ``size``, its source's ``source_size`` and
-    ``target``, ``repeats`` and the words ``taken`` with repeats counted."""
+    ``target``, ``repeats``, the words ``taken`` with repeats counted, and ``row_key``."""
     sized = written(
-        docs.select(F.col(id_column).alias("id"), "source", text_size(F.col("text")).alias("size"))
-        .withColumn("order", F.xxhash64(F.lit(seed), "id"))
+        docs.select(F.col(id_column).alias("id"), "source", text_size(F.col("text")).alias("size"), row_key(id_column).alias("key"))
+        .withColumn("order", F.xxhash64(F.lit(seed), "key"))
         .withColumn("bucket", F.pmod("order", F.lit(BUCKETS))),
         "mix-sizes",
     )
@@ -105,16 +111,16 @@ def mix_sources(
         .withColumn("repeats", F.col("whole") + F.col("extra"))
         .select(
             F.col("id").alias(id_column), "size", "source_size", "target", "repeats",
-            (F.col("repeats") * F.col("size")).alias("taken"),
+            (F.col("repeats") * F.col("size")).alias("taken"), F.col("key").alias("row_key"),
         )
     )
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with each document as often as ``mix`` says; ``copy`` counts from 0."""
-    chosen = mix.where("repeats > 0").select(F.col(id_column).alias("_id"), F.col("repeats").cast("int").alias("_repeats"))
+    chosen = mix.groupBy(F.col("row_key").alias("_key")).agg(F.round(F.avg("repeats")).cast("int").alias("_repeats"))
     return (
-        docs.join(chosen.hint("merge"), F.col(id_column) == F.col("_id"))
+        docs.join(chosen.where("_repeats > 0").hint("merge"), row_key(id_column) == F.col("_key"))
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_repeats") - 1)))
-        .drop("_id", "_repeats")
+        .drop("_key", "_repeats")
     )

@@ -12,7 +12,7 @@ source or id. Training takes at most ``SAMPLE`` positives and as many unlabelled
 the first by a hash of their ids; scoring covers every document in one pass.
 
 Null and empty texts get a score like any other text. Without a trusted positive every
-score is 0.5. Repeated rows are scored alike.
+score is 0.5. Repeated rows are scored alike, and training sees one row of an id.
 """
 
 from __future__ import annotations
@@ -148,11 +148,12 @@ def learn(docs: DataFrame, positives: DataFrame, id_column: str = "doc_id", samp
 
     def chosen(ids: DataFrame, trusted: bool) -> DataFrame:
         first = ids.select(F.col(id_column).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(sample)
-        return first.withColumn("trusted", F.lit(trusted))
+        return first.distinct().withColumn("trusted", F.lit(trusted))
 
     rows = chosen(positives, True).unionByName(chosen(docs, False))  # at most two samples of ids
-    described = docs.select(id_column, "text").join(F.broadcast(rows), F.col(id_column) == F.col("_id")).select("_id", "trusted", _described(F.col("text")).alias("x"))
-    got = described.toPandas().sort_values(["trusted", "_id"])
+    texts = docs.select(id_column, "text").join(F.broadcast(rows), F.col(id_column) == F.col("_id")).select("_id", "trusted", "text")
+    one_each = texts.groupBy("_id", "trusted").agg(F.min("text").alias("text"))
+    got = one_each.select("_id", "trusted", _described(F.col("text")).alias("x")).toPandas().sort_values(["trusted", "_id"])
     of = lambda trusted: np.array(got["x"][got["trusted"] == trusted].tolist())
     return train(of(True), of(False))
 

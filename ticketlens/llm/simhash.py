@@ -14,6 +14,7 @@ reports a spanning forest of its links rather than all pairs.
 
 A text with fewer words than a shingle counts as one shingle; null, empty and blank
 texts have fingerprint zero and link like any other. Equal texts always share a group.
+Rows without an id name no group; they get that of their fingerprint, or null.
 """
 
 from __future__ import annotations
@@ -150,11 +151,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_colum
     """Per document of ``docs(id, text)``: ``fingerprint`` in hex and ``component_id``, the
     smallest id of the documents it is linked to, itself included."""
     prints = written(docs.select(F.col(id_column).cast("long").alias("id"), fingerprints(F.col("text"), shingle).alias("fp")), "simhash")
-    distinct = written(prints.groupBy("fp").agg(F.min("id").alias("first")), "simhash-distinct")
+    distinct = written(prints.where("id is not null").groupBy("fp").agg(F.min("id").alias("first")), "simhash-distinct")
     found = written(links(distinct, radius), "simhash-links")
     ends = found.unionByName(found.select(F.col("item").alias("node"), "item"))
     groups = components(ends).withColumnRenamed("node", "first")
     placed = distinct.join(groups, "first", "left").select("fp", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(placed, "fp").select(
+    return prints.join(placed, "fp", "left").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -10,7 +10,8 @@ document throughout, or the place does not count. A document holds a question wh
 
 Only windows with enough plain words count, so lists of numbers or names match
 nothing. Questions shorter than a window, null and empty texts match nothing. A
-document may hold several questions; repeated rows count once.
+document may hold several questions; repeated rows count once. Rows without an id cannot
+be named in the result and are left out.
 """
 
 from __future__ import annotations
@@ -38,12 +39,13 @@ _SLOT = f"[{_NUMBER}{_NAME}{_UNIT}]"
 
 def tokens(text: Column) -> Column:
     """Lower-case words and typed slots of a text."""
+    # possessive groups, because Java's matcher goes one call deeper for each repeat of others
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x08]", " ")
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(\p{Lu}\p{Ll}+)", f"{_NAME}$1")
-    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(\p{N}+(?:[.,]\p{N}+)*)", f"{_NUMBER}$1 ")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(\p{N}++(?:[.,]\p{N}++)*+)", f"{_NUMBER}$1 ")
     text = F.regexp_replace(text, rf"({_NUMBER}[\p{{N}}.,]+) +{_NAME}?(?i)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {_UNIT}$2")
     plain = F.filter(
-        F.split(F.lower(text), rf"(?:[^\p{{L}}\p{{M}}\p{{N}}{_NUMBER}{_NAME}{_UNIT}.,]|[.,](?!\p{{N}}))+"), lambda t: t != ""
+        F.split(F.lower(text), rf"(?:[^\p{{L}}\p{{M}}\p{{N}}{_NUMBER}{_NAME}{_UNIT}.,]|[.,](?!\p{{N}}))++"), lambda t: t != ""
     )
     return plain
 
@@ -85,8 +87,9 @@ def find_questions(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id"
 ) -> DataFrame:
     """``(id, item, found, windows)`` for every benchmark item that a document of ``docs(id, text)`` holds."""
+    docs = docs.where(F.col(id_column).isNotNull())
     questions = written(
-        benchmark.select(F.col(item_column).alias("item"), tokens(F.col("text")).alias("tokens")).distinct(), "questions"
+        benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).alias("item"), tokens(F.col("text")).alias("tokens")).distinct(), "questions"
     )
     windows = written(_question_windows(questions), "question-windows")
     hashes = docs.select(F.col(id_column).alias("id"), F.posexplode(window_hashes(tokens(F.col("text")))).alias("at", "hash"))

@@ -11,7 +11,8 @@ doubles the distance covered in every pass; candidates that are never reached ar
 and their bytes go back to the record that contains them.
 
 Null payloads are written as empty ones. Empty tables give no records. Equal payloads of at least
-``revisit_from`` bytes count as revisits.
+``revisit_from`` bytes count as revisits. Repeated rows give a record each; a page without an id
+gives a response without one.
 """
 
 from __future__ import annotations
@@ -44,18 +45,15 @@ def write_archives(
     pages: DataFrame, folder: str, revisit_from: int = 0, records_per_file: int = 1000, compression: str = "gzip"
 ) -> None:
     """Writes ``pages(id, url, payload)``, ids being unique numbers, as archives under ``folder``."""
-    pages = pages.select("id", "url", "payload")
     payload = F.coalesce("payload", F.lit(""))
+    pages = pages.select("id", "url", "payload", payload_digest(payload).alias("digest"))
     digests = written(
-        pages.select("id", payload_digest(payload).alias("digest"), F.octet_length(payload).alias("size")).where(
-            F.col("size") >= revisit_from
-        ),
-        "page-digests",
+        pages.where((F.octet_length(payload) >= revisit_from) & F.col("id").isNotNull()).select("id", "digest"), "page-digests"
     )
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = written(digests.join(firsts, "digest").where("id > first").select(F.col("id").alias("_id"), "first"), "revisits")
+    again = written(digests.join(firsts, "digest").where("id > first").select("id", "digest", "first").distinct(), "revisits")
     header = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
-    urn = lambda value: F.concat(F.lit("<urn:page:"), value.cast("string"), F.lit(">"))
+    urn = lambda value: F.concat(F.lit("<urn:page:"), F.coalesce(value.cast("string"), F.lit("")), F.lit(">"))
     revisit = F.col("first").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -69,7 +67,7 @@ def write_archives(
         header("WARC-Record-ID", urn(F.col("id"))),
         header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         header("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")),
-        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), payload_digest(payload))),
+        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, header("WARC-Refers-To", urn(F.col("first")))).otherwise(""),
         F.when(revisit, header("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(""),
         header("Content-Type", F.lit("application/http; msgtype=response")),
@@ -78,7 +76,7 @@ def write_archives(
         F.col("block"),
     )
     (
-        pages.join(again, F.col("id") == F.col("_id"), "left")
+        pages.join(again, ["id", "digest"], "left")
         .withColumn("block", block)
         .select(record.alias("value"))
         .write.option("lineSep", END)
