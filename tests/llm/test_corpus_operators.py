@@ -4,6 +4,7 @@ The documents and pages are made up for the tests; personal data in them is inve
 """
 
 import base64
+import gzip
 import hashlib
 import random
 from collections import Counter, defaultdict
@@ -156,6 +157,31 @@ def test_archives_survive_records_inside_payloads(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "empty")).count() == 0
 
 
+def made_up_archive(padding):
+    """Two records, the first with ``padding`` bytes and a line break as its block."""
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{}>\r\nWARC-Target-URI: http://a/WARC/1.1\r\nContent-Length: {}\r\n\r\n"
+    first = head.format(1, padding + 2) + "x" * padding + "\r\n" + "\r\n\r\n"
+    return (first + head.format(2, 0) + "\r\n\r\n").encode(), len(first)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_archives_with_a_record_start_at_any_place_of_a_read_buffer(spark, tmp_path, pack):
+    _, length = made_up_archive(60000)
+    for shift in range(-12, 13):
+        archive, start = made_up_archive(60000 + 65536 - length + shift)
+        assert start == 65536 + shift
+        (tmp_path / f"{shift}.warc{'' if pack is bytes else '.gz'}").write_bytes(pack(archive))
+    found = warc.read_archives(spark, str(tmp_path)).groupBy("record_id").count().collect()
+    assert {r["record_id"]: r["count"] for r in found} == {"1": 25, "2": 25}
+
+
+def test_damaged_archive_raises_an_error(spark, tmp_path):
+    archive, _ = made_up_archive(100)
+    (tmp_path / "short.warc").write_bytes(archive[:-10])
+    with pytest.raises(ValueError, match="damaged"):
+        warc.read_archives(spark, str(tmp_path))
+
+
 def test_benchmark_questions(spark):
     question = "If Tom has 3.5 apples and Ann has 12 km to walk, how far will Tom walk home with 3.5 apples after the long day?"
     renamed = question.replace("Tom", "Bob").replace("Ann", "Eve").replace("3.5", "7").replace("12 km", "9 miles")

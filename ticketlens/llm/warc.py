@@ -4,11 +4,12 @@ Writing: a page becomes a ``response`` record with its payload, or a ``revisit``
 that names the page with the smallest id among those with an equal payload. Spark's
 text writer puts the records into files, so any file system it knows will do.
 
-Reading: files are cut wherever a record's first bytes appear, which may also happen
+Reading: files are cut wherever a line begins like a record, which may also happen
 inside a payload. Every task reports its candidates with the offset of the successor
 that their stated length implies. Pointer jumping then starts at offset 0 of each file and
 doubles the distance covered in every pass; candidates that are never reached are payload,
-and their bytes go back to the record that contains them.
+and their bytes go back to the record that contains them. A file whose chain of records does
+not end with the file is damaged and raises an error.
 
 Null payloads are written as empty ones. Empty tables give no records. Equal payloads of at least
 ``revisit_from`` bytes count as revisits. Repeated rows give a record each; a page without an id
@@ -29,7 +30,8 @@ from ticketlens.llm.common import written
 
 END = "\r\n\r\n"
 MAGIC = "WARC/1."
-_CUT = (END + MAGIC).encode()
+#: Its first byte appears once in it. Spark's reader can miss a separator that overlaps itself where a buffer ends.
+_CUT = ("\n" + MAGIC).encode()
 _RECORD = "record_id string, record_type string, refers_to string, target_uri string, payload_bytes long, payload_digest string"
 _PIECE = f"file string, block long, at long, size long, next long, whole boolean, {_RECORD}"
 
@@ -114,7 +116,7 @@ def read_record(piece: bytes) -> tuple:
 
 
 def _pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Stretches of the files from one appearance of a record's first bytes to the next."""
+    """Stretches of the files from one line that begins like a record to the next."""
     return (
         spark.read.option("lineSep", _CUT.decode())
         .text(folder)
@@ -184,6 +186,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
     real = reached(placed.select("file", "start", "next")).withColumn("real", F.lit(True))
     marked = placed.join(real, ["file", "start"], "left")
+    _check_ends(marked)
     records = marked.where("real and whole").select(*_names(_RECORD))
     cut_up = marked.where("real and not whole").select("file", F.col("start").alias("owner"), F.col("next").alias("end"))
     if cut_up.isEmpty():
@@ -191,8 +194,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return records.unionByName(_rejoined(spark, folder, placed, written(cut_up, "cut-records")))
 
 
+def _check_ends(marked: DataFrame) -> None:
+    """Raises an error if the last record of a file does not end where the file does."""
+    length = F.max(F.col("base") + F.col("at") + F.col("size")) - len(_CUT)
+    ends = marked.groupBy("file").agg(F.max(F.when(F.col("real"), F.col("next"))).alias("end"), length.alias("length"))
+    for file, end, length in ends.where(~F.col("end").eqNullSafe(F.col("length"))).take(1):
+        raise ValueError(f"{file} is damaged: its records lead to byte {end or 0} of {length}")
+
+
 def _rejoined(spark: SparkSession, folder: str, placed: DataFrame, cut_up: DataFrame) -> DataFrame:
-    """Records with a record's first bytes inside their payload, read from all their pieces."""
+    """Records with a line inside their payload that begins like a record, read from all their pieces."""
     latest = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = cut_up.withColumnRenamed("owner", "start")
     owned = (
