@@ -7,6 +7,7 @@ import base64
 import gzip
 import hashlib
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -192,6 +193,18 @@ def test_benchmark_questions(spark):
     assert templates.find_questions(docs.limit(0), items).count() == 0
 
 
+def test_benchmark_questions_in_other_case_and_wrapping(spark):
+    question = (
+        "On Monday Peter gave Anna two pears, then Maria and Peter sold Oscar the rest, while Clara told Bruno that Anna "
+        "had lost every pear; how many pears did Peter keep?"
+    )
+    texts = [question, question.lower(), question.upper(), textwrap.fill(question, 20), question.replace(" ", "\n"), "Nothing of " + question[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, question), (2, question.lower())], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.found == r.windows for r in templates.find_questions(docs, items).collect()}
+    assert found == {(doc, item): True for doc in range(5) for item in (1, 2)}
+
+
 def test_pseudonyms_round_trip(spark):
     texts = [
         "call +1 (873) 555-4781, 873-555-4781, from 47.214.15.140 not 999.1.1.1, write to bosbt.42@mail8.example.com!",

@@ -8,6 +8,9 @@ compared at the place of the match: one value of the question must stand for one
 document throughout, or the place does not count. A document holds a question when
 ``LEAST_SHARE`` of the question's windows are found at places that pass.
 
+Which words are names depends on their case, so windows are also compared by their plain lower-cased
+words. That finds exact wording in any case and with any line breaks.
+
 Only windows with enough plain words count, so lists of numbers or names match
 nothing. Questions shorter than a window, null and empty texts match nothing. A
 document may hold several questions; repeated rows count once. Rows without an id cannot
@@ -34,13 +37,12 @@ UNITS = (
 
 # A slot's type leads its value, so that both stay in one token.
 _NUMBER, _NAME, _UNIT = "\x01", "\x02", "\x03"
-_SLOT = f"[{_NUMBER}{_NAME}{_UNIT}]"
 
 
 def tokens(text: Column) -> Column:
     """Lower-case words and typed slots of a text."""
     # possessive groups, because Java's matcher goes one call deeper for each repeat of others
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x08]", " ")
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x08\s\x85\p{Z}]++", " ")
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(\p{Lu}\p{Ll}+)", f"{_NAME}$1")
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(\p{N}++(?:[.,]\p{N}++)*+)", f"{_NUMBER}$1 ")
     text = F.regexp_replace(text, rf"({_NUMBER}[\p{{N}}.,]+) +{_NAME}?(?i)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {_UNIT}$2")
@@ -51,7 +53,7 @@ def tokens(text: Column) -> Column:
 
 
 def _is_slot(token: Column) -> Column:
-    return token.rlike("^" + _SLOT)
+    return token < "\x04"
 
 
 def window_hashes(found: Column) -> Column:
@@ -65,12 +67,30 @@ def window_hashes(found: Column) -> Column:
     return let(types, hashed)
 
 
+def plain_words(found: Column) -> Column:
+    """A token array with slots as plain words."""
+    return F.transform(found, lambda t: F.translate(t, _NUMBER + _NAME + _UNIT, ""))
+
+
+def _both_hashes(found: Column) -> Column:
+    """Per window of a token array its hash by slot types and, if it differs, that by plain words."""
+    return let(
+        found,
+        lambda t: F.zip_with(window_hashes(t), window_hashes(plain_words(t)), lambda a, b: F.array_distinct(F.array(a, b))),
+    )
+
+
 def _question_windows(questions: DataFrame) -> DataFrame:
-    """One row per window that counts: its hash, place and the number of its question's windows."""
+    """Two rows per window that counts, by slot types and ``exact``: hash, place and the number of its question's windows."""
     plain = F.filter(F.slice("tokens", F.col("place") + 1, WINDOW), lambda t: ~_is_slot(t))
-    placed = questions.select("item", "tokens", F.posexplode(window_hashes(F.col("tokens"))).alias("place", "hash"))
-    counted = placed.where(F.size(F.array_distinct(plain)) >= LEAST_WORDS).select("item", "place", "hash")
-    totals = counted.groupBy("item").agg(F.count(F.lit(1)).alias("windows"))
+
+    def counting(hashes: Column, exact: bool) -> DataFrame:
+        placed = questions.select("item", "tokens", F.posexplode(hashes).alias("place", "hash"))
+        return placed.where(F.size(F.array_distinct(plain)) >= LEAST_WORDS).select("item", "place", "hash", F.lit(exact).alias("exact"))
+
+    by_type = counting(window_hashes(F.col("tokens")), False)
+    counted = by_type.unionByName(counting(window_hashes(plain_words(F.col("tokens"))), True))
+    totals = by_type.groupBy("item").agg(F.count(F.lit(1)).alias("windows"))
     return counted.join(totals, "item")
 
 
@@ -92,23 +112,26 @@ def find_questions(
         benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).alias("item"), tokens(F.col("text")).alias("tokens")).distinct(), "questions"
     )
     windows = written(_question_windows(questions), "question-windows")
-    hashes = docs.select(F.col(id_column).alias("id"), F.posexplode(window_hashes(tokens(F.col("text")))).alias("at", "hash"))
+    places = docs.select(F.col(id_column).alias("id"), F.posexplode(_both_hashes(tokens(F.col("text")))).alias("at", "hashes"))
+    hashes = places.select("id", "at", F.explode("hashes").alias("hash"))
     matches = written(
-        hashes.join(windows, "hash").select("id", "item", "windows", "place", (F.col("at") - F.col("place")).alias("shift")).distinct(),
+        hashes.join(windows, "hash").select("id", "item", "windows", "exact", "place", (F.col("at") - F.col("place")).alias("shift")).distinct(),
         "question-matches",
     )
     with_slots = questions.where(F.exists("tokens", _is_slot)).withColumnRenamed("tokens", "question")
-    in_doubt = matches.select("id", "item", "shift").distinct().join(with_slots, "item")
+    in_doubt = matches.where("not exact").select("id", "item", "exact", "shift").distinct().join(with_slots, "item")
     texts = docs.select(F.col(id_column).alias("id"), "text")
     mixed_up = (
         texts.join(in_doubt, "id")
         .where(~_same_throughout(F.col("question"), tokens(F.col("text")), F.col("shift")))
-        .select("id", "item", "shift")
+        .select("id", "item", "exact", "shift")
     )
     return (
-        matches.join(mixed_up, ["id", "item", "shift"], "left_anti")
-        .groupBy("id", "item")
+        matches.join(mixed_up, ["id", "item", "exact", "shift"], "left_anti")
+        .groupBy("id", "item", "exact")
         .agg(F.count_distinct("place").alias("found"), F.max("windows").alias("windows"))
+        .groupBy("id", "item")
+        .agg(F.max("found").alias("found"), F.max("windows").alias("windows"))
         .where(F.col("found") >= LEAST_SHARE * F.col("windows"))
         .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "found", "windows")
     )
