@@ -220,6 +220,26 @@ def test_pseudonyms_round_trip(spark):
     assert by_id(pseudonyms.pseudonymise(hidden, "k", undo=True), "text") == dict(enumerate(texts))
 
 
+def test_pseudonyms_of_values_beside_other_digits(spark):
+    # made-up numbers
+    card, phones, date = "4111 1111 1111 1111", ["415-555-2671", "212-555-2671", "415-555-2672"], "2024-01-05"
+    lines = {
+        f"{phones[0]} {date}": [phones[0], date], f"{card} 123": [card], f"{card} 12/27": [card], f"order 12 {card}": [card],
+        f"{phones[1]} {phones[2]}": phones[1:], f"2024 {card}": [card], f"{card} {date}": [card, date], f"{card} {card}": [card],
+        f"{card} 12ab": [card], "3782 822463 10005 1234": ["3782 822463 10005"], "3056 930902 5904": ["3056 930902 5904"],
+        "41111111 11111111": ["41111111 11111111"],
+    }
+    values = sorted({v for found in lines.values() for v in found})
+    docs = spark.createDataFrame(list(enumerate([*lines, *values])), "doc_id long, text string")
+    hidden = by_id(pseudonyms.pseudonymise(docs, "k"), "text")
+    alone = {v: hidden[len(lines) + i] for i, v in enumerate(values)}
+    assert all(v != new for v, new in alone.items())
+    for i, (line, found) in enumerate(lines.items()):
+        for value in found:
+            line = line.replace(value, alone[value])
+        assert hidden[i] == line
+
+
 def test_mix_meets_targets(docs, none, rows):
     mix = mixing.mix_sources(docs)
     got = by_id(mix, "size", "source_size", "target", "taken")

@@ -7,6 +7,10 @@ in shifting each other by a keyed hash. So a card number stays a valid card numb
 get equal pseudonyms in all documents and different values different ones, and who
 holds the key can undo it (``undo=True``).
 
+Digits in a row may hold several values, as in tables and payment lines. Phone numbers and dates are taken
+out by their form; in what is left, cards in their usual groups go before any other grouping. Undoing can
+misread a card if digits beside it happen to form another valid card with its pseudonym.
+
 What fails its check stays as it is, and so does all other text. Null texts stay null.
 Dates outside 1900-01-01 to 2100-05-02 are not personal and stay.
 """
@@ -31,7 +35,15 @@ ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
 ACCESS_KEY = r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])"
 SECRET = r"(?<=password=|token=|token = \"|secret=)[0-9a-f]{12,}"
-ANY = "|".join([EMAIL, ADDRESS, DATE, CARD, PHONE, ACCESS_KEY, SECRET])
+#: Digits grouped as on cards, at the start of a text or behind one separator.
+GROUPED = r"^[ -]?(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})(?![0-9])"
+_SHORT_CARD = r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4}(?![0-9A-Za-z])"
+#: Groups of digits, 13 digits or more, up to the next phone number or date.
+RUN = (
+    rf"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){{12}})(?:{_SHORT_CARD}|[0-9]++(?![A-Za-z])"
+    rf"(?:[ -](?!{_SHORT_CARD}|{PHONE}|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?![0-9])|[0-9]{{2}}[./][0-9]{{2}}[./][0-9]{{4}}(?![0-9]))[0-9]++(?![0-9A-Za-z]))*+)"
+)
+ANY = "|".join([EMAIL, ADDRESS, DATE, PHONE, RUN, ACCESS_KEY, SECRET])
 
 #: Days from 1900-01-01 that dates are permuted in, as the product of the halves' sizes.
 DATE_HALVES = (270, 271)
@@ -117,6 +129,46 @@ def _check_digit(body: Column) -> Column:
     return F.pmod(-F.aggregate(doubled, F.lit(0), lambda a, d: a + d), F.lit(10)).cast("string")
 
 
+def _is_card(value: Column) -> Column:
+    return let(
+        F.regexp_replace(value, "[^0-9]", ""),
+        lambda d: (F.length(d) > 12) & (_check_digit(d.substr(F.lit(1), F.length(d) - 1)) == F.right(d, F.lit(1))),
+    )
+
+
+def _swapped(text: Column, pattern: str, values: Column) -> Column:
+    """``text`` with the matches of ``pattern`` replaced in turn by ``values``."""
+    return F.array_join(F.zip_with(F.split(text, pattern), values, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
+def _cards(run: Column, permute: Permutation) -> Column:
+    """Replaces the cards in a run of digit groups: those in usual groups or, if there are none, in any."""
+
+    def step(s: Column, g: Column) -> Column:
+        state = lambda text, skip: F.struct(text.alias("text"), skip.alias("skip"))
+        return (
+            F.when(s["skip"] > 0, state(s["text"], s["skip"] - 1))
+            .when(g["card"] != "", state(F.concat(s["text"], _card(g["card"], permute)), F.regexp_count(g["card"], F.lit("[0-9]+")) - 1))
+            .otherwise(state(F.concat(s["text"], g["group"]), F.lit(0)))
+        )
+
+    def with_cards(groups: Column) -> Column:
+        card = lambda i: F.regexp_extract(F.array_join(F.slice(groups, i + 1, 5), ""), GROUPED, 0)
+        return F.transform(
+            groups, lambda g, i: F.struct(g.alias("group"), let(card(i), lambda c: F.when(_is_card(c), c).otherwise("")).alias("card"))
+        )
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("skip"))
+    loose = _swapped(run, CARD, F.transform(F.regexp_extract_all(run, F.lit(CARD), F.lit(0)), lambda c: _card(c, permute)))
+    phone_inside = run.rlike(f"^{_SHORT_CARD}$") & ~_is_card(run) & run.substr(6, 99).rlike(f"^{PHONE}$")
+    return F.when(phone_inside, F.concat(run.substr(1, 5), _phone(run.substr(6, 99), permute))).otherwise(
+        let(
+            with_cards(F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0))),
+            lambda found: F.when(F.exists(found, lambda g: g["card"] != ""), F.aggregate(found, start, step, lambda s: s["text"])).otherwise(loose),
+        )
+    )
+
+
 def _card(value: Column, permute: Permutation) -> Column:
     def replaced(digits: Column) -> Column:
         n = F.length(digits) - 1
@@ -175,8 +227,8 @@ def _pseudonym(value: Column, permute: Permutation) -> Column:
         .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(value, "yyyy-MM-dd", permute))
         .when(value.rlike("^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$"), _date(value, "dd.MM.yyyy", permute))
         .when(value.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _date(value, "MM/dd/yyyy", permute))
-        .when(whole(CARD), _card(value, permute))
         .when(whole(PHONE), _phone(value, permute))
+        .when(value.rlike("^[0-9][0-9 -]+$") & (F.length(F.regexp_replace(value, "[^0-9]", "")) > 12), _cards(value, permute))
         .otherwise(permute.characters("secret", value, DIGITS, "abcdef"))
     )
 
@@ -191,9 +243,7 @@ def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
         return let(
             new,
             lambda values: F.struct(
-                F.array_join(
-                    F.zip_with(F.split("text", pattern), values, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
-                ).alias("text"),
+                _swapped(F.col("text"), pattern, values).alias("text"),
                 F.size(F.filter(F.zip_with(found, values, lambda a, b: a != b), lambda x: x)).cast("long").alias("n"),
             ),
         )
