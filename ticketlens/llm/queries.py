@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import html_text, licenses, line_dedup, mixing, outliers, pseudonyms, pu_quality, simhash, templates, warc
+from ticketlens.llm import (
+    html_text,
+    language_id,
+    licenses,
+    line_dedup,
+    mixing,
+    outliers,
+    pseudonyms,
+    pu_quality,
+    simhash,
+    templates,
+    warc,
+)
 from ticketlens.llm.common import table
 from ticketlens.session import run_folder
 
@@ -70,3 +82,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document with a model of those whose language is known."""
+    return language_id.identify(table(spark, data_dir, "documents"))
