@@ -114,3 +114,26 @@ def test_append_after_an_attempt_that_broke_off(spark, tmp_path):
     store.append(spark.createDataFrame([], TICKETS), label="epoch-1")
     assert store.has_part("epoch-1") and not store.has_part("epoch-2")
     assert store.read().count() == 0
+
+
+def test_unreadable_files_do_not_stop_the_others(spark, tmp_path):
+    line = "{},Jam,text,Acme,Lee,Complete,2026-04-05 10:00:00,0,0,Jam,Printer\n"
+    good = [_write(tmp_path, f"{name}.csv", f"{HEADER}\n" + line.format(name)) for name in ("E01", "E02")]
+    damaged = _write(tmp_path, "damaged.csv", f"{HEADER}\n" + line.format("E02"))
+    with open(damaged, "ab") as fh:
+        fh.write(line.format("E03").encode() + b"\xff")
+    os.makedirs(tmp_path / "folder.csv")
+    paths = [str(tmp_path / "missing.csv"), good[0], damaged, str(tmp_path / "folder.csv"), _write(tmp_path, "empty.csv", ""), good[1]]
+    store = AppendTable(spark, str(tmp_path / "store"), TICKETS)
+    report = importing.import_csv(spark, paths, store, str(tmp_path / "run")).collect()
+    assert {r.file_name: (r.status, r.new_tickets, r.error, r.unreadable) for r in report} == {
+        "missing.csv": ("error", 0, "no such file", True),
+        "E01.csv": ("ok", 1, None, False),
+        "damaged.csv": ("error", 0, "not UTF-8 text", True),
+        "folder.csv": ("error", 0, "a folder, not a file", True),
+        "empty.csv": ("error", 0, "an empty file", True),
+        "E02.csv": ("ok", 1, None, False),
+    }
+    assert sorted(r.ticket_number for r in store.read().collect()) == ["E01", "E02"]
+    nothing = importing.import_csv(spark, [paths[0]], store, str(tmp_path / "again")).collect()
+    assert [(r.file_name, r.status) for r in nothing] == [("missing.csv", "error")]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.numeric import round_half_even, shortest_text
@@ -32,24 +32,29 @@ HISTORY_COLUMNS = [
 ]
 
 
-def scope_counts(tickets: DataFrame, window: Window) -> DataFrame:
+def scope_counts(tickets: DataFrame, window: Window, at: str = "created", weight: Column | None = None) -> DataFrame:
     """all_time, first_seen, recent and prior counts per issue scope and per account.
 
     Recent is ``created >= since`` or undated; prior is ``since - w <= created < since``
-    with ``w`` the window length in days.
+    with ``w`` the window length in days. Rows may stand for several tickets of one day,
+    ``weight`` each, with the day in the column ``at``.
     """
     since = window.start
     if since is None:
         raise ValueError("history needs a window start")
     prior_start = since - timedelta(days=window.length_days)
-    created = F.col("created")
+    created = F.col(at)
     recent = created.isNull() | (created >= ntz_literal(since))
     prior = (created >= ntz_literal(prior_start)) & (created < ntz_literal(since))
+
+    def counted(rows: Column) -> Column:
+        return F.count_if(rows) if weight is None else F.sum(F.when(rows, weight).otherwise(0))
+
     per_issue = tickets.groupBy("account", "issue_type").agg(
-        F.count(F.lit(1)).alias("all_time_count"),
-        F.min("created").alias("_first"),
-        F.count_if(recent).alias("recent_count"),
-        F.count_if(prior).alias("prior_count"),
+        counted(F.lit(True)).alias("all_time_count"),
+        F.min(created).alias("_first"),
+        counted(recent).alias("recent_count"),
+        counted(prior).alias("prior_count"),
     )
     per_account = per_issue.groupBy("account").agg(
         F.lit(MULTIPLE).alias("issue_type"),
@@ -89,6 +94,11 @@ def history(tickets: DataFrame, window: Window) -> DataFrame:
     return with_trend(scope_counts(tickets, window), window.length_days)
 
 
+def history_from_days(counts: DataFrame, window: Window) -> DataFrame:
+    """As :func:`history`, from ``counts(account, issue_type, day, tickets)``."""
+    return with_trend(scope_counts(counts, window, "day", F.col("tickets")), window.length_days)
+
+
 def history_if_windowed(
     tickets: DataFrame, window: Window, accounts: DataFrame | None = None
 ) -> DataFrame | None:

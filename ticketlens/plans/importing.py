@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from ticketlens.functions.numeric import DECIMAL_TEXT
 from ticketlens.functions.text import null_if_missing
 from ticketlens.operators import detect, ingest
+from ticketlens.operators.history import history_from_days
 from ticketlens.operators.window import Window, in_window
 from ticketlens.session import run_folder
 from ticketlens.sources.csv_exports import read_exports
+from ticketlens.sources.daily_counts import DailyCounts
+from ticketlens.sources.monthly_store import MonthlyStore
 from ticketlens.sources.store import AppendTable
 from ticketlens.sources.tables import TICKETS, read_table, table_path
 
@@ -102,7 +105,7 @@ def merge_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_import(
     spark: SparkSession,
-    store: AppendTable,
+    store: AppendTable | MonthlyStore,
     files: DataFrame,
     rows: DataFrame,
     run_dir: str,
@@ -121,8 +124,9 @@ def run_import(
     """
     rows = rows.join(files.select("file_name"), "file_name", "left_semi")
     stamp = run_time or dt.datetime.now(dt.timezone.utc)
+    lines = ingest.lines_in_load_order(files, rows)
     classified = (
-        ingest.classify(ingest.lines_in_load_order(files, rows), store.read(), issue_types, sub_issue_types)
+        ingest.classify(lines, store.holding(lines), issue_types, sub_issue_types)
         .withColumn("imported_at", F.lit(stamp).cast("timestamp"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -154,19 +158,52 @@ def import_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def _first_half(files: DataFrame) -> DataFrame:
+    """The files of the first half of the import batches."""
+    batches = files.select("import_batch").distinct()
+    return files.join(batches.orderBy("import_batch").limit(batches.count() // 2), "import_batch", "left_semi")
+
+
 def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the first half of the import batches, as if the job stopped there, then
     rerun over all files; returns the resulting store."""
     run_dir = run_folder(spark, "restart")
     store = seeded_store(spark, data_dir, run_dir)
     files, rows = export_files(spark, data_dir), export_rows(spark, data_dir)
-    batches = files.select("import_batch").distinct()
-    first_half = files.join(batches.orderBy("import_batch").limit(batches.count() // 2), "import_batch", "left_semi")
+    first_half = _first_half(files)
     run_import(spark, store, first_half, rows, os.path.join(run_dir, "first")).collect()
     run_import(spark, store, files, rows, os.path.join(run_dir, "again")).collect()
     return store.read().select("ticket_number", "title", "account", "issue_type", "created", "sub_issue_type")
 
 
+def history_after_import(spark: SparkSession, data_dir: str, window: Window = Window()) -> DataFrame:
+    """The trend of every account and issue after two imports, from daily counts that were kept up to date.
+
+    After each import only the tickets that it added are counted."""
+    run_dir = run_folder(spark, "history")
+    store, counts = seeded_store(spark, data_dir, run_dir), DailyCounts(spark, os.path.join(run_dir, "daily_counts"))
+    counts.catch_up(store)
+    files, rows = export_files(spark, data_dir), export_rows(spark, data_dir)
+    first_half = _first_half(files)
+    for name, part in {"first": first_half, "second": files.join(first_half, "file_name", "left_anti")}.items():
+        run_import(spark, store, part, rows, os.path.join(run_dir, name))
+        counts.catch_up(store)
+    return history_from_days(counts.read(), window)
+
+
+def store_by_month(spark: SparkSession, data_dir: str, window: Window = Window()) -> DataFrame:
+    """Lay the store out by month, import all exports into it, and report every month's tickets."""
+    run_dir = run_folder(spark, "months")
+    store = MonthlyStore(spark, os.path.join(run_dir, "store"))
+    given = store.append(read_table(spark, data_dir, "tickets"))
+    run_import(spark, store, export_files(spark, data_dir), export_rows(spark, data_dir), run_dir)
+    held = store.parts().groupBy("month").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("append") != given).alias("added")
+    )
+    seen = store.window(window).groupBy("month").agg(F.count(F.lit(1)).alias("in_window"))
+    return held.join(seen, "month", "left").na.fill(0, ["in_window"])
+
+
 def rejected_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line that adds no ticket, with the first reason, written beside the store."""
     run_dir = run_folder(spark, "quarantine")
@@ -301,11 +338,15 @@ def import_csv(
 ) -> DataFrame:
     """Import export CSV files, in argument order, into ``store``; one report row per file.
 
-    A file whose header lacks a required column is reported with the missing
-    names and loads nothing; the other files load.
+    A file whose header lacks a required column is reported with the missing names, one
+    that cannot be read with the reason, as ``unreadable``. Both load nothing; the others load
+    as if these had not been given.
     """
-    files, rows = read_exports(spark, paths, run_dir, import_batch)
-    return run_import(spark, store, files, rows, run_dir, issue_types=issue_types, sub_issue_types=sub_issue_types)
+    files, rows, failed = read_exports(spark, paths, run_dir, import_batch)
+    report = run_import(spark, store, files, rows, run_dir, issue_types=issue_types, sub_issue_types=sub_issue_types)
+    none = [F.lit(0).cast("long").alias(c) for c in ("new_tickets", "skipped", "rejected")]
+    failed = failed.select("file_name", F.lit("error").alias("status"), *none, "error", F.lit(True).alias("unreadable"))
+    return report.withColumn("unreadable", F.lit(False)).unionByName(failed)
 
 
 def merge_csv(
@@ -315,8 +356,10 @@ def merge_csv(
     issue_types: Iterable[str] = ingest.EXCLUDED_ISSUE_TYPES,
     sub_issue_types: Iterable[str] = ingest.EXCLUDED_SUB_ISSUE_TYPES,
 ) -> DataFrame:
-    """Export CSV files merged into one ticket set, the last copy of each ticket winning."""
-    files, rows = read_exports(spark, paths, run_dir or run_folder(spark, "merge"))
+    """Export CSV files merged into one ticket set, the last copy of each ticket winning.
+
+    Files that cannot be read are left out."""
+    files, rows, _ = read_exports(spark, paths, run_dir or run_folder(spark, "merge"))
     lines = ingest.lines_in_load_order(files, rows).where(
         F.col("ok") & ~ingest.is_noise(issue_types, sub_issue_types) & F.col("ticket_number").isNotNull()
     )

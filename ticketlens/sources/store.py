@@ -63,6 +63,10 @@ class AppendTable:
             return self.spark.createDataFrame([], self.schema)
         return reduce(lambda a, b: a.unionByName(b), frames)
 
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """Stored rows among which all that ``rows`` may repeat are found; here the whole table."""
+        return self.read()
+
     def append(self, rows: DataFrame, label: str | None = None) -> str:
         """Write ``rows`` as one new committed append; returns its folder.
 

@@ -107,8 +107,16 @@ RUN_PATTERNS = T.StructType(
     ]
 )
 
+RUN_CLUSTERS = T.StructType(
+    [T.StructField("cache_key", T.StringType()), T.StructField("ticket_numbers", T.ArrayType(T.StringType()))]
+)
+
+MODEL_PROMPTS = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("prompt_text", T.StringType())])
+
 SCHEMAS = {
     "run_patterns": RUN_PATTERNS,
+    "run_clusters": RUN_CLUSTERS,
+    "model_prompts": MODEL_PROMPTS,
     "tickets": TICKETS,
     "export_rows": EXPORT_ROWS,
     "export_files": EXPORT_FILES,
