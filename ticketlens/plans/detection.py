@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.numeric import round_half_even, shortest_text
 from ticketlens.functions.text import primary_contact
-from ticketlens.operators import detect, keywords, rank
+from ticketlens.operators import cover, detect, keywords, rank
 from ticketlens.operators.window import Window, in_window
+from ticketlens.session import kept
 from ticketlens.sources.tables import read_table
 
 STANDARD = Window()
@@ -164,3 +165,21 @@ def report_rows(ranked: DataFrame) -> DataFrame:
 def pattern_report(spark: SparkSession, data_dir: str, window: Window = STANDARD, top: int = 20) -> DataFrame:
     """The ranked top patterns as a display table."""
     return report_rows(ranked_patterns(spark, data_dir, window, top))
+
+
+def pattern_cover(spark: SparkSession, data_dir: str, window: Window = STANDARD) -> DataFrame:
+    """The detected patterns in the order in which they explain most tickets that none before them has.
+
+    ``coverage`` is the share of all window tickets that the patterns up to there explain."""
+    w = window_tickets(spark, data_dir, window)
+    patterns = kept(detect.detect_patterns(w).select(*detect.PATTERN_KEY, "ticket_count"), "patterns")
+    taken = cover.greedy_cover(detect.pattern_members(w, patterns, columns=()))
+    total = w.agg(F.count(F.lit(1))).scalar()
+    return taken.join(patterns, detect.PATTERN_KEY).select(
+        F.col("pos").cast("long").alias("pos"),
+        *detect.PATTERN_KEY,
+        "ticket_count",
+        "added",
+        "covered",
+        (F.col("covered") / total).alias("coverage"),
+    )
