@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
 
-from ticketlens.operators import detect, history as hist
+from ticketlens.operators import changes, detect, history as hist
 from ticketlens.operators.ordering import rank_rows
 from ticketlens.operators.window import Window, between, in_window, ntz_literal
 from ticketlens.plans.detection import STANDARD, tickets
@@ -149,3 +149,8 @@ def monthly_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("tickets")
     )
     return counts.withColumn("accounts_total", F.sum("tickets").over(W.partitionBy("account", "month")))
+
+
+def volume_change_points(spark: SparkSession, data_dir: str, as_of: date = STANDARD.as_of) -> DataFrame:
+    """For every account and issue, the week in which its ticket volume changed most clearly."""
+    return changes.change_points(changes.weekly_counts(tickets(spark, data_dir), as_of), as_of)
