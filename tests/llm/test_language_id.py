@@ -34,10 +34,11 @@ def test_known_words_first_then_shorter_n_grams():
     counts = [("a", 0, "sun", 3), ("a", 0, "moon", 1), ("b", 0, "sol", 1), ("b", 3, "olo", 1), ("a", 2, "oo", 1), ("b", 2, "oo", 3), ("b", 2, "lo", 1)]
     model = language_id.build(pd.DataFrame(counts, columns=["lang", "size", "entry", "n"]))
     p = language_id.PENALTY
-    assert model.fallback("solo").tolist() == [p, 0.0]
-    assert model.fallback("boo").tolist() == pytest.approx([0.0, -math.log10(0.75)])
-    assert model.fallback("loo").tolist() == pytest.approx([p / 2, (-math.log10(0.75) - math.log10(0.25)) / 2])
-    assert model.fallback("xyz").tolist() == [p, p]
+    cost = lambda word: model.costs[model.entries_of(word)].mean(0).tolist()
+    assert cost("solo") == [p, 0.0]
+    assert cost("boo") == pytest.approx([0.0, -math.log10(0.75)])
+    assert cost("loo") == pytest.approx([p / 2, (-math.log10(0.75) - math.log10(0.25)) / 2])
+    assert model.entries_of("xyz") == []
     lang, score = model.predict("Sun sun sol")
     costs = [(2 * -math.log10(0.75) + p) / 3, 2 * p / 3]
     assert lang == "a" and score == pytest.approx(10 ** -costs[0] / sum(10**-c for c in costs))

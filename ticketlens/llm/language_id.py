@@ -33,6 +33,8 @@ SAMPLE = 5_000
 ENTRIES = 10_000
 LONGEST = 5
 PENALTY = 7.0
+#: Most words whose entries a task remembers.
+SEEN = 100_000
 UNKNOWN = "und"
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
@@ -48,35 +50,38 @@ class Model:
     languages: list[str]
     rows: list[dict[str, int]]
     costs: np.ndarray
-    unseen: dict[str, np.ndarray] = field(default_factory=dict)
+    seen: dict[str, list[int]] = field(default_factory=dict)
 
-    def fallback(self, word: str) -> np.ndarray:
-        """Cost of a word that is in no language."""
+    def entries_of(self, word: str) -> list[int]:
+        """The rows that share a word's cost: its own, or those of its longest known n-grams."""
+        if word in self.rows[0]:
+            return [self.rows[0][word]]
         padded = f" {word} "
         for size in range(LONGEST, 0, -1):
-            known = [self.rows[size][g] for i in range(len(padded) - size + 1) if (g := padded[i : i + size]) in self.rows[size]]
-            if known:
-                return self.costs[known].mean(0)
-        return np.full(len(self.languages), PENALTY)
+            row_of = self.rows[size].get
+            found = [row_of(padded[i : i + size]) for i in range(len(padded) - size + 1)]
+            if known := [row for row in found if row is not None]:
+                return known
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the likelihood of an average word."""
         counts = count_words(text)
         if not counts or not self.languages:
             return UNKNOWN, 0.0
-        words = self.rows[0]
-        known = [(words[w], n) for w, n in counts.items() if w in words]
-        total = np.zeros(len(self.languages))
-        if known:
-            rows, times = np.array(known).T
-            total += times @ self.costs[rows]
+        rows, shares, unknown, seen = [], [], 0, self.seen
         for word, n in counts.items():
-            if word not in words:
-                if word not in self.unseen:
-                    if len(self.unseen) >= ENTRIES:
-                        self.unseen.clear()
-                    self.unseen[word] = self.fallback(word)
-                total += n * self.unseen[word]
+            found = seen.get(word)
+            if found is None:
+                if len(seen) >= SEEN:
+                    seen.clear()
+                found = seen[word] = self.entries_of(word)
+            if found:
+                rows += found
+                shares += [n / len(found)] * len(found)
+            else:
+                unknown += n
+        total = np.array(shares) @ self.costs[np.array(rows, np.int64)] + unknown * PENALTY
         mean = total / counts.total()
         best = int(np.argmin(np.round(mean, 9)))
         return self.languages[best], float(1 / (10.0 ** (mean[best] - mean)).sum())
