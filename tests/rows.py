@@ -11,7 +11,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["tickets", "export_rows", "export_files", "recommendation_cache", "model_calls"]
+TABLES = ["tickets", "export_rows", "export_files", "recommendation_cache", "model_calls", "model_prompts"]
 
 
 def _norm(v):
