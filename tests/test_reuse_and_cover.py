@@ -1,6 +1,7 @@
 """Cache lookups by overlap and the order of patterns by what they add, against plain loops."""
 
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ import pytest
 from tests.rows import duck_rows, read_reply
 from tests.test_outcomes import rows_of
 from ticketlens.operators import cover, similar
-from ticketlens.plans import cache_reuse, detection, detection_sql
+from ticketlens.plans import accounts, cache_reuse, detection, detection_sql
 
 ORDER = {"recurring_issue": 0, "repeat_contact": 1, "same_day_burst": 2}
 
@@ -108,3 +109,24 @@ def test_tolerant_cache_lookup(spark, request, where):
     rows = [tuple(r) for r in cache_reuse.tolerant_cache_lookup(spark, data_dir).collect()]
     assert set(rows) == want and len(rows) == len(want)
     assert any(r[3] or r[4] for r in rows) and any(r[1] is None for r in rows)
+
+
+@pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
+def test_untyped_recurring_issues(spark, request, where):
+    data_dir = request.getfixturevalue(where)
+    by_account = defaultdict(list)
+    for t in rows_of(data_dir, "tickets"):
+        words = {w for c in ("title", "description") for w in re.findall(r"[^\W\d_]{3,}", t[c].lower())}
+        if t["issue_type"] == "" and words:
+            by_account[t["account"]].append((t["ticket_number"], words))
+    want = set()
+    for account, tickets in by_account.items():
+        groups = [{n} for n, _ in tickets]
+        for i, (a, words) in enumerate(tickets):
+            for b, others in tickets[:i]:
+                if 10 * len(words & others) >= 7 * len(words | others):
+                    joined = [g for g in groups if a in g or b in g]
+                    groups = [g for g in groups if g not in joined] + [set().union(*joined)]
+        want |= {(account, min(g), len(g), tuple(sorted(g))) for g in groups if len(g) > 1}
+    got = [(r[0], r[1], r[2], tuple(r[3])) for r in accounts.untyped_recurring_issues(spark, data_dir).collect()]
+    assert set(got) == want and len(got) == len(want) > 0

@@ -26,14 +26,16 @@ def _rare_items(sets: DataFrame, counts: DataFrame, keys: list[str], share: Frac
     return found.join(sets.select("id", *keys), "id").select(*keys, "id", "size", F.col("rare.item").alias("item"))
 
 
-def similar_sets(left: DataFrame, right: DataFrame, keys: list[str], share: Fraction) -> DataFrame:
+def similar_sets(left: DataFrame, right: DataFrame | None, keys: list[str], share: Fraction) -> DataFrame:
     """``(left_id, right_id, shared, left_size, right_size)`` of sets with equal ``keys`` that have at least ``share``
     of their items in common.
 
     Both sides hold one row per ``id`` with ``keys`` and ``items``, an array without nulls or repeats.
-    Empty sets are similar to none.
+    Empty sets are similar to none. Without ``right``, the sets of ``left`` are compared with each
+    other and each pair comes once, the smaller id left.
     """
-    sides = [kept(side.select("id", *keys, "items"), "sets") for side in (left, right)]
+    sides = [kept(side.select("id", *keys, "items"), "sets") for side in (left, right) if side is not None]
+    sides = sides * 2 if right is None else sides
     listed = [side.select(F.explode("items").alias("item")) for side in sides]
     counts = kept(listed[0].unionByName(listed[1]).groupBy("item").agg(F.count(F.lit(1)).alias("sets")), "item-counts")
     a, b = (
@@ -42,6 +44,8 @@ def similar_sets(left: DataFrame, right: DataFrame, keys: list[str], share: Frac
     )
     smaller, larger = F.least("left_size", "right_size"), F.greatest("left_size", "right_size")
     met = a.join(b, [*keys, "item"]).where(smaller * share.denominator >= larger * share.numerator)
+    if right is None:
+        met = met.where("left_id < right_id")
     pairs = met.select("left_id", "right_id", "left_size", "right_size").distinct()
     for side, name in zip(sides, ("left", "right")):
         pairs = pairs.join(side.select(F.col("id").alias(f"{name}_id"), F.col("items").alias(f"{name}_items")), f"{name}_id")

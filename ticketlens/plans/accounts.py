@@ -4,6 +4,7 @@ load, pattern coverage, and short descriptions."""
 from __future__ import annotations
 
 import re
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,11 @@ from pyspark.sql import types as T
 from ticketlens.functions.text import primary_contact, short_description as short_text
 from ticketlens.operators import detect
 from ticketlens.operators.components import components
+from ticketlens.operators.keywords import ticket_words
+from ticketlens.operators.similar import similar_sets
 from ticketlens.operators.window import Window
 from ticketlens.plans.detection import STANDARD, tickets, window_tickets
+from ticketlens.session import kept
 
 DAY_MICROS = 86_400_000_000
 
@@ -132,16 +136,18 @@ def overlapping_pattern_groups(spark: SparkSession, data_dir: str, window: Windo
     """Patterns grouped transitively by shared member tickets, with group sizes."""
     w = window_tickets(spark, data_dir, window)
     members = detect.pattern_members(w, detect.detect_patterns(w), columns=())
-    pid = F.concat_ws("|", *detect.PATTERN_KEY)
-    edges = members.select(*detect.PATTERN_KEY, pid.alias("node"), F.col("ticket_number").alias("item"))
+    # a name that contains the separator could read as another pattern's, so nodes are structs
+    edges = members.select(*detect.PATTERN_KEY, F.struct(*detect.PATTERN_KEY).alias("node"), F.col("ticket_number").alias("item"))
     groups = components(edges.select("node", "item"))
     labelled = edges.join(groups, "node")
     sizes = labelled.groupBy("component").agg(
-        F.count_distinct("node").alias("group_patterns"), F.count_distinct("item").alias("group_tickets")
+        F.count_distinct("node").alias("group_patterns"),
+        F.count_distinct("item").alias("group_tickets"),
+        F.min(F.concat_ws("|", *detect.PATTERN_KEY)).alias("group_id"),
     )
     patterns = labelled.select(*detect.PATTERN_KEY, "component").distinct()
     return patterns.join(sizes, "component").select(
-        *detect.PATTERN_KEY, F.col("component").alias("group_id"), "group_patterns", "group_tickets"
+        *detect.PATTERN_KEY, "group_id", "group_patterns", "group_tickets"
     )
 
 
@@ -170,3 +176,24 @@ def account_merged_patterns(spark: SparkSession, data_dir: str, window: Window =
         .agg(F.count_distinct("_spelling").alias("variants"))
     )
     return patterns.join(spellings, detect.PATTERN_KEY).select(*detect.PATTERN_COLUMNS, "variants")
+
+
+def untyped_recurring_issues(spark: SparkSession, data_dir: str, least_shared: Fraction = Fraction(7, 10)) -> DataFrame:
+    """Groups of an account's tickets without issue type that are linked by the words they share.
+
+    Tickets with equal words are one set, so a text that comes again and again is compared
+    once. Pairs of different sets still grow with the square of how many are alike.
+    """
+    untyped = tickets(spark, data_dir).where("issue_type = ''").select("account", "ticket_number", F.array_sort(ticket_words()).alias("items"))
+    name = F.sha2(F.to_json(F.struct("account", "items")), 256)
+    worded = kept(untyped.where(F.size("items") > 0).withColumn("id", name), "untyped")
+    sets = worded.groupBy("id").agg(F.first("account").alias("account"), F.first("items").alias("items"))
+    alike = similar_sets(sets, None, ["account"], least_shared).select(F.col("left_id").alias("node"), F.col("right_id").alias("item"))
+    groups = components(kept(alike.unionByName(alike.select("item", F.col("item").alias("node"))), "alike"))
+    members = worded.join(groups.withColumnRenamed("node", "id"), "id", "left").groupBy("account", F.coalesce("component", "id").alias("group"))
+    return members.agg(F.array_sort(F.collect_list("ticket_number")).alias("ticket_numbers")).where(F.size("ticket_numbers") > 1).select(
+        "account",
+        F.element_at("ticket_numbers", 1).alias("first_ticket"),
+        F.size("ticket_numbers").cast("long").alias("ticket_count"),
+        "ticket_numbers",
+    )
