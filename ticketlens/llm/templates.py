@@ -9,23 +9,28 @@ document throughout, or the place does not count. A document holds a question wh
 ``LEAST_SHARE`` of the question's windows are found at places that pass.
 
 Which words are names depends on their case, so windows are also compared by their plain lower-cased
-words. That finds exact wording in any case and with any line breaks.
+words. That finds exact wording in any case and with any line breaks. By exact wording, ``LEAST_TOGETHER``
+windows in a row are enough however long the question is, and questions shorter than a window
+match as a whole, from ``SHORTEST`` words on.
 
-Only windows with enough plain words count, so lists of numbers or names match
-nothing. Questions shorter than a window, null and empty texts match nothing. A
-document may hold several questions; repeated rows count once. Rows without an id cannot
+By slot types only windows with enough plain words count, and by exact wording those with any word, so
+lists of numbers match nothing. Null and empty texts match nothing. A document may hold several questions; repeated rows
+count once, and rows that share an id are searched one by one. Rows without an id cannot
 be named in the result and are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.common import let, written
 
 WINDOW = 8
 LEAST_SHARE = 0.5
+#: Exact windows in a row that show a copy by themselves: 20 words.
+LEAST_TOGETHER = 13
+SHORTEST = 3
 #: Plain words that differ, at least, in a window that counts.
 LEAST_WORDS = 4
 
@@ -56,15 +61,9 @@ def _is_slot(token: Column) -> Column:
     return token < "\x04"
 
 
-def window_hashes(found: Column) -> Column:
-    """Hashes of all windows of a token array, slots counting by type alone."""
-    types = F.transform(found, lambda t: F.when(_is_slot(t), F.substring(t, 1, 1)).otherwise(t))
-
-    def hashed(template: Column) -> Column:
-        starts = F.slice(template, 1, F.greatest(F.size(template) - (WINDOW - 1), F.lit(0)))
-        return F.transform(starts, lambda t, i: F.xxhash64(t, *[F.get(template, i + k) for k in range(1, WINDOW)]))
-
-    return let(types, hashed)
+def _types(found: Column) -> Column:
+    """A token array with slots reduced to their type."""
+    return F.transform(found, lambda t: F.when(_is_slot(t), F.substring(t, 1, 1)).otherwise(t))
 
 
 def plain_words(found: Column) -> Column:
@@ -72,26 +71,61 @@ def plain_words(found: Column) -> Column:
     return F.transform(found, lambda t: F.translate(t, _NUMBER + _NAME + _UNIT, ""))
 
 
-def _both_hashes(found: Column) -> Column:
-    """Per window of a token array its hash by slot types and, if it differs, that by plain words."""
-    return let(
-        found,
-        lambda t: F.zip_with(window_hashes(t), window_hashes(plain_words(t)), lambda a, b: F.array_distinct(F.array(a, b))),
-    )
+def window_hashes(found: Column, size: int = WINDOW) -> Column:
+    """Hashes of all windows of ``size`` tokens."""
+
+    def hashed(t: Column) -> Column:
+        starts = F.slice(t, 1, F.greatest(F.size(t) - (size - 1), F.lit(0)))
+        return F.transform(starts, lambda first, i: F.xxhash64(first, *[F.get(t, i + k) for k in range(1, size)]))
+
+    return let(found, hashed)
+
+
+def _all_hashes(found: Column, short: list[int]) -> Column:
+    """Per place of a token array the hashes of its windows: by slot types, by plain words, and of the ``short`` sizes."""
+
+    def both(types: Column, plain: Column) -> Column:
+        return F.zip_with(window_hashes(types), window_hashes(plain), lambda a, b: F.array_distinct(F.array(a, b)))
+
+    def with_short(t: Column) -> Column:
+        if not short:
+            return both(_types(t), plain_words(t))
+
+        def joined(plain: Column) -> Column:
+            hashes = both(_types(t), plain)
+            for size in short:
+                hashes = F.zip_with(hashes, window_hashes(plain, size), lambda a, b: F.concat(F.coalesce(a, F.array().cast("array<long>")), F.array(b)))
+            return F.transform(hashes, F.array_compact)
+
+        return let(plain_words(t), joined)
+
+    return let(found, with_short)
 
 
 def _question_windows(questions: DataFrame) -> DataFrame:
-    """Two rows per window that counts, by slot types and ``exact``: hash, place and the number of its question's windows."""
-    plain = F.filter(F.slice("tokens", F.col("place") + 1, WINDOW), lambda t: ~_is_slot(t))
+    """Rows per window that counts, by slot types and ``exact``: hash, place and the number of its question's windows."""
+    window = F.slice("tokens", F.col("place") + 1, WINDOW)
+    words = F.filter(window, lambda t: ~_is_slot(t))
+    worded = F.exists(window, lambda t: t.rlike(r"\p{L}"))
 
-    def counting(hashes: Column, exact: bool) -> DataFrame:
-        placed = questions.select("item", "tokens", F.posexplode(hashes).alias("place", "hash"))
-        return placed.where(F.size(F.array_distinct(plain)) >= LEAST_WORDS).select("item", "place", "hash", F.lit(exact).alias("exact"))
+    def placed(hashes: Column, exact: bool) -> DataFrame:
+        return questions.select("item", "tokens", F.posexplode(hashes).alias("place", "hash"), F.lit(exact).alias("exact"))
+
+    by_type = placed(window_hashes(_types(F.col("tokens"))), False).where(F.size(F.array_distinct(words)) >= LEAST_WORDS)
+    whole = questions.where(F.size("tokens").between(SHORTEST, WINDOW - 1)).select(
+        "item", "tokens", F.lit(0).alias("place"), _whole_hash(plain_words(F.col("tokens"))).alias("hash"), F.lit(True).alias("exact")
+    )
+    by_words = placed(window_hashes(plain_words(F.col("tokens"))), True).unionByName(whole).where(worded)
+    counted = by_type.unionByName(by_words).drop("tokens")
+    totals = counted.groupBy("item", "exact").agg(F.count(F.lit(1)).alias("windows"))
+    return counted.join(totals, ["item", "exact"])
 
-    by_type = counting(window_hashes(F.col("tokens")), False)
-    counted = by_type.unionByName(counting(window_hashes(plain_words(F.col("tokens"))), True))
-    totals = by_type.groupBy("item").agg(F.count(F.lit(1)).alias("windows"))
-    return counted.join(totals, "item")
+
+def _whole_hash(words: Column) -> Column:
+    """The hash of a short array as one window of its size."""
+    size = F.size(words)
+    hashes = [F.when(size == n, F.get(window_hashes(words, n), F.lit(0))) for n in range(SHORTEST, WINDOW)]
+    return F.coalesce(*hashes)
 
 
 def _same_throughout(question: Column, document: Column, shift: Column) -> Column:
@@ -107,31 +141,33 @@ def find_questions(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id"
 ) -> DataFrame:
     """``(id, item, found, windows)`` for every benchmark item that a document of ``docs(id, text)`` holds."""
-    docs = docs.where(F.col(id_column).isNotNull())
+    # rows that share an id are told apart by their text
+    texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.xxhash64("text").alias("row"), "text")
     questions = written(
         benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).alias("item"), tokens(F.col("text")).alias("tokens")).distinct(), "questions"
     )
     windows = written(_question_windows(questions), "question-windows")
-    places = docs.select(F.col(id_column).alias("id"), F.posexplode(_both_hashes(tokens(F.col("text")))).alias("at", "hashes"))
-    hashes = places.select("id", "at", F.explode("hashes").alias("hash"))
+    sizes = questions.where(F.size("tokens").between(SHORTEST, WINDOW - 1)).select(F.size("tokens")).distinct()
+    short = sorted(row[0] for row in sizes.collect())  # at most WINDOW - SHORTEST numbers
+    places = texts.select("id", "row", F.posexplode(_all_hashes(tokens(F.col("text")), short)).alias("at", "hashes"))
+    hashes = places.select("id", "row", "at", F.explode("hashes").alias("hash"))
+    key = ["id", "row", "item", "exact", "shift"]
     matches = written(
-        hashes.join(windows, "hash").select("id", "item", "windows", "exact", "place", (F.col("at") - F.col("place")).alias("shift")).distinct(),
+        hashes.join(windows, "hash").select("id", "row", "item", "windows", "exact", "place", (F.col("at") - F.col("place")).alias("shift")).distinct(),
         "question-matches",
     )
     with_slots = questions.where(F.exists("tokens", _is_slot)).withColumnRenamed("tokens", "question")
-    in_doubt = matches.where("not exact").select("id", "item", "exact", "shift").distinct().join(with_slots, "item")
-    texts = docs.select(F.col(id_column).alias("id"), "text")
-    mixed_up = (
-        texts.join(in_doubt, "id")
-        .where(~_same_throughout(F.col("question"), tokens(F.col("text")), F.col("shift")))
-        .select("id", "item", "exact", "shift")
-    )
+    in_doubt = matches.where("not exact").select(*key).distinct().join(with_slots, "item")
+    # each text in doubt is cut into tokens once, however many places it has
+    doubtful = texts.join(in_doubt.select("id", "row"), ["id", "row"], "left_semi").select("id", "row", tokens(F.col("text")).alias("tokens"))
+    mixed_up = doubtful.join(in_doubt, ["id", "row"]).where(~_same_throughout(F.col("question"), F.col("tokens"), F.col("shift"))).select(*key)
+    in_place = matches.join(mixed_up, key, "left_anti").withColumn("together", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    copied = F.col("exact") & (F.col("together") >= LEAST_TOGETHER)
     return (
-        matches.join(mixed_up, ["id", "item", "exact", "shift"], "left_anti")
-        .groupBy("id", "item", "exact")
-        .agg(F.count_distinct("place").alias("found"), F.max("windows").alias("windows"))
+        in_place.groupBy("id", "row", "item", "exact")
+        .agg(F.count_distinct("place").alias("found"), F.max("windows").alias("windows"), F.max("together").alias("together"))
+        .where((F.col("found") >= LEAST_SHARE * F.col("windows")) | copied)
         .groupBy("id", "item")
-        .agg(F.max("found").alias("found"), F.max("windows").alias("windows"))
-        .where(F.col("found") >= LEAST_SHARE * F.col("windows"))
-        .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "found", "windows")
+        .agg(F.max_by(F.struct("found", "windows"), F.col("found") / F.col("windows")).alias("best"))
+        .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.found", "best.windows")
     )
