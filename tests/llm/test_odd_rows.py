@@ -129,5 +129,7 @@ def test_stages_keep_columns_and_clean_rows(spark, docs, rows, folder):
     ids = lambda stage: {r[0]: n for r, n in listed(stage(spark, docs, folder), "doc_id").items()}
     everything = {r[0]: n for r, n in Counter((r[0],) for r in rows).items()}
     assert ids(corpus_pipeline.drop_leaks) == {doc: n for doc, n in everything.items() if doc != 13}
-    assert ids(corpus_pipeline.drop_near_copies) == {doc: 3 if doc is None else 1 for doc in everything if doc not in (5, 11, 12)}
+    assert ids(corpus_pipeline.drop_near_copies) == {
+        doc: {None: 3, 8: 2}.get(doc, 1) for doc in everything if doc not in (5, 11, 12)  # both texts of id 8 are unique
+    }
     assert ids(corpus_pipeline.drop_repeated_lines) == {doc: n for doc, n in everything.items() if doc != 5}

@@ -147,15 +147,18 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     return found
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_column: str = "doc_id") -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle: int = 3, radius: int = 3, id_column: str = "doc_id", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Per document of ``docs(id, text)``: ``fingerprint`` in hex and ``component_id``, the
-    smallest id of the documents it is linked to, itself included."""
-    prints = written(docs.select(F.col(id_column).cast("long").alias("id"), fingerprints(F.col("text"), shingle).alias("fp")), "simhash")
+    smallest id of the documents it is linked to, itself included. ``keep`` names columns to carry along."""
+    prints = docs.select(F.col(id_column).cast("long").alias("id"), fingerprints(F.col("text"), shingle).alias("fp"), *keep)
+    prints = written(prints, "simhash")
     distinct = written(prints.where("id is not null").groupBy("fp").agg(F.min("id").alias("first")), "simhash-distinct")
     found = written(links(distinct, radius), "simhash-links")
     ends = found.unionByName(found.select(F.col("item").alias("node"), "item"))
     groups = components(ends).withColumnRenamed("node", "first")
     placed = distinct.join(groups, "first", "left").select("fp", F.coalesce("component", "first").alias("component_id"))
     return prints.join(placed, "fp", "left").select(
-        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", *keep
     )
