@@ -37,23 +37,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that earlier documents hold; a document left without text goes."""
+    """Documents without the lines that earlier documents hold; a document left without text goes.
+
+    Where documents have ``n_chars``, it follows the text."""
     kept = line_dedup.dedup_lines(packed(docs))
     shortened = F.col("n_dropped") > 0
-    n_chars = F.when(shortened, F.length("text").cast("long")).otherwise(F.col("rest.n_chars"))
-    kept = kept.where(~shortened | (F.length("text") > 0)).withColumn("rest", F.col("rest").withField("n_chars", n_chars))
+    kept = kept.where(~shortened | (F.length("text") > 0))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(shortened, F.length("text").cast("long")).otherwise(F.col("rest.n_chars"))
+        kept = kept.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
     return unpacked(kept, docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies.
 
-    Rows that share an id are one document. Those without an id stay, as no group can name them.
+    Rows that share an id are told apart by their text, so unrelated ones stay. Those without an
+    id stay, as no group can name them.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    known = docs.where("doc_id is not null").join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    keyed = packed(docs).where("doc_id is not null").withColumn("key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed, shingle=3, radius=3, id_column="key", keep=("doc_id",))
+    firsts = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    known = keyed.join(firsts.hint("merge"), "key", "left_semi").dropDuplicates(["key"])
+    return unpacked(known, docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
