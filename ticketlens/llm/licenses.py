@@ -4,11 +4,14 @@ Texts become lower-case words (ASCII letters and digits, and everything beyond
 ASCII). One Aho-Corasick automaton over known phrases and identifier tags finds every
 place where their words stand one after another. What follows a tag such as
 ``SPDX-License-Identifier:`` is read as an expression with AND, OR, WITH and
-brackets by the shunting-yard method, and its licences join the labels.
+brackets by the shunting-yard method and evaluated: its licences join the labels, and those that
+hold whichever alternatives are chosen are ``required``. So ``mit and gpl`` requires both and
+``mit or gpl`` neither, while both are labelled ``gpl,mit``.
 
 ``score`` says how sure the find is: 1 for a well-formed tag, less for phrases
 (more places, more certainty), 0 for none. Null and empty texts have no words and no
-labels. A tag with a malformed expression counts for the licences it names.
+labels. A tag with a malformed expression counts for the licences it names and requires none.
+Repeated rows are scanned alike.
 """
 
 from __future__ import annotations
@@ -54,24 +57,32 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _TAG = re.compile(r"spdx-license-identifier[ \t]*:[ \t]*([^\r\n]*)")
 _TOKEN = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
 _BINDING = {"or": 1, "and": 2, "with": 3}
-_COLUMNS = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+_COLUMNS = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, required string"
 
 
-def read_expression(text: str) -> tuple[list[str], bool]:
-    """The licences that a lower-case expression names, and whether it is well formed.
+def read_expression(text: str) -> tuple[list[str], set[str], bool]:
+    """The licences that a lower-case expression names, those it requires, and whether it is well formed.
 
     Operators wait on a stack until one that binds less tightly, a closing bracket or
-    the end comes. ``a with b`` is one licence; text after a complete expression is ignored.
+    the end comes. An exception behind WITH goes with every licence before it; text after a
+    complete expression is ignored.
     """
-    values: list[list[str]] = []
+    values: list[tuple[list[str], set[str]]] = []
     waiting: list[str] = []
     named: list[str] = []
 
     def apply(operator: str) -> bool:
         if operator == "(" or len(values) < 2:
             return False
-        right, left = values.pop(), values.pop()
-        values.append([f"{left[-1]} with {right[0]}"] if operator == "with" else left + right)
+        (right, right_required), (left, left_required) = values.pop(), values.pop()
+        if operator == "with":
+            if len(right) > 1:
+                return False
+            values.append(([f"{l} with {right[0]}" for l in left], {f"{l} with {right[0]}" for l in left_required}))
+        else:
+            # without a licence that either side needs, AND fails; OR fails only if both sides need it
+            both = left_required | right_required if operator == "and" else left_required & right_required
+            values.append((left + right, both))
         return True
 
     operand_next, sound = True, True
@@ -97,13 +108,13 @@ def read_expression(text: str) -> tuple[list[str], bool]:
         else:
             if not operand_next:
                 break
-            values.append([token])
+            values.append(([token], {token}))
             named.append(token)
             operand_next = False
     sound = sound and not operand_next
     while sound and waiting:
         sound = apply(waiting.pop())
-    return (values[0], True) if sound and len(values) == 1 else (named, False)
+    return (*values[0], True) if sound and len(values) == 1 else (named, set(), False)
 
 
 def _automaton(phrases: dict[str, str]) -> ahocorasick.Automaton:
@@ -119,7 +130,7 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton, more: dict[str
     lowered = (text or "").encode("utf-8", "replace").lower().decode()
     words = _WORD.findall(lowered)
     line = f" {' '.join(words)} "
-    base, labels, starts, tagged, notices = set(), set(), [], False, 0
+    base, labels, required, starts, tagged, notices = set(), set(), set(), [], False, 0
     counted, at = 0, 0  # words before position ``at``
     for end, phrase in automaton.iter(line):
         begin = end - len(phrase) - 1
@@ -135,12 +146,13 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton, more: dict[str
     score = 1 - 0.5 ** (1 + len(starts) + notices) if starts or notices else 0.0
     if tagged:
         for expression in _TAG.findall(lowered):
-            licences, sound = read_expression(expression)
+            licences, needed, sound = read_expression(expression)
             labels.update(licences)
+            required |= needed
             score = 1.0 if sound else max(score, 0.5 if licences else 0.0)
     return (
         len(words), len(starts), min(starts, default=None), max(starts, default=None),
-        ",".join(sorted(base)), ",".join(sorted(base | labels)), score,
+        ",".join(sorted(base)), ",".join(sorted(base | labels)), score, ",".join(sorted(required)),
     )
 
 
