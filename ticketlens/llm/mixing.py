@@ -103,7 +103,9 @@ def mix_sources(
     placed = sized.join(filled, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
     edge = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("held") > F.col("rest"))
     inside = Window.partitionBy("source", "bucket").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
-    clear = placed.where(~edge).withColumn("extra", (F.col("before") + F.col("held") <= F.col("rest")).cast("long"))
+    # with no rest to fill, documents without words get no extra copy either
+    below = (F.col("rest") > 0) & (F.col("before") + F.col("held") <= F.col("rest"))
+    clear = placed.where(~edge).withColumn("extra", below.cast("long"))
     cut = placed.where(edge).withColumn("reached", F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
     cut = cut.withColumn("extra", (F.col("reached") + F.col("size") / 2 <= F.col("rest")).cast("long")).drop("reached")
     return (
