@@ -1,7 +1,9 @@
 """Replaces personal data by pseudonyms of the same format.
 
-Card numbers, North American phone numbers, IPv4 addresses, dates, e-mail names and
-credentials are found by pattern and checked (check digit, ranges, calendar). Each valid value is
+Card numbers, phone numbers, IPv4 addresses, dates, e-mail names and
+credentials are found by pattern and checked (check digit, ranges, calendar). Phone numbers are North
+American ones, and any behind ``+`` and a country code. A credential is what follows a name such as
+``password`` and an equals sign or colon. Each valid value is
 permuted inside the set of all values of its format by a keyed Feistel network: two halves take turns
 in shifting each other by a keyed hash. So a card number stays a valid card number, equal values
 get equal pseudonyms in all documents and different values different ones, and who
@@ -11,6 +13,8 @@ Digits in a row may hold several values, as in tables and payment lines. Phone n
 out by their form; in what is left, cards in their usual groups go before any other grouping. Undoing can
 misread a card if digits beside it happen to form another valid card with its pseudonym.
 
+The key is read from a one-row table, so no plan or event log shows it.
+
 What fails its check stays as it is, and so does all other text. Null texts stay null.
 Dates outside 1900-01-01 to 2100-05-02 are not personal and stay.
 """
@@ -34,7 +38,14 @@ PHONE = r"(?<![0-9])(?:\+1[ .-]?)?\(?[2-9][0-9]{2}\)?[ .-]?[2-9][0-9]{2}[ .-]?[0
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
 ACCESS_KEY = r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])"
-SECRET = r"(?<=password=|token=|token = \"|secret=)[0-9a-f]{12,}"
+#: A number behind a plus sign; a date that follows is not part of it.
+_NO_DATE = r"(?![0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})"
+INTERNATIONAL = rf"(?<![0-9A-Za-z+])\+[1-9](?:(?:[ ./-]?[()]?|\)[ ]){_NO_DATE}[0-9]){{7,14}}(?![0-9A-Za-z])"
+BRACKETED = r"(?<![0-9A-Za-z])\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+_CREDENTIAL = r"(?:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|client[_-]?secret)"
+_NAMED = rf"(?i:{_CREDENTIAL})[\"']?[ ]?"
+#: Behind an equals sign any value without a space counts, behind a colon one that holds a digit.
+SECRET = rf"(?:(?<={_NAMED}=[ ]?[\"']?)|(?<={_NAMED}:[ ]?[\"']?)(?=[^\s\"'<>,;&]*[0-9]))[^\s\"'<>,;&=]{{6,}}"
 #: Digits grouped as on cards, at the start of a text or behind one separator.
 GROUPED = r"^[ -]?(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})(?![0-9])"
 _SHORT_CARD = r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4}(?![0-9A-Za-z])"
@@ -43,7 +54,7 @@ RUN = (
     rf"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){{12}})(?:{_SHORT_CARD}|[0-9]++(?![A-Za-z])"
     rf"(?:[ -](?!{_SHORT_CARD}|{PHONE}|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?![0-9])|[0-9]{{2}}[./][0-9]{{2}}[./][0-9]{{4}}(?![0-9]))[0-9]++(?![0-9A-Za-z]))*+)"
 )
-ANY = "|".join([EMAIL, ADDRESS, DATE, PHONE, RUN, ACCESS_KEY, SECRET])
+ANY = "|".join([SECRET, EMAIL, ADDRESS, DATE, PHONE, INTERNATIONAL, BRACKETED, RUN, ACCESS_KEY])
 
 #: Days from 1900-01-01 that dates are permuted in, as the product of the halves' sizes.
 DATE_HALVES = (270, 271)
@@ -52,13 +63,13 @@ DATE_HALVES = (270, 271)
 class Permutation:
     """Keyed permutations of number pairs and of strings, or their inverses."""
 
-    def __init__(self, key: str, undo: bool):
+    def __init__(self, key: Column, undo: bool):
         order = range(ROUNDS - 1, -1, -1) if undo else range(ROUNDS)
         self.rounds = F.array(*[F.lit(i) for i in order])
         self.key, self.sign = key, -1 if undo else 1
 
     def _digest(self, kind: str, turn: Column, half: Column) -> Column:
-        return F.sha2(F.concat_ws(":", F.lit(self.key), F.lit(kind), turn.cast("string"), half.cast("string")), 256)
+        return F.sha2(F.concat_ws(":", self.key, F.lit(kind), turn.cast("string"), half.cast("string")), 256)
 
     def _run(self, left: Column, right: Column, shifted: Callable[[Column, Column, Column, int], Column]) -> Column:
         def step(s: Column, turn: Column) -> Column:
@@ -195,6 +206,39 @@ def _phone(value: Column, permute: Permutation) -> Column:
     return let(F.right(F.regexp_replace(value, "[^0-9]", ""), F.lit(10)), replaced)
 
 
+def _other_phone(value: Column, permute: Permutation) -> Column:
+    """Numbers of other countries keep their first digits; North American ones stay without a valid code."""
+    line = F.lit(10_000)
+
+    def local(d: Column) -> Column:
+        area, exchange = d.substr(1, 3).cast("long"), d.substr(4, 3).cast("long")
+        # all pairs of codes of which one is below 200, in order
+        place = F.when(area < 200, area * 1000 + exchange).otherwise(200_000 + (area - 200) * 200 + exchange)
+        moved = permute.numbers("other phone", place, d.substr(7, 4), (F.lit(360_000), line))
+
+        def codes(s: Column) -> Column:
+            low, rest = s["l"] < 200_000, s["l"] - 200_000
+            area = F.when(low, F.floor(s["l"] / 1000)).otherwise(200 + F.floor(rest / 200))
+            exchange = F.when(low, s["l"] % 1000).otherwise(rest % 200)
+            return F.concat(_padded(area, 3), _padded(exchange, 3), _padded(s["r"], 4))
+
+        return F.when((area >= 200) & (exchange >= 200), _phone(value, permute)).otherwise(let(moved, lambda s: refilled(codes(s), 10)))
+
+    def refilled(digits: Column, n: Column | int) -> Column:
+        return _refill(value, F.concat(F.substring(all_digits, F.lit(1), F.length(all_digits) - n), digits))
+
+    def abroad(body: Column) -> Column:
+        first = F.floor(F.length(body) / 2).cast("int")
+        sizes = F.pow(F.lit(10.0), first).cast("long"), F.pow(F.lit(10.0), F.length(body) - first).cast("long")
+        moved = permute.numbers("phone abroad", body.substr(F.lit(1), first), body.substr(first + 1, F.length(body)), sizes)
+        return let(moved, lambda s: refilled(F.concat(_padded(s["l"], first), _padded(s["r"], F.length(body) - first)), F.length(body)))
+
+    all_digits = F.regexp_replace(value, "[^0-9]", "")
+    american = ~value.startswith("+") | (value.startswith("+1") & (F.length(all_digits) == 11))
+    kept = F.when(all_digits.substr(1, 1).isin("1", "7"), 1).otherwise(2)
+    return F.when(american, let(F.right(all_digits, F.lit(10)), local)).otherwise(let(all_digits.substr(kept + 1, F.length(all_digits)), abroad))
+
+
 def _address(value: Column, permute: Permutation) -> Column:
     def replaced(o: Column) -> Column:
         size = F.lit(65536)
@@ -217,6 +261,11 @@ def _date(value: Column, layout: str, permute: Permutation) -> Column:
     return let(F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), start), replaced)
 
 
+def _secret(value: Column, permute: Permutation) -> Column:
+    """Hexadecimal digits stay such."""
+    return permute.characters("secret", value, DIGITS, LOWER[:6], LOWER[6:], UPPER)
+
+
 def _pseudonym(value: Column, permute: Permutation) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
@@ -228,14 +277,17 @@ def _pseudonym(value: Column, permute: Permutation) -> Column:
         .when(value.rlike("^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$"), _date(value, "dd.MM.yyyy", permute))
         .when(value.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _date(value, "MM/dd/yyyy", permute))
         .when(whole(PHONE), _phone(value, permute))
+        .when(whole(INTERNATIONAL) | whole(BRACKETED), _other_phone(value, permute))
         .when(value.rlike("^[0-9][0-9 -]+$") & (F.length(F.regexp_replace(value, "[^0-9]", "")) > 12), _cards(value, permute))
-        .otherwise(permute.characters("secret", value, DIGITS, "abcdef"))
+        .otherwise(_secret(value, permute))
     )
 
 
 def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
-    """``docs(text, ...)`` with personal data in ``text`` replaced, and ``n_replaced``."""
-    permute = Permutation(key, undo)
+    """``docs(text, ...)`` with personal data in ``text`` replaced, and ``n_replaced``, which replaces a column of that name."""
+    keys = docs.sparkSession.createDataFrame([(key,)], "pseudonym_key string")
+    docs = docs.withColumn("_pseudonym_key", keys.scalar())
+    permute = Permutation(F.col("_pseudonym_key"), undo)
     pattern = ANY
 
     def replaced(found: Column) -> Column:
@@ -248,11 +300,11 @@ def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
             ),
         )
 
-    has_any = F.col("text").rlike("[0-9@]") & F.col("text").rlike(pattern)
+    has_any = F.col("text").rlike("[0-9@=]") & F.col("text").rlike(pattern)
     unchanged = F.struct(F.col("text").alias("text"), F.lit(0).cast("long").alias("n"))
     result = F.when(has_any, let(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), replaced)).otherwise(unchanged)
     return (
         docs.withColumn("_new", result)
         .withColumns({"text": F.col("_new.text"), "n_replaced": F.col("_new.n")})
-        .drop("_new")
+        .drop("_new", "_pseudonym_key")
     )
