@@ -1,14 +1,15 @@
 """Extracts the main text of web pages with a conditional random field over text blocks.
 
 A page is cut into leaf blocks: runs of text that no block-level tag interrupts. Each
-block is described by the tags, class and id words of its ancestors and by its own
-text (length, share of links, heading, closing mark). A linear-chain conditional random
+block is described by the tags, class and id words of its ancestors, the nearest ones on their own,
+and by its own text (length, sentences, commas, share of links, closing mark). A linear-chain conditional random
 field labels the blocks of a page as article or not, so that neighbours support each other,
 and Viterbi decoding picks the best labelling of the whole page.
 
 The model is trained on labelled pages. By default these are composed here, in many
-layouts with and without semantic tags: the words are random, the role of every
-block is known. Training is seeded, so reruns agree.
+layouts with and without semantic tags or telling names: the words are random, the role of every
+block is known. As many articles there stand in elements without a name, with a generated or even a
+misleading one, text counts as much as names. Training is seeded, so reruns agree.
 
 Null, empty and tag-free input works: text outside any tag is a block like others.
 A page without article text gives an empty string. Broken markup is read as browsers read
@@ -37,10 +38,14 @@ BLOCK_TAGS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+#: Tags of text within a part of the page.
+TEXT_TAGS = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown as part of the page.
 SILENT_TAGS = frozenset("script style template noscript title textarea iframe object svg".split())
 
+#: Names that begin so tell what an element has around or in it, not what it is.
+_STATES = frozenset("has no not with without is js page layout theme".split())
 _COMMENT_END = re.compile("--!?>")
 _TAG_START = re.compile("<[A-Za-z/!?]")
 
@@ -56,7 +61,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, list[int]]] = []
-        self.open: list[tuple[str, frozenset[int]]] = [("", frozenset())]
+        self.open: list[tuple[str, frozenset[int], tuple[int, ...]]] = [("", frozenset(), ())]
         self.depth: Counter[str] = Counter()  # open elements by tag
         self.parts: list[str] = []
         self.linked = self.links = self.silent = 0
@@ -74,8 +79,14 @@ class _Blocks(HTMLParser):
         names = [f"tag {tag}"] if tag in BLOCK_TAGS else []
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
-                names += [f"name {word}" for word in re.findall("[a-z]+", value.lower())]
-        self.open.append((tag, self.open[-1][1].union(map(_number, names)) if names else self.open[-1][1]))
+                tokens = [re.findall("[a-z]+", token) for token in value.lower().split()]
+                names += [f"name {word}" for token in tokens if token and token[0] not in _STATES for word in token]
+        _, above, nearest = self.open[-1]
+        if names:
+            above = above.union(map(_number, names))
+            if len(names) > 1 or tag not in TEXT_TAGS:
+                nearest = tuple(_number(f"near {name}") for name in names)
+        self.open.append((tag, above, nearest))
         self.depth[tag] += 1
         self.links += tag == "a"
         self.silent += tag in SILENT_TAGS
@@ -98,7 +109,7 @@ class _Blocks(HTMLParser):
     def _leave(self, tag: str) -> None:
         if self.depth[tag]:
             while True:
-                name, _ = self.open.pop()
+                name = self.open.pop()[0]
                 self.depth[name] -= 1
                 self.links -= name == "a"
                 self.silent -= name in SILENT_TAGS
@@ -113,14 +124,16 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, above = self.open[-1]
+            _, above, nearest = self.open[-1]
             own = [
                 f"length {min(8, text.count(' ').bit_length())}",
+                f"sentences {min(4, sum(map(text.count, ('. ', '? ', '! '))).bit_length())}",
+                f"commas {min(4, text.count(',').bit_length())}",
                 f"links {round(4 * min(1, self.linked / len(text)))}",
                 f"mark {text[-1] in '.!?:;'}",
                 f"sign {'©' in text}",
             ]
-            self.found.append((text, [0, *above, *map(_number, own)]))
+            self.found.append((text, [0, *above, *nearest, *map(_number, own)]))
         self.parts, self.linked = [], 0
 
 
@@ -225,6 +238,19 @@ def labelled_page(rng: random.Random) -> tuple[str, set[str]]:
         text = " ".join(made).capitalize() + rng.choice((".", ".", "", "!", "!!", "?"))
         return rng.choice((text, text, text, text.upper()))
 
+    def prose(sentences: int) -> str:
+        """Sentences with commas, as running text has them."""
+        made = [words(4, 18).rstrip(".!?").capitalize() for _ in range(sentences)]
+        return " ".join(s.replace(" ", ", ", rng.randint(0, 2)) + rng.choice("...?") for s in made)
+
+    def name_of(kind: str) -> str:
+        return rng.choice((ARTICLE_NAMES if kind == "article" else PART_NAMES[kind]).split())
+
+    def no_name() -> str:
+        """Nothing, or a name that tells nothing."""
+        made = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=rng.randint(4, 8)))
+        return rng.choice(("", "", f' class="css-{made}"', f' class="{made}"', f' id="{made}"'))
+
     def link(text: str) -> str:
         return f'<a href="/{rng.random()}">{text}</a>'
 
@@ -236,9 +262,9 @@ def labelled_page(rng: random.Random) -> tuple[str, set[str]]:
         if kind in ("nav", "aside") and rng.random() < 0.7:
             inside = "<ul>" + "".join(f"<li>{link(words(1, 6))}</li>" for _ in range(rng.randint(2, 7))) + "</ul>"
         elif kind == "footer":
-            inside = f"{rng.choice(('&copy; ', ''))}{words(2, 20)}"
+            inside = f"{rng.choice(('&copy; ', ''))}{rng.choice((words(2, 20), prose(rng.randint(1, 3))))}"
         elif kind == "header":
-            inside = rng.choice(("<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>")).format(rng.choice((str, link))(words(1, 6)))
+            inside = rng.choice(("<h1>{}</h1>", "<h2>{}</h2>", "<div>{}</div>", "<p>{}</p>")).format(rng.choice((str, link, link))(words(1, 6)))
         elif kind == "form":
             inside = f"<label>{words(1, 4)}</label><input name=q><button>{words(1, 2)}</button>"
         else:
@@ -248,23 +274,31 @@ def labelled_page(rng: random.Random) -> tuple[str, set[str]]:
     def some(kinds: str, chance: float) -> str:
         return "".join(part(kind) for kind in kinds.split() if rng.random() < chance)
 
-    def body() -> str:
+    def body(plain: bool) -> str:
+        """Article blocks; in an element without a telling name they are running text."""
         blocks = []
-        for i in range(rng.randint(1, 12)):
-            text = words(1, rng.choice((3, 12, 80)))
+        for i in range(rng.randint(2, 12) if plain else rng.randint(1, 12)):
+            text = prose(rng.randint(1, 6)) if i and rng.random() < (0.9 if plain else 0.3) else words(1, rng.choice((3, 12, 80)))
             article.add(text)
             tag = rng.choice(("h1", "h2")) if i == 0 else rng.choice(("p", "p", "p", "p", "h2", "h3", "blockquote", "pre", "li", "td", "figcaption"))
-            blocks.append(f"<{tag}>{rng.choice(('{}', '{}', '<b>{}</b>', '<span>{}</span>')).format(text)}</{tag}>")
+            block = f"<{tag}>{rng.choice(('{}', '{}', '<b>{}</b>', '<span>{}</span>')).format(text)}</{tag}>"
+            blocks.append(f"<header>{block}</header>" if i == 0 and rng.random() < 0.2 else block)
             if rng.random() < 0.08:
                 blocks.append(part(rng.choice(("ad", "aside", "form", "notice"))))
         return "".join(blocks)
 
-    tag = rng.choice(("article", "article", "main", "div", "section"))
+    plain = rng.random() < 0.4
+    tag = rng.choice(("div", "div", "section", "td")) if plain else rng.choice(("article", "article", "main", "div", "section"))
     named = tag in ("div", "section") or rng.random() < 0.4
-    name = f' {rng.choice(("class", "id"))}="{rng.choice(ARTICLE_NAMES.split())}"' if named else ""
+    name = no_name() if plain else f' {rng.choice(("class", "id"))}="{name_of("article")}"' if named else ""
     wrap = rng.choice(("{}", "{}", "<main>{}</main>", '<div class="container">{}</div>', '<div id="wrapper">{}</div>'))
-    inner = f"<{tag}{name}>{body()}{some('comments', 0.15)}</{tag}>"
+    inner = f"<{tag}{name}>{body(plain)}{some('comments', 0.15)}</{tag}>"
+    if tag == "td":
+        menu = "".join(f"{link(words(1, 4))}<br>" for _ in range(rng.randint(2, 8)))
+        inner = f"<table><tr><td>{menu}</td>{inner}</tr></table>"
     page = some("notice header nav ad", 0.5) + wrap.format(some("aside", 0.2) + inner + some("aside comments", 0.3)) + some("ad form footer", 0.5)
+    if rng.random() < 0.15:  # a name that belongs to one part, on an element around everything
+        page = f'<div class="{name_of(rng.choice(list(PART_NAMES)))}{rng.choice(("", "-wrapper", "-page"))}">{page}</div>'
     return f"<html><head><title>{words(1, 5)}</title></head><body>{page}</body></html>", article
 
 
@@ -288,7 +322,9 @@ def main_text(html: str | None, model: Model) -> str:
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", model: Model | None = None) -> DataFrame:
-    """``pages`` with the main ``text`` of each page and its length ``n_chars``."""
+    """``pages`` with the main ``text`` of each page and its length ``n_chars``, which replace columns of those names.
+
+    Repeated rows get equal texts; an empty table gives an empty one."""
     model = model or default_model()
 
     @F.pandas_udf("string")
