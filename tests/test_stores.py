@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import spark_rows
 from ticketlens.operators.history import history, history_from_days
@@ -12,6 +13,7 @@ from ticketlens.operators.window import Window, in_window
 from ticketlens.plans import importing
 from ticketlens.sources.daily_counts import DailyCounts
 from ticketlens.sources.monthly_store import MonthlyStore
+from ticketlens.sources.store import AppendTable
 from ticketlens.sources.tables import TICKETS, read_table
 
 
@@ -85,3 +87,23 @@ def test_an_append_that_broke_off_stays_unseen(spark, sf_small, tmp_path):
     tickets.selectExpr("ticket_number", "1 bucket").write.partitionBy("bucket").parquet(str(tmp_path / "numbers" / "append=dead"))
     os.makedirs(tmp_path / "tickets" / "append=dead" / "month=2026-06")
     assert store.read().count() == 3 and store.holding(tickets).count() == 3
+
+
+def test_joining_small_appends_changes_no_row(spark, sf_small, tmp_path):
+    tickets = read_table(spark, sf_small, "tickets")
+    store = AppendTable(spark, str(tmp_path / "store"), TICKETS)
+    counts = DailyCounts(spark, str(tmp_path / "counts"))
+    assert store.join_small() is None
+    for i in range(4):
+        store.append(tickets.where(F.pmod(F.xxhash64("ticket_number"), F.lit(4)) == i), label=f"part-{i}")
+    assert len(counts.catch_up(store)) == 4
+    joined = store.join_small()
+    assert [os.path.basename(p) for p in store.parts()] == [os.path.basename(joined)] and store.has_part("part-2")
+    assert spark_rows(store.read()) == spark_rows(tickets) and counts.catch_up(store) == [] and store.join_small() is None
+    store.append(tickets.limit(1), label="late")
+    os.makedirs(tmp_path / "store" / "joined" / "joined-dead")  # an attempt that broke off
+    assert len(store.parts()) == 2 and len(counts.catch_up(store)) == 1
+    counts.table.join_small()
+    store.join_small()
+    assert len(store.parts()) == 1 and store.read().count() == tickets.count() + 1
+    assert counts.read().agg(F.sum("tickets")).first()[0] == tickets.count() + 1

@@ -38,10 +38,10 @@ class DailyCounts:
 
     def catch_up(self, store: AppendTable) -> list[str]:
         """Count every part of ``store`` that is not counted yet; returns the paths that were read."""
-        parts = {os.path.basename(path.rstrip("/")): path for path in store.parts()}
+        parts = {os.path.basename(path.rstrip("/")): path for path in store.appends()}
         if store.base:
             parts = {BASE: store.base} | parts
-        counted = {os.path.basename(path.rstrip("/")).rpartition("-")[0] for path in self.table.parts()}
+        counted = {os.path.basename(path.rstrip("/")).rpartition("-")[0] for path in self.table.appends()}
         new = {name: path for name, path in parts.items() if name not in counted}
         for name, path in new.items():
             tickets = self.spark.read.parquet(path).select("account", "issue_type", F.to_date("created").alias("day"))
