@@ -221,12 +221,19 @@ def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = ingest.clean_cells(raw.withColumn("_created_raw", null_if_missing("created")).withColumn(
         "_hours_raw", null_if_missing("total_hours_worked")
     ).withColumn("_hours_ok", F.col("total_hours_worked").rlike(DECIMAL_TEXT)))
-    store_keys = read_table(spark, data_dir, "tickets").select("ticket_number").withColumn("_in_store", F.lit(True))
-    keyed = cleaned.where(F.col("ticket_number").isNotNull())
+    # rows without a key match nothing, so they stay out of the joins and spread evenly
+    keyed, keyless = cleaned.where("ticket_number is not null"), cleaned.where("ticket_number is null")
+    store_keys = (
+        read_table(spark, data_dir, "tickets")
+        .select("ticket_number")
+        .join(keyed.select("ticket_number"), "ticket_number", "left_semi")
+        .withColumn("_in_store", F.lit(True))
+    )
     first_line = keyed.groupBy("file_name", "ticket_number").agg(F.min("line_no").alias("_first_line"))
     flagged = (
-        cleaned.join(first_line, ["file_name", "ticket_number"], "left")
+        keyed.join(first_line, ["file_name", "ticket_number"])
         .join(store_keys, "ticket_number", "left")
+        .unionByName(keyless, allowMissingColumns=True)
     )
     counts = flagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),

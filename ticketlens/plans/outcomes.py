@@ -71,7 +71,8 @@ def recommendation_payoff(
     length = F.make_dt_interval(F.lit(days))
     edges = F.array(F.col("created_at") - length, F.col("created_at"), F.col("created_at") + length)
     moments = given.select("cache_key", "account", scope.alias("scope"), F.posexplode(edges).alias("edge", "at"))
-    dated = tickets(spark, data_dir).where(F.col("created").isNotNull())
+    # only accounts that got a recommendation have anything to compare
+    dated = tickets(spark, data_dir).where(F.col("created").isNotNull()).join(given.select("account"), "account", "left_semi")
     events = dated.select(
         "account",
         F.explode(F.array(F.col("issue_type"), F.lit(None))).alias("scope"),
