@@ -18,7 +18,6 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.functions.numeric import round_half_even, shortest_text
 from ticketlens.functions.text import one_line_excerpt
 from ticketlens.operators.detect import PATTERN_KEY
 
