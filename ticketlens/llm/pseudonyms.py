@@ -45,7 +45,8 @@ BRACKETED = r"(?<![0-9A-Za-z])\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
 _CREDENTIAL = r"(?:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|client[_-]?secret)"
 _NAMED = rf"(?i:{_CREDENTIAL})[\"']?[ ]?"
 #: Behind an equals sign any value without a space counts, behind a colon one that holds a digit.
-SECRET = rf"(?:(?<={_NAMED}=[ ]?[\"']?)|(?<={_NAMED}:[ ]?[\"']?)(?=[^\s\"'<>,;&]*[0-9]))[^\s\"'<>,;&=]{{6,}}"
+#: The short look back comes first, as it fails at once nearly everywhere.
+SECRET = rf"(?<=[=:][ ]?[\"']?)(?:(?<={_NAMED}=[ ]?[\"']?)|(?<={_NAMED}:[ ]?[\"']?)(?=[^\s\"'<>,;&]*[0-9]))[^\s\"'<>,;&=]{{6,}}"
 #: Digits grouped as on cards, at the start of a text or behind one separator.
 GROUPED = r"^[ -]?(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})(?![0-9])"
 _SHORT_CARD = r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4}(?![0-9A-Za-z])"
