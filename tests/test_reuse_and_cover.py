@@ -79,6 +79,34 @@ def test_similar_sets_equal_all_pairs(spark):
         assert set(rows) == want and len(rows) == len(want) > 5
 
 
+@pytest.mark.parametrize("tile", [8, 2048])
+def test_linked_sets_connect_all_similar_sets_by_few_links(spark, monkeypatch, tile):
+    monkeypatch.setattr(similar, "TILE", tile)
+    rng, share = random.Random(5), Fraction(7, 10)
+    base = [{str(v) for v in rng.sample(range(40), rng.randint(3, 20))} for _ in range(12)]
+    sets = [(f"s{i}", rng.choice("xy"), sorted(rng.choice(base) ^ {str(rng.randint(0, 39))})) for i in range(150)]
+    sets += [(f"c{i}", "z", ["a", "b", "c", "d", "e", "f", "g", "h", f"own{i}"]) for i in range(60)] + [("empty", "z", [])]
+    links = similar.linked_sets(spark.createDataFrame(sets, "id string, k string, items array<string>"), ["k"], share).collect()
+
+    def groups(pairs):
+        label = {i: i for i, _, _ in sets}
+        for a, b in pairs:
+            old, new = label[a], label[b]
+            label = {i: new if g == old else g for i, g in label.items()}
+        found = defaultdict(set)
+        for i, g in label.items():
+            found[g].add(i)
+        return {frozenset(g) for g in found.values()}
+
+    alike = [
+        (i, j) for i, k, a in sets for j, m, b in sets
+        if i < j and k == m and a and b and Fraction(len(set(a) & set(b)), len(set(a) | set(b))) >= share
+    ]
+    assert groups(links) == groups(alike) and len(groups(alike)) > 5
+    if tile > len(sets):
+        assert len(links) < len(sets) < len(alike)
+
+
 @pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
 def test_tolerant_cache_lookup(spark, request, where):
     data_dir = request.getfixturevalue(where)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.common import written
-from ticketlens.operators.components import components
+from ticketlens.operators.components import components, join_labels
 
 PARTS = 5
 #: Most fingerprints of one bucket part; a task compares two of them at a time.
@@ -72,18 +72,6 @@ def _bucket_masks(radius: int) -> list[int]:
     return [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
 
 
-def _join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Merges the sets of ``a[i]`` and ``b[i]``; a set's label is its smallest row."""
-    while True:
-        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
-        apart = low != high
-        if not apart.any():
-            return label
-        np.minimum.at(label, high[apart], low[apart])
-        while not np.array_equal(label, label[label]):
-            label = label[label]
-
-
 def compare_tiles(group: np.ndarray, bits: np.ndarray, radius: int) -> np.ndarray:
     """Per row the first row that it is linked to, directly or not, within its run of equal ``group``."""
     n = len(group)
@@ -94,7 +82,7 @@ def compare_tiles(group: np.ndarray, bits: np.ndarray, radius: int) -> np.ndarra
     while len(rows := rows[rows + step < last[rows]]):
         near = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]) <= radius]
         if len(near):
-            label = _join_labels(label, near, near + step)
+            label = join_labels(label, near, near + step)
         step += 1
     return label
 

@@ -13,6 +13,7 @@ label changes (the driver only sees one count per round).
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,15 @@ def components(edges: DataFrame, node: str = "node", item: str = "item") -> Data
         labels = updated.select("node", "label")
         if not changed:
             return labels.withColumnRenamed("label", "component")
+
+
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merges the sets of ``a[i]`` and ``b[i]``; a set's label is its smallest row."""
+    while True:
+        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+        apart = low != high
+        if not apart.any():
+            return label
+        np.minimum.at(label, high[apart], low[apart])
+        while not np.array_equal(label, label[label]):
+            label = label[label]

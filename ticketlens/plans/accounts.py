@@ -15,7 +15,7 @@ from ticketlens.functions.text import primary_contact, short_description as shor
 from ticketlens.operators import detect
 from ticketlens.operators.components import components
 from ticketlens.operators.keywords import ticket_words
-from ticketlens.operators.similar import similar_sets
+from ticketlens.operators.similar import linked_sets
 from ticketlens.operators.window import Window
 from ticketlens.plans.detection import STANDARD, tickets, window_tickets
 from ticketlens.session import kept
@@ -182,14 +182,14 @@ def untyped_recurring_issues(spark: SparkSession, data_dir: str, least_shared: F
     """Groups of an account's tickets without issue type that are linked by the words they share.
 
     Tickets with equal words are one set, so a text that comes again and again is compared
-    once. Pairs of different sets still grow with the square of how many are alike.
+    once, and only links that join groups leave the comparison, not all pairs that are alike.
     """
     untyped = tickets(spark, data_dir).where("issue_type = ''").select("account", "ticket_number", F.array_sort(ticket_words()).alias("items"))
     name = F.sha2(F.to_json(F.struct("account", "items")), 256)
     worded = kept(untyped.where(F.size("items") > 0).withColumn("id", name), "untyped")
     sets = worded.groupBy("id").agg(F.first("account").alias("account"), F.first("items").alias("items"))
-    alike = similar_sets(sets, None, ["account"], least_shared).select(F.col("left_id").alias("node"), F.col("right_id").alias("item"))
-    groups = components(kept(alike.unionByName(alike.select("item", F.col("item").alias("node"))), "alike"))
+    alike = kept(linked_sets(sets, ["account"], least_shared), "alike")
+    groups = components(alike.unionByName(alike.select("item", F.col("item").alias("node"))))
     members = worded.join(groups.withColumnRenamed("node", "id"), "id", "left").groupBy("account", F.coalesce("component", "id").alias("group"))
     return members.agg(F.array_sort(F.collect_list("ticket_number")).alias("ticket_numbers")).where(F.size("ticket_numbers") > 1).select(
         "account",
