@@ -137,3 +137,22 @@ def test_unreadable_files_do_not_stop_the_others(spark, tmp_path):
     assert sorted(r.ticket_number for r in store.read().collect()) == ["E01", "E02"]
     nothing = importing.import_csv(spark, [paths[0]], store, str(tmp_path / "again")).collect()
     assert [(r.file_name, r.status) for r in nothing] == [("missing.csv", "error")]
+
+
+def test_any_number_of_headers_is_read_in_one_scan(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    scans, read_csv = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, *args, **options: scans.append(1) or read_csv(self, *args, **options))
+    names = HEADER.split(",")
+    paths = []
+    for turn in range(len(names)):
+        turned = [*names[turn:], *["Extra"] * (turn % 3), *names[:turn]]
+        cells = {"Ticket Number": f"F{turn:02d}", "Account": f"Account {turn}", "Title": "Jam"}
+        record = ",".join(cells.get(name, "") for name in turned)
+        paths.append(_write(tmp_path, f"{turn:02d}.csv", f"{','.join(turned)}\n{record}\n"))
+    store = AppendTable(spark, str(tmp_path / "store"), TICKETS)
+    report = importing.import_csv(spark, paths, store, str(tmp_path / "run")).collect()
+    assert [r.new_tickets for r in report] == [1] * len(names) and len(scans) == 1
+    stored = sorted((r.ticket_number, r.account, r.title) for r in store.read().collect())
+    assert stored == [(f"F{turn:02d}", f"Account {turn}", "Jam") for turn in range(len(names))]
