@@ -49,3 +49,15 @@ def test_burst_alerts_count_late_tickets_and_survive_restart(spark, tmp_path):
     query.stop()
     alerts = [(r.account, str(r.burst_date), r.ticket_count, r.alerted_at) for r in bursts.current_alerts(spark, work).collect()]
     assert alerts == [("Acme", "2026-04-03", 4, months_later.replace(tzinfo=None))]
+
+
+def test_waiting_files_take_one_batch(spark, tmp_path):
+    folder, work = str(tmp_path), str(tmp_path / "work")
+    day, imported = dt.datetime(2026, 4, 3, 9, 0), dt.datetime(2026, 4, 4, 12, 0, tzinfo=UTC)
+    for name in ("01", "02", "03"):
+        _land(spark, [_ticket("A" + name, "Acme", day, imported)], folder, name)
+    query = bursts.start_burst_alerts(spark, os.path.join(folder, "landing"), work)
+    query.processAllAvailable()
+    query.stop()
+    assert len(bursts.updates_table(spark, os.path.join(work, "alerts")).appends()) == 1
+    assert [r.ticket_count for r in bursts.current_alerts(spark, work).collect()] == [3]

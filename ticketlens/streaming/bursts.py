@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketlens.sources.store import AppendTable
 from ticketlens.sources.tables import TICKETS
+from ticketlens.streaming.landing import landed_rows
 
 BURST_SIZE = 3
 
@@ -80,11 +81,11 @@ def updates_table(spark: SparkSession, root: str) -> AppendTable:
 
 
 def start_burst_alerts(
-    spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Start raising burst alerts from ticket-store Parquet files landing in ``source_dir``."""
     updates = updates_table(spark, os.path.join(work_dir, "alerts"))
-    stream = spark.readStream.schema(TICKETS).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    stream = landed_rows(spark, TICKETS, source_dir, files_per_trigger)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         label = f"epoch-{epoch_id:012d}"

@@ -18,13 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlens.operators import calls
 from ticketlens.sources.store import AppendTable, committed_folders
 from ticketlens.sources.tables import MODEL_CALLS
+from ticketlens.streaming.landing import landed_rows
 
 
 def start_call_outcomes(
-    spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Start tracking outcomes from model-call Parquet files landing in ``source_dir``."""
-    stream = spark.readStream.schema(MODEL_CALLS).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    stream = landed_rows(spark, MODEL_CALLS, source_dir, files_per_trigger)
     aggregated = calls.request_aggregates(stream.dropDuplicates(["call_id"]))
     root = os.path.join(work_dir, "updates")
 

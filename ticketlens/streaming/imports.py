@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlens.operators import ingest
 from ticketlens.sources.store import AppendTable
 from ticketlens.sources.tables import EXPORT_ROWS, TICKETS
+from ticketlens.streaming.landing import landed_rows
 
 IMPORTED_COLUMNS = [
     "ticket_number",
@@ -84,7 +85,7 @@ def start_import_stream(
     files: DataFrame | Callable[[], DataFrame],
     store: AppendTable,
     work_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start importing export-row Parquet files as they land in ``source_dir``.
 
@@ -94,11 +95,7 @@ def start_import_stream(
     resumes where the last committed batch ended.
     """
     log = log_table(spark, os.path.join(work_dir, "import_log"))
-    rows = (
-        spark.readStream.schema(EXPORT_ROWS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    rows = landed_rows(spark, EXPORT_ROWS, source_dir, files_per_trigger)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         import_batch(spark, batch, epoch_id, files, store, log)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.sources.store import AppendTable
 from ticketlens.sources.tables import TICKETS
+from ticketlens.streaming.landing import landed_rows
 
 RUNS = T.StructType(
     [
@@ -78,11 +79,11 @@ def _table(spark: SparkSession, work_dir: str) -> AppendTable:
 
 
 def start_burst_sessions(
-    spark: SparkSession, source_dir: str, work_dir: str, gap_hours: int = 2, files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, gap_hours: int = 2, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Start collecting runs from ticket-store Parquet files landing in ``source_dir``."""
     table = _table(spark, work_dir)
-    stream = spark.readStream.schema(TICKETS).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    stream = landed_rows(spark, TICKETS, source_dir, files_per_trigger)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         label = f"epoch-{epoch_id:012d}"
