@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from ticketlens.sources.tables import TICKETS
-from ticketlens.streaming import bursts
+from ticketlens.streaming import answers, bursts
 
 UTC = dt.timezone.utc
 
@@ -61,3 +61,12 @@ def test_waiting_files_take_one_batch(spark, tmp_path):
     query.stop()
     assert len(bursts.updates_table(spark, os.path.join(work, "alerts")).appends()) == 1
     assert [r.ticket_count for r in bursts.current_alerts(spark, work).collect()] == [3]
+
+
+def test_many_prompts_are_asked_in_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(answers, "MOST_BATCHES", 2)
+    prompts = spark.createDataFrame([(f"question {i}",) for i in range(12)], "prompt string")
+    log = answers.AnswerLog(spark, str(tmp_path / "answers"))
+    found = log.ask(prompts, lambda system, prompt, temperature, max_tokens: prompt.upper(), None, str(tmp_path / "run"), batch=1)
+    assert {(r.prompt, r.reply) for r in found.collect()} == {(f"question {i}", f"QUESTION {i}") for i in range(12)}
+    assert len(log.table.appends()) <= 2

@@ -1,6 +1,7 @@
 """Model answers that outlive the run that asked for them.
 
-Prompts are written as files of a few prompts each and read as a stream, one file a batch. A
+Prompts are written as files of a few prompts each and read as a stream, one file a batch, or
+several where a run has so many prompts that single files would make too many batches. A
 batch's answers are stored before the next one starts, so a run that stops loses the answers
 of one batch at most. Started again over the same run folder it goes on behind the last stored
 batch; a new run leaves out every prompt that any earlier run got a reply to. Prompts whose
@@ -19,11 +20,14 @@ from pyspark.sql import types as T
 
 from ticketlens.operators import inference
 from ticketlens.sources.store import AppendTable, committed_folders
+from ticketlens.streaming.landing import landed_rows
 
 ANSWERS = T.StructType(
     [T.StructField("run", T.StringType()), T.StructField("prompt_id", T.StringType()), *inference.CALL_FIELDS]
 )
 BATCH = 100
+#: About how many batches a run has at most.
+MOST_BATCHES = 50
 
 
 class AnswerLog:
@@ -59,9 +63,11 @@ class AnswerLog:
                 answers = inference.call_model(rows, model_fn, system, **options)
                 self.table.append(answers.withColumn("run", F.lit(run)), label=label)
 
-        stream = self.spark.readStream.schema("prompt_id string, prompt string").option("maxFilesPerTrigger", 1)
+        folder = os.path.join(waiting, "files")
+        schema = T.StructType([T.StructField("prompt_id", T.StringType()), T.StructField("prompt", T.StringType())])
+        files = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
         query = (
-            stream.parquet(os.path.join(waiting, "files"))
+            landed_rows(self.spark, schema, folder, files_per_trigger=-(-files // MOST_BATCHES) or 1)
             .writeStream.foreachBatch(answer)
             .option("checkpointLocation", os.path.join(run_dir, "checkpoint"))
             .trigger(availableNow=True)
