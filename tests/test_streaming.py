@@ -63,6 +63,29 @@ def test_waiting_files_take_one_batch(spark, tmp_path):
     assert [r.ticket_count for r in bursts.current_alerts(spark, work).collect()] == [3]
 
 
+def test_burst_alerts_keep_their_time_and_need_no_state_store(spark, tmp_path):
+    folder, work = str(tmp_path), str(tmp_path / "work")
+    day, later = dt.datetime(2026, 4, 3, 9, 0), dt.datetime(2026, 4, 3, 23, 59)
+    hours = [dt.datetime(2026, 4, 4, hour, tzinfo=UTC) for hour in range(8)]
+    batches = [
+        [("Acme", day, 0), ("Birch", day, 0), ("Birch", day, 0), ("Cedar", day, 2), ("Cedar", later, 1), ("Cedar", day, 0), ("Cedar", day, 3)],
+        [("Acme", later, 5), ("Acme", day, 4), ("Acme", day, 6), ("Birch", day, 5), ("Birch", day, 4)],
+        [("Acme", day, 7), ("Cedar", day, 7)],
+    ]
+    query = bursts.start_burst_alerts(spark, os.path.join(folder, "landing", "*"), work)
+    for number, batch in enumerate(batches):
+        rows = [_ticket(f"{number}-{place}", account, created, hours[hour]) for place, (account, created, hour) in enumerate(batch)]
+        spark.createDataFrame(rows, TICKETS).write.parquet(os.path.join(folder, f"stage-{number}"))
+        os.makedirs(os.path.join(folder, "landing"), exist_ok=True)
+        os.rename(os.path.join(folder, f"stage-{number}"), os.path.join(folder, "landing", str(number)))
+        query.processAllAvailable()
+    progress = query.recentProgress
+    query.stop()
+    alerts = {(r.account, r.ticket_count, r.alerted_at.hour) for r in bursts.current_alerts(spark, work).collect()}
+    assert alerts == {("Acme", 5, 5), ("Birch", 4, 4), ("Cedar", 5, 2)}
+    assert progress and not any(p["stateOperators"] for p in progress)
+
+
 def test_many_prompts_are_asked_in_few_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(answers, "MOST_BATCHES", 2)
     prompts = spark.createDataFrame([(f"question {i}",) for i in range(12)], "prompt string")

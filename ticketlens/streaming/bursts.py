@@ -1,26 +1,22 @@
 """Same-day burst alerts raised while tickets stream into the store.
 
-State is kept per (account, calendar day of ``created``): how many tickets have
-arrived and when the third one did. Tickets that arrive months after they were
-created still land in their day's state, because state has no timeout; it is two
-numbers per account-day, so it stays small. Within a micro-batch a group's rows
-are taken in arrival order (``imported_at``, then ticket number); across batches
-the stream itself delivers in arrival order. Each update is written to a table
-labelled by epoch, and readers keep the latest update per key, so a replayed
-epoch cannot raise an alert twice.
+Every micro-batch is reduced to its accounts and calendar days of ``created``: how many
+tickets arrived and when the first ones did. Added to what earlier batches left, that gives
+each day's count and, from its third ticket on, the time of its alert. Both are stored under the
+batch's epoch, also for days below three tickets, and kept for good, so tickets that arrive months
+after they were created still count. Tickets arrive in order of ``imported_at`` within a batch;
+across batches the stream itself delivers in arrival order. A replayed epoch finds its rows stored
+and cannot raise an alert twice.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketlens.sources.store import AppendTable
 from ticketlens.sources.tables import TICKETS
@@ -36,48 +32,42 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("alerted_at", T.TimestampType()),
     ]
 )
-STATE_SCHEMA = "count long, alerted_at timestamp"
-
-
-def _advance(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    count, alerted_at = (state.get if state.exists else (0, None))
-    need = max(0, BURST_SIZE - count)
-    earliest = None
-    added = 0
-    for batch in batches:
-        added += len(batch)
-        if need:
-            # only the earliest arrivals up to the burst size can be the alerting ticket,
-            # so memory stays at one Arrow batch however large the day is
-            head = batch.sort_values(["imported_at", "ticket_number"]).head(need)
-            earliest = head if earliest is None else pd.concat([earliest, head]).sort_values(
-                ["imported_at", "ticket_number"]
-            ).head(need)
-    if need and count + added >= BURST_SIZE:
-        alerted_at = earliest["imported_at"].iloc[need - 1]
-    count += added
-    state.update((count, alerted_at))
-    if count >= BURST_SIZE:
-        yield pd.DataFrame(
-            {"account": [key[0]], "burst_date": [key[1]], "ticket_count": [count], "alerted_at": [alerted_at]}
-        )
-
-
-def burst_updates(tickets: DataFrame) -> DataFrame:
-    """Streaming updates of every (account, day) that has reached the burst size."""
-    dated = tickets.where(F.col("created").isNotNull()).select(
-        "account", F.to_date("created").alias("burst_date"), "imported_at", "ticket_number"
+DAY = ["account", "burst_date"]
+#: When the first tickets of a day arrived, as many as make a burst.
+ARRIVALS = [f"arrival_{place}" for place in range(1, BURST_SIZE + 1)]
+
+
+def arrivals(tickets: DataFrame) -> DataFrame:
+    """Per account and day, how many ``tickets`` were ``added`` and when the first of them arrived.
+
+    Tickets that arrived at one time are counted first, so a busy day is a few rows when it is put in order."""
+    dated = tickets.where(F.col("created").isNotNull()).select("account", F.to_date("created").alias("burst_date"), "imported_at")
+    at_once = dated.groupBy(*DAY, "imported_at").agg(F.count(F.lit(1)).alias("tickets"))
+    in_order = Window.partitionBy(*DAY).orderBy(F.col("imported_at").asc_nulls_last())
+    so_far = F.sum("tickets").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return at_once.withColumn("_so_far", so_far).groupBy(*DAY).agg(
+        F.sum("tickets").alias("added"),
+        *[F.min(F.when(F.col("_so_far") >= place, F.col("imported_at"))).alias(name) for place, name in enumerate(ARRIVALS, 1)],
     )
-    return dated.groupBy("account", "burst_date").applyInPandasWithState(
-        _advance, ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+
+
+def burst_updates(known: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The new count and alert of every account and day that ``tickets`` add to; ``known`` holds all earlier ones."""
+    days = known.unionByName(arrivals(tickets), allowMissingColumns=True).groupBy(*DAY).agg(
+        F.coalesce(F.max("ticket_count"), F.lit(0)).alias("_before"),
+        *[F.max(name).alias(name) for name in ["alerted_at", "added", *ARRIVALS]],
+    )
+    alerted_at = F.when(F.col("_before") >= BURST_SIZE, F.col("alerted_at"))
+    for place, name in enumerate(ARRIVALS, 1):
+        alerted_at = alerted_at.when(F.col("_before") == BURST_SIZE - place, F.col(name))
+    return days.where(F.col("added").isNotNull()).select(
+        *DAY, (F.col("_before") + F.col("added")).alias("ticket_count"), alerted_at.alias("alerted_at")
     )
 
 
 def updates_table(spark: SparkSession, root: str) -> AppendTable:
-    schema = T.StructType(ALERT_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    return AppendTable(spark, root, schema)
+    """The state of every account and day after each epoch that added to it."""
+    return AppendTable(spark, root, ALERT_SCHEMA)
 
 
 def start_burst_alerts(
@@ -90,12 +80,11 @@ def start_burst_alerts(
     def sink(batch: DataFrame, epoch_id: int) -> None:
         label = f"epoch-{epoch_id:012d}"
         if not updates.has_part(label):
-            updates.append(batch.withColumn("epoch", F.lit(epoch_id).cast("long")), label=label)
+            updates.append(burst_updates(updates.read(), batch), label=label)
 
     return (
-        burst_updates(stream)
+        stream.select("account", "created", "imported_at")
         .writeStream.foreachBatch(sink)
-        .outputMode("update")
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
         .start()
     )
@@ -103,8 +92,6 @@ def start_burst_alerts(
 
 def current_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     """The latest state of every alerted (account, day)."""
-    updates = updates_table(spark, os.path.join(work_dir, "alerts")).read()
-    latest = updates.groupBy("account", "burst_date").agg(
-        F.max_by(F.struct("ticket_count", "alerted_at"), F.col("epoch")).alias("_u")
-    )
-    return latest.select("account", "burst_date", "_u.ticket_count", "_u.alerted_at")
+    alerted = updates_table(spark, os.path.join(work_dir, "alerts")).read().where(F.col("ticket_count") >= BURST_SIZE)
+    # a day's count only grows, and its alert keeps its time
+    return alerted.groupBy(*DAY).agg(F.max("ticket_count").alias("ticket_count"), F.max("alerted_at").alias("alerted_at"))
