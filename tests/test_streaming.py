@@ -3,8 +3,9 @@
 import datetime as dt
 import os
 
-from ticketlens.sources.tables import TICKETS
-from ticketlens.streaming import answers, bursts
+from ticketlens.operators import calls
+from ticketlens.sources.tables import MODEL_CALLS, TICKETS
+from ticketlens.streaming import answers, bursts, call_outcomes
 
 UTC = dt.timezone.utc
 
@@ -86,6 +87,32 @@ def test_burst_alerts_keep_their_time_and_need_no_state_store(spark, tmp_path):
     assert progress and not any(p["stateOperators"] for p in progress)
 
 
+def test_call_outcomes_count_repeated_calls_once_and_need_no_state_store(spark, tmp_path):
+    folder, work = str(tmp_path), str(tmp_path / "work")
+    at = dt.datetime(2026, 4, 4, 12, tzinfo=UTC)
+
+    def call(call_id, request, attempt, status, reply=None, repair=False):
+        # made-up model calls for the test
+        return (call_id, request, attempt, repair, 0.1, status, reply, at, "m", f"k{request}")
+
+    failed, no_json, repeated = call(1, 1, 1, 500), call(2, 2, 1, 200, "no json"), call(None, 3, 1, 500)
+    batches = [[failed, failed, no_json, repeated], [failed, call(3, 1, 2, None), repeated], [no_json, call(4, 2, 1, 200, "{}", True), call(5, 1, 3, 200, "{}")]]
+    progress = []
+    for number, batch in enumerate(batches):
+        spark.createDataFrame(batch, MODEL_CALLS).write.parquet(os.path.join(folder, f"stage-{number}"))
+        os.makedirs(os.path.join(folder, "landing"), exist_ok=True)
+        os.rename(os.path.join(folder, f"stage-{number}"), os.path.join(folder, "landing", str(number)))
+        query = call_outcomes.start_call_outcomes(spark, os.path.join(folder, "landing", "*"), work)
+        query.processAllAvailable()
+        progress += query.recentProgress
+        query.stop()
+    whole = calls.request_outcomes(spark.createDataFrame([row for batch in batches for row in batch], MODEL_CALLS))
+    streamed = {r.request_id: r for r in call_outcomes.current_outcomes(spark, work).collect()}
+    assert streamed == {r.request_id: r for r in whole.collect()}
+    assert {request: r.attempts for request, r in streamed.items()} == {1: 3, 2: 1, 3: 1}
+    assert progress and not any(p["stateOperators"] for p in progress)
+
+
 def test_many_prompts_are_asked_in_few_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(answers, "MOST_BATCHES", 2)
     prompts = spark.createDataFrame([(f"question {i}",) for i in range(12)], "prompt string")
