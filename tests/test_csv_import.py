@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import threading
 
 from ticketlens.plans import importing
+from ticketlens.sources import csv_exports
 from ticketlens.sources.store import AppendTable
 from ticketlens.sources.tables import TICKETS
 
@@ -156,3 +158,13 @@ def test_any_number_of_headers_is_read_in_one_scan(spark, tmp_path, monkeypatch)
     assert [r.new_tickets for r in report] == [1] * len(names) and len(scans) == 1
     stored = sorted((r.ticket_number, r.account, r.title) for r in store.read().collect())
     assert stored == [(f"F{turn:02d}", f"Account {turn}", "Jam") for turn in range(len(names))]
+
+
+def test_files_are_asked_at_the_same_time_and_answered_in_order():
+    together = threading.Barrier(2, timeout=20)
+
+    def ask(name):
+        together.wait()
+        return name.upper()
+
+    assert csv_exports.each_file(ask, ["b", "a", "d", "c"]) == ["B", "A", "D", "C"]
